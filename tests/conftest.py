@@ -28,7 +28,7 @@ def spark():
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 6)
+        return round(v, 4)
     if isinstance(v, Decimal):
         return round(float(v), 6)
     if isinstance(v, dict):
