@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tidepool.operators.ranking import top_n
 from tidepool.operators.windows import Agg, hop_agg, hop_approx_distinct, hop_distinct, hop_histogram
 from tidepool.session import use_utc
-from tidepool.sources.tables import behavior_events
+from tidepool.functions.time import clean_label
+from tidepool.sources.tables import behavior_events, read_table
 
 BEHAVIORS = ["pv", "cart", "fav", "buy"]
 
@@ -78,3 +79,285 @@ SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 3600000)
        rk::INT AS rank, item_id, view_count
 FROM r WHERE rk <= 3
 """
+
+
+# ---------------------------------------------------------------- joins of carts, buys and views
+
+def _carts_buys(spark, root, need_time: bool):
+    ev = behavior_events(spark, root, kinds=["cart", "buy"], need_time=need_time)
+    cols = ["log_id", "user_id", "item_id", "ts_ms"]
+    return ev.where(F.col("kind") == "cart").select(*cols), ev.where(F.col("kind") == "buy").select(*cols)
+
+
+def cart_buy_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of a user's cart and purchase events, in either order and with no time limit."""
+    c, b = _carts_buys(spark, root, need_time=False)
+    out = c.alias("c").join(b.alias("b"), F.col("c.user_id") == F.col("b.user_id"))
+    return out.select(F.col("c.user_id").alias("user_id"), F.col("c.log_id").alias("cart_log_id"),
+                      F.col("b.log_id").alias("buy_log_id"), F.col("c.ts_ms").alias("cart_ts_ms"),
+                      F.col("b.ts_ms").alias("buy_ts_ms"), F.col("c.item_id").alias("cart_item_id"),
+                      F.col("b.item_id").alias("buy_item_id"))
+
+
+def _windowed(df: DataFrame, size_ms: int) -> DataFrame:
+    return df.withColumn("_ws", F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(size_ms)))
+
+
+def _bounds(ws: str, size_ms: int):
+    return [F.timestamp_millis(F.col(ws)).alias("window_start"),
+            F.timestamp_millis(F.col(ws) + F.lit(size_ms)).alias("window_end")]
+
+
+def cart_buy_window_join(spark: SparkSession, root: str, size_ms: int = 300_000) -> DataFrame:
+    """Pairs of a user's cart and purchase in the same five-minute tumbling window."""
+    use_utc(spark)
+    c, b = _carts_buys(spark, root, need_time=True)
+    c, b = _windowed(c, size_ms).alias("c"), _windowed(b, size_ms).alias("b")
+    out = c.join(b, (F.col("c.user_id") == F.col("b.user_id")) & (F.col("c._ws") == F.col("b._ws")))
+    return out.select(*_bounds("c._ws", size_ms), F.col("c.user_id").alias("user_id"),
+                      F.col("c.log_id").alias("cart_log_id"), F.col("b.log_id").alias("buy_log_id"))
+
+
+def cart_buy_window_full(spark: SparkSession, root: str, size_ms: int = 300_000) -> DataFrame:
+    """The window join of carts and purchases, keeping unmatched rows of both sides."""
+    use_utc(spark)
+    c, b = _carts_buys(spark, root, need_time=True)
+    c, b = _windowed(c, size_ms).alias("c"), _windowed(b, size_ms).alias("b")
+    out = c.join(b, (F.col("c.user_id") == F.col("b.user_id")) & (F.col("c._ws") == F.col("b._ws")), "full")
+    ws = F.coalesce("c._ws", "b._ws")
+    return out.select(
+        F.timestamp_millis(ws).alias("window_start"), F.timestamp_millis(ws + F.lit(size_ms)).alias("window_end"),
+        F.col("c.user_id").alias("cart_user_id"), F.col("c.log_id").alias("cart_log_id"),
+        F.col("b.user_id").alias("buy_user_id"), F.col("b.log_id").alias("buy_log_id"))
+
+
+def carts_with_buy_in_window(spark: SparkSession, root: str, size_ms: int = 300_000) -> DataFrame:
+    """Cart events whose user also bought in the same five-minute window (semi join)."""
+    use_utc(spark)
+    c, b = _carts_buys(spark, root, need_time=True)
+    c, b = _windowed(c, size_ms).alias("c"), _windowed(b, size_ms).alias("b")
+    out = c.join(b, (F.col("c.user_id") == F.col("b.user_id")) & (F.col("c._ws") == F.col("b._ws")), "left_semi")
+    return out.select(*_bounds("_ws", size_ms), "user_id", F.col("log_id").alias("cart_log_id"), "item_id")
+
+
+def abandoned_carts_in_window(spark: SparkSession, root: str, null_aware: bool = False,
+                              size_ms: int = 300_000) -> DataFrame:
+    """Carts with no purchase by the same user in the same window (NOT EXISTS, or NOT IN when null-aware).
+
+    The null-aware form needs, per window, whether it holds any purchase and any
+    purchase without a user: a one-row-per-window aggregate joined back.
+    """
+    use_utc(spark)
+    c, b = _carts_buys(spark, root, need_time=True)
+    c, b = _windowed(c, size_ms), _windowed(b, size_ms)
+    kept = c.alias("c").join(b.alias("b"), (F.col("c.user_id") == F.col("b.user_id")) & (F.col("c._ws") == F.col("b._ws")),
+                             "left_anti")
+    if null_aware:
+        stats = b.groupBy("_ws").agg(F.count(F.lit(1)).alias("_buys"),
+                                     F.count(F.when(F.col("user_id").isNull(), 1)).alias("_null_buys"))
+        kept = kept.join(stats, "_ws", "left").where(
+            F.coalesce(F.col("_null_buys"), F.lit(0)) == 0).where(
+            F.col("user_id").isNotNull() | (F.coalesce(F.col("_buys"), F.lit(0)) == 0))
+    return kept.select(*_bounds("_ws", size_ms), "user_id", F.col("log_id").alias("cart_log_id"), "item_id")
+
+
+def views_before_purchase(spark: SparkSession, root: str, before_ms: int = 600_000, after_ms: int = 300_000) -> DataFrame:
+    """For each purchase, the user's views from ten minutes before to five minutes after it."""
+    from tidepool.operators.joins import band_join
+    ev = behavior_events(spark, root, kinds=["pv", "buy"], need_user=True)
+    buys = ev.where(F.col("kind") == "buy").select("user_id", F.col("log_id").alias("buy_log_id"),
+                                                   F.col("ts_ms").alias("buy_ts_ms"), (F.col("ts_ms") * 1000).alias("_bu"))
+    views = ev.where(F.col("kind") == "pv").select(F.col("user_id").alias("v_user"), F.col("log_id").alias("view_log_id"),
+                                                   F.col("ts_ms").alias("view_ts_ms"), F.col("item_id").alias("view_item_id"),
+                                                   (F.col("ts_ms") * 1000).alias("_vu")).withColumn("user_id", F.col("v_user"))
+    out = band_join(buys, views, ["user_id"], "_bu", "_vu", -before_ms / 1000, after_ms / 1000)
+    return out.select(buys.user_id, "buy_log_id", "buy_ts_ms", "view_log_id", "view_ts_ms", "view_item_id")
+
+
+# ---------------------------------------------------------------- profiles and first / latest rows
+
+def _profiles(spark, root) -> DataFrame:
+    return read_table(spark, root, "user_profiles")
+
+
+def enrich_behavior_with_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Each message with its user's name, age and sex, or the defaults '1', 1, 1 without a profile."""
+    ev = behavior_events(spark, root, need_time=False).select("log_id", "user_id", "behavior", "ts_ms")
+    p = _profiles(spark, root).select(F.col("user_id").alias("p_user"), "name", "age", "sex", F.lit(True).alias("_hit"))
+    out = ev.join(p, ev.user_id == p.p_user, "left")
+    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    return out.select("log_id", "user_id", "behavior", "ts_ms",
+                      F.when(hit, F.col("name")).otherwise(F.lit("1")).alias("name"),
+                      F.when(hit, F.col("age")).otherwise(F.lit(1)).alias("age"),
+                      F.when(hit, F.col("sex")).otherwise(F.lit(1)).alias("sex"), hit.alias("matched"))
+
+
+def first_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's first purchase (smallest time, then log id), all columns copied."""
+    ev = behavior_events(spark, root, kinds=["buy"], need_user=True)
+    first = F.min_by(F.struct("log_id", "item_id", "category_id", "ts_ms"), F.struct("ts_ms", "log_id")).alias("_f")
+    return ev.groupBy("user_id").agg(first).select("user_id", "_f.log_id", "_f.item_id", "_f.category_id", "_f.ts_ms")
+
+
+def latest_behavior_per_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every profile with its user's latest behavior row (largest time, then log id), or nulls."""
+    ev = behavior_events(spark, root, need_user=True)
+    last = F.max_by(F.struct("item_id", "category_id", "behavior", "ts_ms"), F.struct("ts_ms", "log_id")).alias("_l")
+    latest = ev.groupBy(F.col("user_id").alias("b_user")).agg(last)
+    p = _profiles(spark, root)
+    out = p.join(latest, p.user_id == latest.b_user, "left")
+    return out.select("user_id", "name", "age", "sex", "address", "_l.item_id", "_l.category_id", "_l.behavior", "_l.ts_ms")
+
+
+def item_view_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Total views per item over the whole stream."""
+    views = behavior_events(spark, root, kinds=["pv"], need_time=False)
+    return views.groupBy("item_id").agg(F.count(F.lit(1)).alias("view_count"))
+
+
+# ---------------------------------------------------------------- per-row projections and routing
+
+def project_behavior(spark: SparkSession, root: str) -> DataFrame:
+    """One cleaned, typed row per raw message: label cleaned (empty to null), event time and second."""
+    use_utc(spark)
+    k = clean_label("behavior")
+    t = F.timestamp_millis("ts_ms")
+    return read_table(spark, root, "behavior_log").select(
+        "log_id", "user_id", "item_id", "category_id", F.when(k != "", k).alias("behavior"),
+        t.alias("event_time"), F.date_trunc("second", t).alias("event_second"))
+
+
+def routed(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw message with ``route``: 'main' for well-formed events, else 'side'."""
+    ok = clean_label("behavior").isin(BEHAVIORS) & F.col("user_id").isNotNull() & F.col("ts_ms").isNotNull()
+    return read_table(spark, root, "behavior_log").withColumn(
+        "route", F.when(F.coalesce(ok, F.lit(False)), "main").otherwise("side"))
+
+
+def split_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Each message sent to the main output or the side output for malformed events, in one pass."""
+    return routed(spark, root).select("log_id", "user_id", "item_id", "behavior", "ts_ms", "route")
+
+
+def rebalance_by_key(spark: SparkSession, root: str, mode: str = "key", n: int = 8) -> DataFrame:
+    """Messages redistributed over ``n`` tasks, tagged with the receiving task."""
+    from tidepool.operators.transforms import redistribute
+    df = read_table(spark, root, "behavior_log").select("log_id", "user_id", "item_id", "category_id", "behavior", "ts_ms")
+    return redistribute(df, mode, n, "item_id")
+
+
+def udaf_count(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw behavior value, a mergeable count of every row and of rows with a category."""
+    from tidepool.functions.udfs import count_all
+    return read_table(spark, root, "behavior_log").groupBy("behavior").agg(
+        count_all(F.col("category_id")).alias("row_count"), F.count("category_id").alias("nonnull_count"))
+
+
+def fn_date_convert(spark: SparkSession, root: str) -> DataFrame:
+    """Epoch milliseconds to text, timestamp, date, epoch seconds and a day key (UTC)."""
+    use_utc(spark)
+    text = F.from_unixtime(F.floor(F.col("ts_ms") / 1000), "yyyy-MM-dd HH:mm:ss")
+    ts = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
+    df = read_table(spark, root, "behavior_log").where(F.col("ts_ms").isNotNull())
+    return df.select("log_id", text.alias("event_text"), ts.alias("event_ts"), F.to_date(ts).alias("event_day"),
+                     F.unix_timestamp(ts).alias("epoch_s"), F.date_format(ts, "yyyyMMdd").alias("day_key"))
+
+
+_EV = r"""(SELECT DISTINCT log_id, msg_partition, user_id, item_id, category_id, behavior, ts_ms,
+          lower(regexp_replace(behavior, '^\s+|\s+$', '', 'g')) AS kind FROM behavior_log)"""
+_CB = f"(SELECT *, ts_ms // 300000 * 300000 AS ws FROM {_EV} WHERE ts_ms IS NOT NULL)"
+
+TOP_USERS_PER_BEHAVIOR_SQL = f"""
+WITH w AS (SELECT kind, user_id, (ts_ms // 15000 - k) * 15000 AS ws FROM {_EV}, range(0, 4) t(k)
+           WHERE kind IN ('pv', 'cart', 'fav', 'buy') AND user_id IS NOT NULL AND ts_ms IS NOT NULL),
+c AS (SELECT ws, kind, user_id, count(*) AS n FROM w GROUP BY ALL)
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 60000) * 1000) AS window_end, kind AS behavior,
+       rk::INT AS rank, user_id, n AS event_count
+FROM (SELECT *, row_number() OVER (PARTITION BY ws, kind ORDER BY n DESC, user_id) AS rk FROM c) WHERE rk <= 3
+"""
+
+BEHAVIOR_HISTOGRAM_PER_WINDOW_SQL = f"""
+WITH w AS (SELECT kind, user_id, (ts_ms // 15000 - k) * 15000 AS ws FROM {_EV}, range(0, 4) t(k)
+           WHERE kind IN ('pv', 'cart', 'fav', 'buy') AND user_id IS NOT NULL AND ts_ms IS NOT NULL),
+c AS (SELECT ws, kind, user_id, count(*) AS n FROM w GROUP BY ALL)
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 60000) * 1000) AS window_end, kind AS behavior,
+       map_from_entries(list((user_id, n))) AS user_counts FROM c GROUP BY ws, kind
+"""
+
+DISTINCT_USERS_PER_WINDOW_SQL = f"""
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 60000) * 1000) AS window_end,
+       count(DISTINCT user_id) AS distinct_users
+FROM (SELECT user_id, (ts_ms // 20000 - k) * 20000 AS ws FROM behavior_log, range(0, 3) t(k)
+      WHERE user_id IS NOT NULL AND ts_ms IS NOT NULL) GROUP BY ws
+"""
+
+CART_BUY_PAIRS_SQL = f"""
+SELECT c.user_id, c.log_id AS cart_log_id, b.log_id AS buy_log_id, c.ts_ms AS cart_ts_ms, b.ts_ms AS buy_ts_ms,
+       c.item_id AS cart_item_id, b.item_id AS buy_item_id
+FROM {_EV} c JOIN {_EV} b ON c.user_id = b.user_id WHERE c.kind = 'cart' AND b.kind = 'buy'
+"""
+
+CART_BUY_WINDOW_JOIN_SQL = f"""
+SELECT make_timestamp(c.ws * 1000) AS window_start, make_timestamp((c.ws + 300000) * 1000) AS window_end, c.user_id,
+       c.log_id AS cart_log_id, b.log_id AS buy_log_id
+FROM (SELECT * FROM {_CB} WHERE kind = 'cart') c JOIN (SELECT * FROM {_CB} WHERE kind = 'buy') b
+  ON c.user_id = b.user_id AND c.ws = b.ws
+"""
+
+CART_BUY_WINDOW_FULL_SQL = f"""
+SELECT make_timestamp(coalesce(c.ws, b.ws) * 1000) AS window_start, make_timestamp((coalesce(c.ws, b.ws) + 300000) * 1000) AS window_end,
+       c.user_id AS cart_user_id, c.log_id AS cart_log_id, b.user_id AS buy_user_id, b.log_id AS buy_log_id
+FROM (SELECT * FROM {_CB} WHERE kind = 'cart') c FULL JOIN (SELECT * FROM {_CB} WHERE kind = 'buy') b
+  ON c.user_id = b.user_id AND c.ws = b.ws
+"""
+
+CARTS_WITH_BUY_IN_WINDOW_SQL = f"""
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 300000) * 1000) AS window_end, user_id,
+       log_id AS cart_log_id, item_id
+FROM {_CB} c WHERE kind = 'cart' AND EXISTS (SELECT 1 FROM {_CB} b WHERE b.kind = 'buy' AND b.user_id = c.user_id AND b.ws = c.ws)
+"""
+
+ABANDONED_CARTS_IN_WINDOW_SQL = f"""
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 300000) * 1000) AS window_end, user_id,
+       log_id AS cart_log_id, item_id
+FROM {_CB} c WHERE kind = 'cart' AND NOT EXISTS (SELECT 1 FROM {_CB} b WHERE b.kind = 'buy' AND b.user_id = c.user_id AND b.ws = c.ws)
+"""
+
+VIEWS_BEFORE_PURCHASE_SQL = f"""
+SELECT b.user_id, b.log_id AS buy_log_id, b.ts_ms AS buy_ts_ms, v.log_id AS view_log_id, v.ts_ms AS view_ts_ms,
+       v.item_id AS view_item_id
+FROM {_EV} b JOIN {_EV} v ON b.user_id = v.user_id AND v.ts_ms BETWEEN b.ts_ms - 600000 AND b.ts_ms + 300000
+WHERE b.kind = 'buy' AND v.kind = 'pv'
+"""
+
+ENRICH_BEHAVIOR_WITH_PROFILE_SQL = f"""
+SELECT e.log_id, e.user_id, e.behavior, e.ts_ms,
+       CASE WHEN p.user_id IS NULL THEN '1' ELSE p.name END AS name, CASE WHEN p.user_id IS NULL THEN 1 ELSE p.age END AS age,
+       CASE WHEN p.user_id IS NULL THEN 1 ELSE p.sex END AS sex, p.user_id IS NOT NULL AS matched
+FROM {_EV} e LEFT JOIN user_profiles p ON p.user_id = e.user_id
+"""
+
+PROJECT_BEHAVIOR_SQL = r"""
+SELECT log_id, user_id, item_id, category_id,
+       nullif(lower(regexp_replace(behavior, '^\s+|\s+$', '', 'g')), '') AS behavior,
+       make_timestamp(ts_ms * 1000) AS event_time, date_trunc('second', make_timestamp(ts_ms * 1000)) AS event_second
+FROM behavior_log
+"""
+
+SPLIT_ROUTES_SQL = r"""
+SELECT log_id, user_id, item_id, behavior, ts_ms,
+       CASE WHEN coalesce(lower(regexp_replace(behavior, '^\s+|\s+$', '', 'g')) IN ('pv', 'cart', 'fav', 'buy')
+                 AND user_id IS NOT NULL AND ts_ms IS NOT NULL, false) THEN 'main' ELSE 'side' END AS route
+FROM behavior_log
+"""
+
+UDAF_COUNT_SQL = """
+SELECT behavior, count(*) AS row_count, count(category_id) AS nonnull_count FROM behavior_log GROUP BY behavior
+"""
+
+FN_DATE_CONVERT_SQL = """
+SELECT log_id, strftime(make_timestamp((ts_ms // 1000) * 1000000), '%Y-%m-%d %H:%M:%S') AS event_text,
+       make_timestamp((ts_ms // 1000) * 1000000) AS event_ts, CAST(make_timestamp((ts_ms // 1000) * 1000000) AS DATE) AS event_day,
+       ts_ms // 1000 AS epoch_s, strftime(make_timestamp((ts_ms // 1000) * 1000000), '%Y%m%d') AS day_key
+FROM behavior_log WHERE ts_ms IS NOT NULL
+"""
