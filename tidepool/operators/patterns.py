@@ -83,3 +83,32 @@ def rising_alerts(df: DataFrame, key: str, ts: str, id_col: str, value: str, dur
     due = ts_micros(ts) + F.lit(d_us)
     fired = armed.where(F.col("_stop").isNull() | (F.col("_stop") >= due))
     return fired.select(key, F.col(id_col).alias("arm_bid_id"), F.timestamp_micros(due).alias("alert_time"))
+
+
+def location_runs(df: DataFrame, key: str, ts: str, id_col: str, loc: str, action: str, within,
+                  start_action: str = "purchase") -> DataFrame:
+    """A ``start_action`` row followed by the longest run of adjacent such rows at another place.
+
+    Every row is tried as a start (matches overlap); each run row must come less
+    than ``within`` after the start.  Candidate rows are paired with the start by
+    a band join on (key, time bucket), bounded by ``within``, never by key.
+    """
+    from tidepool.operators.joins import band_join
+    from tidepool.functions.time import clean_label
+    w_us = micros(within)
+    base = df.select(key, ts, id_col, action, clean_label(loc).alias("_loc"), ts_micros(ts).alias("_us"))
+    starts = base.where((F.col(action) == start_action) & F.col("_loc").isNotNull()).select(
+        key, F.col(id_col).alias("_sid"), F.col(ts).alias("_st"), F.col("_loc").alias("_sloc"), F.col("_us").alias("_sus"))
+    rows = base.select(F.col(key).alias("_rk"), F.col(id_col).alias("_rid"), F.col(ts).alias("_rt"),
+                       F.col(action).alias("_ra"), F.col("_loc").alias("_rloc"), F.col("_us").alias("_rus")).withColumn(key, F.col("_rk"))
+    pairs = band_join(starts, rows, [key], "_sus", "_rus", 0, (w_us - 1) / 1_000_000)
+    pairs = pairs.where(F.struct("_rus", "_rid") > F.struct("_sus", "_sid"))
+    good = (F.col("_ra") == start_action) & F.col("_rloc").isNotNull() & (F.col("_rloc") != F.col("_sloc"))
+    ws = Window.partitionBy("_sid")
+    pairs = pairs.withColumn("_bad", F.min(F.when(~good, F.struct("_rus", "_rid"))).over(ws))
+    run = pairs.where(good & (F.col("_bad").isNull() | (F.struct("_rus", "_rid") < F.col("_bad"))))
+    out = run.groupBy(starts[key], "_sid", "_st").agg(
+        F.max(F.struct("_rus", "_rid", "_rt", "_ra")).alias("_last"), F.count(F.lit(1)).alias("swipe_count"))
+    return out.select(F.col(key), F.col("_sid").alias("start_swipe_id"), F.col("_st").alias("start_time"),
+                      F.col("_last._rt").alias("end_time"), F.col("_last._ra").alias("event"),
+                      F.col("swipe_count").cast("int"))
