@@ -181,3 +181,32 @@ def upsert_partitions(spark: SparkSession, root: str, compaction_at=COMPACTION_A
         spark.sql(f"ALTER TABLE {name} ADD PARTITION (partition_day='{d}') LOCATION '{second}/partition_day={d}'")
     spark.catalog.refreshTable(name)
     return spark.table(name).select(*ROW_COLS, "partition_day")
+
+
+def order_commit_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Commit time, sequence number, record key, partition path and data file of every live order."""
+    state = _state(_events(spark, root))
+    live = state.where("_live").select(
+        F.col("_row.order_id").alias(KEY), F.date_format("_row.order_date", "yyyy-MM-dd").alias("partition_day"),
+        "commit_time", F.concat_ws("_", "commit_time", F.col(SEQ).cast("string"), F.col(KEY).cast("string")).alias("commit_seqno"))
+    path = work_path(spark, "orders_meta")
+    live.write.partitionBy("partition_day").parquet(path)
+    schema = "order_id BIGINT, commit_time STRING, commit_seqno STRING, partition_day STRING"
+    back = spark.read.schema(schema).parquet(path).select("*", F.col("_metadata.file_name").alias("file_name"))
+    return back.select(KEY, "partition_day", "commit_time", "commit_seqno", F.col(KEY).cast("string").alias("record_key"),
+                       F.col("partition_day").alias("partition_path"), "file_name")
+
+
+def publish_order_views(spark: SparkSession, root: str, prefix: str = "orders") -> DataFrame:
+    """The read-optimized (``<prefix>_ro``) and snapshot (``<prefix>_rt``) views of the orders
+    table, published in the catalog over a stored base and its pending changes."""
+    base_path, pending_path = work_path(spark, "orders_base"), work_path(spark, "orders_pending")
+    base = write_base(base_state(spark, root), base_path)
+    _events(spark, root).where(F.col("msg_time") >= F.lit(COMPACTION_AT).cast("timestamp_ntz")).write.parquet(pending_path)
+    ro = ch.live_rows(base, ["commit_time"])
+    rt = snapshot_view(spark, base, spark.read.parquet(pending_path))
+    ro.createOrReplaceTempView(f"{prefix}_ro")
+    rt.createOrReplaceTempView(f"{prefix}_rt")
+    counts = [spark.table(f"{prefix}_{s}").agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(f"{prefix}_{s}").alias("view_name"), "row_count") for s in ("ro", "rt")]
+    return counts[0].unionByName(counts[1])

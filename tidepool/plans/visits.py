@@ -221,3 +221,40 @@ FN_REGEXP_EXTRACT_SQL = """
 SELECT visit_id, regexp_extract(url, 'id=([0-9]+)', 1) AS product, regexp_extract(url, 'q=([^&]*)', 1) AS query
 FROM url_visits
 """
+
+
+class GateProcessor:
+    """Keyed logic for the timed gate: a switch opens the user's gate and arms a timer that
+    closes it; visits pass while it is open."""
+
+    def process(self, ctx, row):
+        if row["source"] == "rule":
+            ctx.state["open"] = row["rule_id"]
+            ctx.register_timer(row["ts_ms"] + row["duration_s"] * 1000)
+        elif ctx.state.get("open") is not None:
+            ctx.emit(row["visit_id"], ctx.key, row["url"], row["ts_ms"], ctx.state["open"])
+
+    def on_timer(self, ctx, t):
+        ctx.state["open"] = None
+
+
+def process_keyed(spark: SparkSession, root: str) -> DataFrame:
+    """User logic with keyed state and timers over two keyed inputs (visits and gate switches).
+
+    The processor re-implements the timed gate by hand, so its output can be
+    checked against the range-join form of ``visits_timed_gate``.
+    """
+    from tidepool.operators.keyed import KeyedProcessor, process_keyed as run_keyed
+
+    class Gate(GateProcessor, KeyedProcessor):
+        pass
+
+    v = visits(spark, root).select("user_name", "visit_id", "url", "ts_ms", F.lit(None).cast("long").alias("rule_id"),
+                                   F.lit(None).cast("int").alias("duration_s"), F.lit("visit").alias("source"),
+                                   F.lit(1).alias("_rank"))
+    g = _rules(spark, root, "gate").select(F.col("rule_key").alias("user_name"), F.lit(None).cast("long").alias("visit_id"),
+                                           F.lit(None).cast("string").alias("url"), F.unix_millis("set_at").alias("ts_ms"),
+                                           "rule_id", "duration_s", F.lit("rule").alias("source"), F.lit(0).alias("_rank"))
+    both = v.unionByName(g)
+    return run_keyed(both, "user_name", "ts_ms", ["_rank", "rule_id", "visit_id"], Gate,
+                     "visit_id long, user_name string, url string, ts_ms long, gate_rule_id long")
