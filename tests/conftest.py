@@ -1,3 +1,4 @@
+import math
 import os
 from datetime import datetime, date
 from decimal import Decimal
@@ -28,7 +29,7 @@ def spark():
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 4)
+        return v
     if isinstance(v, Decimal):
         return round(float(v), 6)
     if isinstance(v, dict):
@@ -63,8 +64,16 @@ def duck_rows(sql: str, root: str):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(df, sql: str, root: str):
     got, want = spark_rows(df), duck_rows(sql, root)
     assert len(got) == len(want), (len(got), len(want))
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not bad, bad[:5]
