@@ -69,12 +69,12 @@ def gate_ranges(switches: DataFrame, key: str, at: str, duration_s: str, id_col:
     """Open intervals of a gate per key: a switch opens it, every timer closes it.
 
     A switch at ``a`` sets a timer at ``a + duration``; any timer closes the key
-    even when a later switch reopened it.  On equal times the timer acts
-    first.  Returns (key, ``_from_us``, ``_to_us``, switch id) for open spans.
+    even when a later switch reopened it; a switch without a duration sets no
+    timer.  On equal times the timer acts first.  Returns (key, ``_from_us``, ``_to_us``, switch id) for open spans.
     """
     a = ts_micros(at)
     opens = switches.select(F.col(key), a.alias("_t"), F.lit(1).alias("_kind"), F.col(id_col).alias("_id"))
-    closes = switches.select(F.col(key), (a + F.col(duration_s).cast("long") * 1_000_000).alias("_t"),
+    closes = switches.where(F.col(duration_s).isNotNull()).select(F.col(key), (a + F.col(duration_s).cast("long") * 1_000_000).alias("_t"),
                              F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_id"))
     ev = opens.unionByName(closes)
     w = Window.partitionBy(key).orderBy("_t", "_kind", "_id")

@@ -225,12 +225,14 @@ FROM url_visits
 
 class GateProcessor:
     """Keyed logic for the timed gate: a switch opens the user's gate and arms a timer that
-    closes it; visits pass while it is open."""
+    closes it (a switch without a duration arms none); visits pass while it is open."""
 
     def process(self, ctx, row):
         if row["source"] == "rule":
             ctx.state["open"] = row["rule_id"]
-            ctx.register_timer(row["ts_ms"] + row["duration_s"] * 1000)
+            d = row["duration_s"]
+            if d is not None and d == d:
+                ctx.register_timer(int(row["ts_ms"] + d * 1000))
         elif ctx.state.get("open") is not None:
             ctx.emit(row["visit_id"], ctx.key, row["url"], row["ts_ms"], ctx.state["open"])
 
