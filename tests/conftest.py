@@ -1,79 +1,12 @@
-import math
-import os
-from datetime import datetime, date
-from decimal import Decimal
-
-import duckdb
 import pytest
 
+from sqlcheck import assert_same, data_root, duck_rows, odd_root, spark_rows
 from tidepool.session import build_session
 
-TABLES = ["behavior_log", "behavior_lines", "bids", "url_visits", "order_messages", "shipments",
-          "currency_rates", "order_changes", "login_attempts", "card_swipes", "user_profiles",
-          "control_rules", "documents"]
-
-
-def data_root(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
-def odd_root() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+__all__ = ["assert_same", "data_root", "duck_rows", "odd_root", "spark_rows"]
 
 
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", "tidepool-tests", 4)
     yield s
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return v
-    if isinstance(v, Decimal):
-        return round(float(v), 6)
-    if isinstance(v, dict):
-        return tuple(sorted((_norm(k), _norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, bool) or v is None or isinstance(v, (int, str, date)):
-        return v
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def spark_rows(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
-
-
-def duck_rows(sql: str, root: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        p = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    rows = con.execute(sql).fetchall()
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
-
-
-def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
-    return a == b
-
-
-def assert_same(df, sql: str, root: str):
-    got, want = spark_rows(df), duck_rows(sql, root)
-    assert len(got) == len(want), (len(got), len(want))
-    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
-    assert not bad, bad[:5]

@@ -8,7 +8,7 @@ from collections import defaultdict
 import duckdb
 import pandas as pd
 
-from conftest import odd_root
+from sqlcheck import odd_root
 from tidepool.plans import bids, changes, people, visits, watermarks, orders
 
 
