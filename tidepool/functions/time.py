@@ -59,6 +59,14 @@ def floor_to(us: Column, step_us: int, offset_us: int = 0) -> Column:
     return us - F.pmod(us - F.lit(offset_us), F.lit(step_us))
 
 
+WHITE_SPACE = " \t\n\r\u000b\f"
+
+
+def strip_ws(c) -> Column:
+    """Text with surrounding white space (spaces, tabs, line ends) removed."""
+    return F.trim(col_of(c), F.lit(WHITE_SPACE))
+
+
 def clean_label(c) -> Column:
-    """Lower-case text with surrounding white space (spaces, tabs, line ends) removed."""
-    return F.lower(F.regexp_replace(col_of(c), r"^\s+|\s+$", ""))
+    """Lower-case text with surrounding white space removed."""
+    return F.lower(strip_ws(c))

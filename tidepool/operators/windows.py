@@ -25,10 +25,13 @@ ONE_MS = 1_000
 
 @dataclass(frozen=True)
 class Agg:
-    """A decomposable aggregate: ``fn`` is sum, count, min or max of ``col``.
+    """A decomposable aggregate: ``fn`` is sum, count, min, max or distinct of ``col``.
 
-    ``count`` with no column counts rows.  Partial results merge by sum (sum,
-    count), min or max, so they can be computed per pane and combined.
+    ``count`` with no column counts rows.  ``distinct`` counts distinct values of
+    ``col`` and is only decomposable when each value lies in one pane (a message
+    id whose copies share their event time): it replaces a separate
+    de-duplication shuffle.  Partial results merge by sum (sum, count,
+    distinct), min or max, so they can be computed per pane and combined.
     """
     name: str
     fn: str
@@ -36,10 +39,12 @@ class Agg:
 
     def partial(self) -> Column:
         c = F.lit(1) if self.col is None else F.col(self.col)
+        if self.fn == "distinct":
+            return F.count_distinct(c).alias(self.name)
         return {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}[self.fn](c).alias(self.name)
 
     def merge(self) -> Column:
-        return {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}[self.fn](self.name)
+        return {"sum": F.sum, "count": F.sum, "distinct": F.sum, "min": F.min, "max": F.max}[self.fn](self.name)
 
 
 def _merge_all(grouped, aggs, dtypes) -> DataFrame:
@@ -170,13 +175,14 @@ def hop_approx_distinct(df: DataFrame, ts, size, slide, keys, value: str, name:
     return _with_bounds(out, F.col("_ws"), size_us, time=False).select("window_start", "window_end", *keys, name)
 
 
-def hop_histogram(df: DataFrame, ts, size, slide, keys, value: str, name: str) -> DataFrame:
+def hop_histogram(df: DataFrame, ts, size, slide, keys, value: str, name: str, message_id: str | None = None) -> DataFrame:
     """Per sliding window and keys, a map from ``value`` to its number of rows.
 
     Maps of disjoint row sets merge by adding counts, so partial maps can be
-    combined in any order.
+    combined in any order.  With ``message_id`` repeated messages count once.
     """
-    counted = hop_agg(df, ts, size, slide, [*keys, value], [Agg("_n", "count")])
+    n = Agg("_n", "count") if message_id is None else Agg("_n", "distinct", message_id)
+    counted = hop_agg(df, ts, size, slide, [*keys, value], [n])
     return (counted.groupBy("window_start", "window_end", *keys)
             .agg(F.map_from_entries(F.collect_list(F.struct(value, "_n"))).alias(name)))
 

@@ -18,9 +18,14 @@ from tidepool.sources.tables import behavior_events, read_table
 BEHAVIORS = ["pv", "cart", "fav", "buy"]
 
 
-def ranked_item_views(views: DataFrame, size, slide, n: int) -> DataFrame:
-    """Top ``n`` items by views per sliding window; ties go to the smaller item id."""
-    counts = hop_agg(views, "ts", size, slide, ["item_id"], [Agg("view_count", "count")])
+def ranked_item_views(views: DataFrame, size, slide, n: int, message_id: str | None = None) -> DataFrame:
+    """Top ``n`` items by views per sliding window; ties go to the smaller item id.
+
+    With ``message_id``, redelivered copies of a message count once: distinct
+    ids are counted per pane, in the same shuffle as the pane aggregate.
+    """
+    count = Agg("view_count", "count") if message_id is None else Agg("view_count", "distinct", message_id)
+    counts = hop_agg(views, "ts", size, slide, ["item_id"], [count])
     ranked = top_n(counts, ["window_end"], [F.desc("view_count"), F.asc("item_id")], n)
     return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "item_id", "view_count")
 
@@ -32,16 +37,17 @@ def hot_items(spark: SparkSession, root: str, size="1 hour", slide="5 minutes",
     of a message count once and late rows still count.
     """
     use_utc(spark)
-    views = behavior_events(spark, root, kinds=["pv"]).select("item_id", "ts")
-    return ranked_item_views(views, size, slide, n)
+    views = behavior_events(spark, root, kinds=["pv"], dedupe=False).select("log_id", "item_id", "ts")
+    return ranked_item_views(views, size, slide, n, "log_id")
 
 
 def top_users_per_behavior(spark: SparkSession, root: str, size="60 seconds", slide="15 seconds",
                            n: int = 3) -> DataFrame:
     """The three most active users per behavior in every minute window sliding by 15 s."""
     use_utc(spark)
-    ev = behavior_events(spark, root, kinds=BEHAVIORS, need_user=True).select("user_id", F.col("kind").alias("behavior"), "ts")
-    counts = hop_agg(ev, "ts", size, slide, ["behavior", "user_id"], [Agg("event_count", "count")])
+    ev = behavior_events(spark, root, kinds=BEHAVIORS, need_user=True, dedupe=False).select(
+        "log_id", "user_id", F.col("kind").alias("behavior"), "ts")
+    counts = hop_agg(ev, "ts", size, slide, ["behavior", "user_id"], [Agg("event_count", "distinct", "log_id")])
     ranked = top_n(counts, ["window_end", "behavior"], [F.desc("event_count"), F.asc("user_id")], n)
     return ranked.select("window_start", "window_end", "behavior", F.col("rank").cast("int"), "user_id", "event_count")
 
@@ -49,8 +55,9 @@ def top_users_per_behavior(spark: SparkSession, root: str, size="60 seconds", sl
 def behavior_histogram_per_window(spark: SparkSession, root: str, size="60 seconds", slide="15 seconds") -> DataFrame:
     """Per sliding minute window and behavior, a mergeable map of user id to event count."""
     use_utc(spark)
-    ev = behavior_events(spark, root, kinds=BEHAVIORS, need_user=True).select("user_id", F.col("kind").alias("behavior"), "ts")
-    return hop_histogram(ev, "ts", size, slide, ["behavior"], "user_id", "user_counts")
+    ev = behavior_events(spark, root, kinds=BEHAVIORS, need_user=True, dedupe=False).select(
+        "log_id", "user_id", F.col("kind").alias("behavior"), "ts")
+    return hop_histogram(ev, "ts", size, slide, ["behavior"], "user_id", "user_counts", "log_id")
 
 
 def distinct_users_per_window(spark: SparkSession, root: str, size="60 seconds", slide="20 seconds") -> DataFrame:
@@ -194,14 +201,14 @@ def enrich_behavior_with_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def first_purchases(spark: SparkSession, root: str) -> DataFrame:
     """Each user's first purchase (smallest time, then log id), all columns copied."""
-    ev = behavior_events(spark, root, kinds=["buy"], need_user=True)
+    ev = behavior_events(spark, root, kinds=["buy"], need_user=True, dedupe=False)
     first = F.min_by(F.struct("log_id", "item_id", "category_id", "ts_ms"), F.struct("ts_ms", "log_id")).alias("_f")
     return ev.groupBy("user_id").agg(first).select("user_id", "_f.log_id", "_f.item_id", "_f.category_id", "_f.ts_ms")
 
 
 def latest_behavior_per_profile(spark: SparkSession, root: str) -> DataFrame:
     """Every profile with its user's latest behavior row (largest time, then log id), or nulls."""
-    ev = behavior_events(spark, root, need_user=True)
+    ev = behavior_events(spark, root, need_user=True, dedupe=False)
     last = F.max_by(F.struct("item_id", "category_id", "behavior", "ts_ms"), F.struct("ts_ms", "log_id")).alias("_l")
     latest = ev.groupBy(F.col("user_id").alias("b_user")).agg(last)
     p = _profiles(spark, root)
@@ -211,8 +218,8 @@ def latest_behavior_per_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def item_view_totals(spark: SparkSession, root: str) -> DataFrame:
     """Total views per item over the whole stream."""
-    views = behavior_events(spark, root, kinds=["pv"], need_time=False)
-    return views.groupBy("item_id").agg(F.count(F.lit(1)).alias("view_count"))
+    views = behavior_events(spark, root, kinds=["pv"], need_time=False, dedupe=False)
+    return views.groupBy("item_id").agg(F.count_distinct("log_id").alias("view_count"))
 
 
 # ---------------------------------------------------------------- per-row projections and routing

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.time import floor_to, from_micros, micros, ts_micros
+from tidepool.functions.time import from_micros, micros, strip_ws, ts_micros
 from tidepool.operators import counting, running as run_ops
 from tidepool.operators.patterns import rising_alerts, v_shapes
 from tidepool.operators.ranking import top_n
@@ -68,7 +68,7 @@ def bid_grouping_sets(spark: SparkSession, root: str) -> DataFrame:
 def bid_cube(spark: SparkSession, root: str) -> DataFrame:
     """Per ten-minute window, totals for every subset of supplier and item."""
     use_utc(spark)
-    df = bids_by_supplier(spark, root).withColumn("item", F.regexp_replace("item", r"^\s+|\s+$", ""))
+    df = bids_by_supplier(spark, root).withColumn("item", strip_ws("item"))
     return _window_grouping(df, ["supplier_id", "item"], [["supplier_id", "item"], ["supplier_id"], ["item"], []])
 
 

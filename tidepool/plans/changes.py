@@ -27,10 +27,16 @@ def commit_of(msg_time: F.Column) -> F.Column:
     return F.date_format(hour_end, "yyyyMMddHHmmss")
 
 
-def decoded(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct change messages decoded, with their commit."""
+def decoded(spark: SparkSession, root: str, dedupe: bool = True) -> DataFrame:
+    """Change messages decoded, with their commit; distinct unless ``dedupe`` is off.
+
+    Replays do not need distinct messages: a redelivered copy of a change
+    carries the same position and row, so it can neither win nor lose.
+    """
     use_utc(spark)
-    raw = distinct_by(read_table(spark, root, "order_changes"), "msg_partition", "msg_offset")
+    raw = read_table(spark, root, "order_changes")
+    if dedupe:
+        raw = distinct_by(raw, "msg_partition", "msg_offset")
     return ch.decode(raw).withColumn("commit_time", commit_of(F.col("msg_time")))
 
 
@@ -51,7 +57,7 @@ def _state(ev: DataFrame) -> DataFrame:
 
 
 def _events(spark, root, precombine=None) -> DataFrame:
-    return ch.events(decoded(spark, root), precombine).select(KEY, "_up", "_val", "_row", SEQ, "commit_time",
+    return ch.events(decoded(spark, root, dedupe=False), precombine).select(KEY, "_up", "_val", "_row", SEQ, "commit_time",
                                                               "msg_time")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.text import words
+from tidepool.functions.text import pieces_of, words
 from tidepool.operators.running import running
 from tidepool.sources.tables import read_table
 
@@ -13,15 +13,21 @@ DOC_RANGE = 1 << 16
 
 
 def word_occurrences(docs: DataFrame) -> DataFrame:
-    """One row per word occurrence: doc id, 1-based position among the document's words, word."""
-    return docs.select("doc_id", F.posexplode(words(F.col("text"))).alias("_p", "word")).select(
-        "doc_id", (F.col("_p") + 1).cast("int").alias("position"), "word")
+    """One row per word occurrence: doc id, 1-based position among the document's words, word.
+
+    Cutting at runs of separators leaves an empty piece only at the start or
+    the end of a text, so positions shift by one when the first piece is empty.
+    """
+    pieces = pieces_of(F.col("text"))
+    out = docs.select("doc_id", (F.get(pieces, 0) == "").alias("_lead"), F.posexplode(pieces).alias("_p", "word"))
+    return out.where(F.col("word") != "").select(
+        "doc_id", (F.col("_p") + 1 - F.col("_lead").cast("int")).cast("int").alias("position"), "word")
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """Occurrences per distinct word (partial counts per task before the shuffle)."""
-    return docs.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("word_count"))
+    out = docs.select(F.explode(pieces_of(F.col("text"))).alias("word")).where(F.col("word") != "")
+    return out.groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
 
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:

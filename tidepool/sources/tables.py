@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.time import clean_label, from_millis
+from tidepool.functions.time import clean_label, from_millis, strip_ws
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,7 +50,7 @@ def bids_by_supplier(spark: SparkSession, root: str) -> DataFrame:
 
 def bids_by_item(spark: SparkSession, root: str) -> DataFrame:
     """Bids whose item has surrounding white space removed."""
-    return bids(spark, root).withColumn("item", F.regexp_replace("item", r"^\s+|\s+$", ""))
+    return bids(spark, root).withColumn("item", strip_ws("item"))
 
 
 def visits(spark: SparkSession, root: str) -> DataFrame:
