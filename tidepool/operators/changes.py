@@ -82,20 +82,24 @@ def events(decoded: DataFrame, precombine=None) -> DataFrame:
             .withColumn("_row", F.when(up, F.col("after"))))
 
 
-def replay(ev: DataFrame, key: str, seq: str, extra=()) -> DataFrame:
+def replay(ev: DataFrame, key: str, seq: str, extra=(), with_current: bool = True) -> DataFrame:
     """Per key: ``_live``, the current value ``_cur`` and the winning change (``_row``, ``seq``, extras).
 
     ``ev`` may start with base-state rows (carrying a smaller ``seq``) followed
-    by changes.
+    by changes.  ``with_current=False`` leaves out ``_cur``, which only a stored
+    base snapshot needs.
     """
     scanned = prefix_max(ev, seq, {"_prev": F.col("_val")}, inclusive=False, partition=[key])
     accepted = F.col("_prev").isNull() | (F.col("_val") >= F.col("_prev"))
     effective = scanned.where(~F.col("_up") | accepted)
     last = F.max_by(F.struct(F.col("_up").alias("_live"), "_row", F.col(seq).alias(seq), *extra), F.col(seq))
-    state = effective.groupBy(key).agg(last.alias("_s"))
-    curs = ev.groupBy(key).agg(F.max("_val").alias("_cur"))
-    return state.join(curs, key).select(key, "_s._live", "_s._row", F.col(f"_s.{seq}").alias(seq),
-                                        *[F.col(f"_s.{e}").alias(e) for e in extra], "_cur")
+    cur = [F.max("_prev").alias("_p"), F.max("_val").alias("_v")] if with_current else []
+    state = effective.groupBy(key).agg(last.alias("_s"), *cur)
+    out = state.select(key, "_s._live", "_s._row", F.col(f"_s.{seq}").alias(seq),
+                       *[F.col(f"_s.{e}").alias(e) for e in extra], *(["_p", "_v"] if with_current else []))
+    if not with_current:
+        return out
+    return out.withColumn("_cur", F.greatest("_p", "_v")).drop("_p", "_v")
 
 
 def live_rows(state: DataFrame, extra=()) -> DataFrame:

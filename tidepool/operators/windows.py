@@ -100,6 +100,16 @@ def tumble_agg(df: DataFrame, ts, size, keys=(), aggs=()) -> DataFrame:
         "window_start", "window_end", *keys, *[c for c in out.columns if c not in ("_ws", *keys)])
 
 
+def _pane_starts(pane: Column, pane_us: int, size_us: int, slide_us: int) -> Column:
+    """Starts of the sliding windows that contain the whole pane, as plain arithmetic.
+
+    They are the multiples of ``slide`` from ``pane + pane_us - size`` (rounded
+    up) to ``pane`` (rounded down).
+    """
+    lo = floor_to(pane + F.lit(pane_us - size_us + slide_us - 1), slide_us)
+    return F.sequence(lo, floor_to(pane, slide_us), F.lit(slide_us))
+
+
 def pane_agg(df: DataFrame, ts, pane_us: int, keys, aggs) -> DataFrame:
     """Partial aggregates per pane of ``pane_us`` microseconds (column ``_pane``)."""
     return df.groupBy(floor_to(ts_micros(ts), pane_us).alias("_pane"), *keys).agg(*[a.partial() for a in aggs])
@@ -111,11 +121,7 @@ def hop_agg(df: DataFrame, ts, size, slide, keys=(), aggs=()) -> DataFrame:
     pane_us = gcd(size_us, slide_us)
     panes = pane_agg(df, ts, pane_us, keys, aggs)
     dtypes = dict(panes.dtypes)
-    n = -(-size_us // slide_us)
-    last = floor_to(F.col("_pane"), slide_us)
-    starts = F.filter(F.sequence(last - F.lit((n - 1) * slide_us), last, F.lit(slide_us)),
-                      lambda s: s + F.lit(size_us) >= F.col("_pane") + F.lit(pane_us))
-    fanned = panes.withColumn("_ws", F.explode(starts))
+    fanned = panes.withColumn("_ws", F.explode(_pane_starts(F.col("_pane"), pane_us, size_us, slide_us)))
     out = _merge_all(fanned.groupBy("_ws", *keys), aggs, dtypes)
     return _with_bounds(out, F.col("_ws"), size_us, time=False).select(
         "window_start", "window_end", *keys, *[a.name for a in aggs])
@@ -148,10 +154,7 @@ def hop_distinct(df: DataFrame, ts, size, slide, keys, value: str, name: str) ->
     size_us, slide_us = micros(size), micros(slide)
     pane_us = gcd(size_us, slide_us)
     panes = df.select(floor_to(ts_micros(ts), pane_us).alias("_pane"), *keys, value).distinct()
-    n = -(-size_us // slide_us)
-    last = floor_to(F.col("_pane"), slide_us)
-    starts = F.filter(F.sequence(last - F.lit((n - 1) * slide_us), last, F.lit(slide_us)),
-                      lambda s: s + F.lit(size_us) >= F.col("_pane") + F.lit(pane_us))
+    starts = _pane_starts(F.col("_pane"), pane_us, size_us, slide_us)
     out = (panes.withColumn("_ws", F.explode(starts))
            .groupBy("_ws", *keys).agg(F.count_distinct(value).alias(name)))
     return _with_bounds(out, F.col("_ws"), size_us, time=False).select("window_start", "window_end", *keys, name)
@@ -168,8 +171,7 @@ def hop_approx_distinct(df: DataFrame, ts, size, slide, keys, value: str, name:
     n = -(-size_us // slide_us)
     panes = df.select(floor_to(ts_micros(ts), pane_us).alias("_pane"), *keys, value).distinct()
     last = floor_to(F.col("_pane"), slide_us)
-    starts = F.filter(F.sequence(last - F.lit((n - 1) * slide_us), last, F.lit(slide_us)),
-                      lambda s: s + F.lit(size_us) >= F.col("_pane") + F.lit(pane_us))
+    starts = _pane_starts(F.col("_pane"), pane_us, size_us, slide_us)
     out = (panes.withColumn("_ws", F.explode(starts)).groupBy("_ws", *keys)
            .agg(F.approx_count_distinct(value, rsd).cast("double").alias(name)))
     return _with_bounds(out, F.col("_ws"), size_us, time=False).select("window_start", "window_end", *keys, name)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import changes as ch
 from tidepool.session import use_utc, work_path
-from tidepool.sources.tables import distinct_by, read_table
+from tidepool.sources.tables import distinct_by, read_table, spread
 
 KEY, SEQ = "order_id", "msg_offset"
 COMPACTION_AT = "2026-03-09 00:00:00"
@@ -35,8 +35,7 @@ def decoded(spark: SparkSession, root: str, dedupe: bool = True) -> DataFrame:
     """
     use_utc(spark)
     raw = read_table(spark, root, "order_changes")
-    if dedupe:
-        raw = distinct_by(raw, "msg_partition", "msg_offset")
+    raw = distinct_by(raw, "msg_partition", "msg_offset") if dedupe else spread(raw)
     return ch.decode(raw).withColumn("commit_time", commit_of(F.col("msg_time")))
 
 
@@ -52,8 +51,8 @@ def cdc_skipped_counts(spark: SparkSession, root: str) -> DataFrame:
     return ch.count_skipped(raw)
 
 
-def _state(ev: DataFrame) -> DataFrame:
-    return ch.replay(ev, KEY, SEQ, ["commit_time"])
+def _state(ev: DataFrame, with_current: bool = False) -> DataFrame:
+    return ch.replay(ev, KEY, SEQ, ["commit_time"], with_current)
 
 
 def _events(spark, root, precombine=None) -> DataFrame:
@@ -79,7 +78,7 @@ def order_changes_replicate(spark: SparkSession, root: str) -> DataFrame:
 def base_state(spark: SparkSession, root: str, until=COMPACTION_AT) -> DataFrame:
     """Key states (live rows and delete markers) over changes before ``until``."""
     ev = _events(spark, root).where(F.col("msg_time") < F.lit(until).cast("timestamp_ntz"))
-    return _state(ev)
+    return _state(ev, with_current=True)
 
 
 def write_base(state: DataFrame, path: str) -> DataFrame:
@@ -123,7 +122,7 @@ def order_compaction(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     cut = numbered.crossJoin(total).where(F.col("_n") == F.floor(F.col("_total") / k) * k).select(
         F.col("commit_time").alias("compaction_time"))
     kept = ev.join(F.broadcast(cut), ev.commit_time <= cut.compaction_time)
-    state = _state(kept.drop("compaction_time"))
+    state = _state(kept.drop("compaction_time"), with_current=True)
     base = write_base(state, work_path(spark, "orders_compacted"))
     return ch.live_rows(base).crossJoin(F.broadcast(cut))
 

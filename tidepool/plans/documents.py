@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import pieces_of, words
 from tidepool.operators.running import running
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, spread
 
 DOC_RANGE = 1 << 16
 
@@ -32,7 +32,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
     """Every word's number of occurrences over all document texts."""
-    return count_words(read_table(spark, root, "documents"))
+    return count_words(spread(read_table(spark, root, "documents")))
 
 
 def word_count_running(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +41,7 @@ def word_count_running(spark: SparkSession, root: str) -> DataFrame:
     The running count is a two-level scan over ranges of doc ids, so a very
     common word is counted on as many tasks as there are ranges.
     """
-    occ = word_occurrences(read_table(spark, root, "documents")).withColumn(
+    occ = word_occurrences(spread(read_table(spark, root, "documents"))).withColumn(
         "_chunk", F.floor(F.col("doc_id") / DOC_RANGE))
     out = running(occ, ["word"], ["doc_id", "position"], [("running_count", "count", F.lit(1))], chunk="_chunk")
     return out.select("doc_id", "position", "word", "running_count")
