@@ -43,14 +43,18 @@ def _row(v: Column, side: str) -> Column:
     return F.when(obj, F.struct(*fields))
 
 
-def decode(changes: DataFrame, value: str = "msg_value") -> DataFrame:
+def decode(changes: DataFrame, value: str = "msg_value", keep_invalid: bool = False) -> DataFrame:
     """Unpack change envelopes: op, typed before/after rows, source database and table, times.
 
     Tombstones (null values) and values that are not JSON objects are left
-    out; ``count_skipped`` reports them.
+    out (``count_skipped`` reports them); with ``keep_invalid`` they stay, with
+    null fields, so that no filter sits between the scan and the first
+    shuffle (a filter there would be pushed down and parse every message again).
     """
     v = F.col("_v")
-    d = changes.where(F.col(value).isNotNull()).withColumn("_v", parsed(value)).where(is_object(v))
+    d = changes.withColumn("_v", parsed(value))
+    if not keep_invalid:
+        d = d.where(F.col(value).isNotNull() & is_object(v))
     before, after = _row(v, "before"), _row(v, "after")
     out = d.select(
         "*", F.try_variant_get(v, "$.op", "string").alias("op"), before.alias("before"), after.alias("after"),
@@ -73,12 +77,14 @@ def events(decoded: DataFrame, precombine=None) -> DataFrame:
 
     ``precombine`` maps a row struct column to its value; by default the row
     ``ts`` in epoch milliseconds.
+    Changes with another or no ``op`` get a null ``_up`` and value: they never
+    count, and ``replay`` leaves them out after its first shuffle.
     """
     pc = precombine or (lambda r: F.unix_millis(r["ts"]))
     up = F.col("op").isin("r", "c", "u")
-    return (decoded.where(F.col("op").isin("r", "c", "u", "d") & F.col("order_id").isNotNull())
-            .withColumn("_up", up)
-            .withColumn("_val", F.when(up, pc(F.col("after"))).otherwise(pc(F.col("before"))))
+    dele = F.col("op") == "d"
+    return (decoded.withColumn("_up", F.when(up | dele, up))
+            .withColumn("_val", F.when(up, pc(F.col("after"))).when(dele, pc(F.col("before"))))
             .withColumn("_row", F.when(up, F.col("after"))))
 
 
@@ -91,7 +97,7 @@ def replay(ev: DataFrame, key: str, seq: str, extra=(), with_current: bool = Tru
     """
     scanned = prefix_max(ev, seq, {"_prev": F.col("_val")}, inclusive=False, partition=[key])
     accepted = F.col("_prev").isNull() | (F.col("_val") >= F.col("_prev"))
-    effective = scanned.where(~F.col("_up") | accepted)
+    effective = scanned.where(F.col(key).isNotNull() & F.col("_up").isNotNull() & (~F.col("_up") | accepted))
     last = F.max_by(F.struct(F.col("_up").alias("_live"), "_row", F.col(seq).alias(seq), *extra), F.col(seq))
     cur = [F.max("_prev").alias("_p"), F.max("_val").alias("_v")] if with_current else []
     state = effective.groupBy(key).agg(last.alias("_s"), *cur)

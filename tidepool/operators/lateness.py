@@ -32,7 +32,8 @@ def prefix_max(df: DataFrame, arrival: str, values: dict, inclusive: bool,
     hi = 0 if inclusive else -1
     w = Window.partitionBy(*part, "_rng").orderBy(arrival).rowsBetween(Window.unboundedPreceding, hi)
     local = d.select("*", *[F.max(f"_v_{n}").over(w).alias(f"_l_{n}") for n in values])
-    totals = d.groupBy(*part, "_rng").agg(*[F.max(f"_v_{n}").alias(f"_t_{n}") for n in values])
+    # Totals come from the scanned rows, so the input is computed and shuffled once.
+    totals = local.groupBy(*part, "_rng").agg(*[F.max(f"_v_{n}").alias(f"_t_{n}") for n in values])
     wc = Window.partitionBy(*part).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*part, "_rng", *[F.max(f"_t_{n}").over(wc).alias(f"_c_{n}") for n in values])
     out = local.join(carry, [*part, "_rng"], "left")

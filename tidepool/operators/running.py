@@ -39,7 +39,8 @@ def running(df: DataFrame, keys, order, specs, chunk: str | None = None) -> Data
         return df.select("*", *[_FN[fn](c).over(w).alias(name) for name, fn, c in specs])
     w = Window.partitionBy(*keys, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = df.select("*", *[_FN[fn](c).over(w).alias(f"_l_{name}") for name, fn, c in specs])
-    totals = df.groupBy(*keys, chunk).agg(*[_FN[fn](c).alias(f"_t_{name}") for name, fn, c in specs])
+    # Totals come from the scanned rows, so the input is computed and shuffled once.
+    totals = local.groupBy(*keys, chunk).agg(*[_FN[fn](c).alias(f"_t_{name}") for name, fn, c in specs])
     wc = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, chunk, *[_MERGE[fn](f"_t_{name}").over(wc).alias(f"_c_{name}") for name, fn, _ in specs])
     dtypes = dict(local.dtypes)

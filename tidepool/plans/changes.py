@@ -27,7 +27,7 @@ def commit_of(msg_time: F.Column) -> F.Column:
     return F.date_format(hour_end, "yyyyMMddHHmmss")
 
 
-def decoded(spark: SparkSession, root: str, dedupe: bool = True) -> DataFrame:
+def decoded(spark: SparkSession, root: str, dedupe: bool = True, keep_invalid: bool = False) -> DataFrame:
     """Change messages decoded, with their commit; distinct unless ``dedupe`` is off.
 
     Replays do not need distinct messages: a redelivered copy of a change
@@ -36,7 +36,7 @@ def decoded(spark: SparkSession, root: str, dedupe: bool = True) -> DataFrame:
     use_utc(spark)
     raw = read_table(spark, root, "order_changes")
     raw = distinct_by(raw, "msg_partition", "msg_offset") if dedupe else spread(raw)
-    return ch.decode(raw).withColumn("commit_time", commit_of(F.col("msg_time")))
+    return ch.decode(raw, keep_invalid=keep_invalid).withColumn("commit_time", commit_of(F.col("msg_time")))
 
 
 def cdc_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +56,7 @@ def _state(ev: DataFrame, with_current: bool = False) -> DataFrame:
 
 
 def _events(spark, root, precombine=None) -> DataFrame:
-    return ch.events(decoded(spark, root, dedupe=False), precombine).select(KEY, "_up", "_val", "_row", SEQ, "commit_time",
+    return ch.events(decoded(spark, root, dedupe=False, keep_invalid=True), precombine).select(KEY, "_up", "_val", "_row", SEQ, "commit_time",
                                                               "msg_time")
 
 
@@ -111,20 +111,22 @@ def order_snapshot_view(spark: SparkSession, root: str, compaction_at=COMPACTION
 def order_compaction(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The base after the last compaction, which runs after every ``k`` commits.
 
-    The commit list (one row per hour with changes) is small; its k·floor(n/k)-th
-    entry is the compaction time.
+    The commit list has one entry per hour with changes (a few thousand a
+    year), so it is read to the driver to pick the k·floor(n/k)-th commit.
     """
     ev = _events(spark, root)
-    commits = ev.select("commit_time").distinct()
-    w = F.row_number().over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("commit_time"))
-    numbered = commits.withColumn("_n", w)
-    total = numbered.agg(F.max("_n").alias("_total"))
-    cut = numbered.crossJoin(total).where(F.col("_n") == F.floor(F.col("_total") / k) * k).select(
-        F.col("commit_time").alias("compaction_time"))
-    kept = ev.join(F.broadcast(cut), ev.commit_time <= cut.compaction_time)
-    state = _state(kept.drop("compaction_time"), with_current=True)
+    commits = sorted(r[0] for r in ev.select("commit_time").distinct().collect())
+    done = len(commits) // k * k
+    if done == 0:
+        schema = ", ".join(f"{n} {t}" for n, t in [("order_id", "bigint"), ("order_date", "timestamp"),
+                                                   ("customer_name", "string"), ("price", "decimal(10,5)"),
+                                                   ("product_id", "int"), ("order_status", "boolean"),
+                                                   ("ts", "timestamp"), ("compaction_time", "string")])
+        return spark.createDataFrame([], schema)
+    cut = commits[done - 1]
+    state = _state(ev.where(F.col("commit_time") <= F.lit(cut)), with_current=True)
     base = write_base(state, work_path(spark, "orders_compacted"))
-    return ch.live_rows(base).crossJoin(F.broadcast(cut))
+    return ch.live_rows(base).withColumn("compaction_time", F.lit(cut))
 
 
 def order_incremental_read(spark: SparkSession, root: str, begin="20260309000000", end=None) -> DataFrame:
@@ -147,7 +149,7 @@ def order_changes_tail(spark: SparkSession, root: str) -> DataFrame:
     ev = _events(spark, root)
     scanned = prefix_max(ev, SEQ, {"_prev": F.col("_val")}, inclusive=False, partition=[KEY])
     accepted = F.col("_prev").isNull() | (F.col("_val") >= F.col("_prev"))
-    effective = scanned.where(~F.col("_up") | accepted)
+    effective = scanned.where(F.col(KEY).isNotNull() & F.col("_up").isNotNull() & (~F.col("_up") | accepted))
     last = F.max_by(F.struct("_up", "_row"), F.col(SEQ)).alias("_l")
     per_commit = effective.groupBy("commit_time", KEY).agg(last).where("_l._up")
     return per_commit.select("commit_time", *[F.col(f"_l._row.{c}").alias(c) for c in ROW_COLS])
