@@ -23,8 +23,8 @@ def redistribute(df: DataFrame, mode: str, n: int, key: str | None = None) -> Da
     elif mode == "rescale":
         out = df.coalesce(n) if df.rdd.getNumPartitions() >= n else df.repartition(n)
     elif mode == "broadcast":
-        tasks = df.sparkSession.range(n).select(F.col("id").cast("int").alias("task"))
-        return df.crossJoin(F.broadcast(tasks)).repartition(n, "task")
+        copies = df.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+        return copies.repartition(n, "_copy").withColumn("task", F.spark_partition_id()).drop("_copy")
     elif mode == "single":
         out = df.coalesce(1)
     else:

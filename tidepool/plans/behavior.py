@@ -191,7 +191,11 @@ def enrich_behavior_with_profile(spark: SparkSession, root: str) -> DataFrame:
     """Each message with its user's name, age and sex, or the defaults '1', 1, 1 without a profile."""
     ev = behavior_events(spark, root, need_time=False).select("log_id", "user_id", "behavior", "ts_ms")
     p = _profiles(spark, root).select(F.col("user_id").alias("p_user"), "name", "age", "sex", F.lit(True).alias("_hit"))
-    out = ev.join(p, ev.user_id == p.p_user, "left")
+    # Messages without a user never match; they bypass the join instead of all
+    # hashing to one shuffle partition.
+    no_user = ev.where(F.col("user_id").isNull()).select(
+        "*", *[F.lit(None).cast(t).alias(c) for c, t in p.dtypes])
+    out = ev.where(F.col("user_id").isNotNull()).join(p, ev.user_id == p.p_user, "left").unionByName(no_user)
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     return out.select("log_id", "user_id", "behavior", "ts_ms",
                       F.when(hit, F.col("name")).otherwise(F.lit("1")).alias("name"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.time import from_micros, micros, strip_ws, ts_micros
 from tidepool.operators import counting, running as run_ops
+from tidepool.operators.joins import small
 from tidepool.operators.patterns import rising_alerts, v_shapes
 from tidepool.operators.ranking import top_n
 from tidepool.operators.windows import Agg, cumulate, cumulate_agg, hop, hop_agg, tumble, tumble_agg
@@ -130,7 +131,7 @@ def running_sum_per_supplier(spark: SparkSession, root: str) -> DataFrame:
     df = _day(bids_by_supplier(spark, root))
     out = run_ops.running(df, ["supplier_id"], ORDER, [("running_sum", "sum", F.col("price"))], chunk="_day")
     firsts = run_ops.first_row(df, ["supplier_id"], F.struct(*ORDER), ["bid_id", "item", "bidtime"])
-    return out.join(firsts, "supplier_id").select("supplier_id", "bid_id", "running_sum", "first_bid_id",
+    return out.join(small(firsts), "supplier_id").select("supplier_id", "bid_id", "running_sum", "first_bid_id",
                                                   "first_item", "first_bidtime")
 
 
@@ -141,7 +142,7 @@ def running_min_max_per_supplier(spark: SparkSession, root: str) -> DataFrame:
     out = run_ops.running(df, ["supplier_id"], ORDER, [("running_min", "min", F.col("price")),
                                                       ("running_max", "max", F.col("price"))], chunk="_day")
     firsts = run_ops.first_row(df, ["supplier_id"], F.struct(*ORDER), ["item"])
-    return out.join(firsts, "supplier_id").select("supplier_id", "bid_id", "running_min", "running_max", "first_item")
+    return out.join(small(firsts), "supplier_id").select("supplier_id", "bid_id", "running_min", "running_max", "first_item")
 
 
 def running_max_bid_row(spark: SparkSession, root: str, ties: str = "first") -> DataFrame:

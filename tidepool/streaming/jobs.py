@@ -79,6 +79,38 @@ def streamed_item_views(spark: SparkSession, folder: str, pattern: str, checkpoi
     return run_with_retry(start, retries)
 
 
+def ranked_snapshot_sink(path: str, n: int = 3):
+    """A ``foreachBatch`` function that ranks each batch's complete window counts and writes
+    the top ``n`` per window under the batch id (an idempotent upsert keyed by window and rank)."""
+    from tidepool.operators.ranking import top_n
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ranked = top_n(batch, ["window_end"], [F.desc("view_count"), F.asc("item_id")], n)
+        ranked.select("window_start", "window_end", F.col("rank").cast("int"), "item_id", "view_count") \
+            .write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
+    return write
+
+
+def streamed_hot_items(spark: SparkSession, folder: str, pattern: str, checkpoint: str, sink: str,
+                       size: str = "1 hour", slide: str = "5 minutes", delay: str = "10 minutes", retries: int = 3):
+    """Hot items as a checkpointed stream: typed source, event time with a watermark,
+    redelivered copies dropped, per-window counts, ranked and upserted per batch.
+
+    Complete output mode keeps every window, so late rows still count.
+    """
+    def start():
+        log = file_stream(spark, folder, pattern)
+        views = (log.where((clean_label("behavior") == "pv") & F.col("ts_ms").isNotNull())
+                 .withColumn("ts", F.timestamp_millis("ts_ms")).withWatermark("ts", delay)
+                 .dropDuplicates(["log_id"]))
+        counts = (views.groupBy(F.window("ts", size, slide).alias("w"), "item_id")
+                  .agg(F.count(F.lit(1)).alias("view_count"))
+                  .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "item_id", "view_count"))
+        return (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+                .foreachBatch(ranked_snapshot_sink(sink)).trigger(availableNow=True).start())
+    return run_with_retry(start, retries)
+
+
 def resumable_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Word totals from a checkpointed stream of documents, read from the idempotent sink."""
     base = work_path(spark, "wordcount")
