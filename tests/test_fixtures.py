@@ -138,3 +138,12 @@ def test_scalar_values(spark):
                   scalar.from_base64(F.lit("SGVsbG8gd29ybGQ=")).alias("b64")).first()
     assert (r["h0"], r["h"], r["i1"], r["i2"], r["i3"]) == (0, 110224, 4, 4, 4)
     assert (r["ov"], r["rep"], r["rx"], r["m"], r["b64"]) == ("ahijdefg", "", "bar", "v1", "Hello world")
+
+
+def test_sessions_join_at_gap_and_cross_days(spark):
+    from tidepool.operators.windows import session_agg
+    secs = [0, 3, 8, 20, 86399, 86401]
+    df = spark.createDataFrame([("a", datetime.utcfromtimestamp(s)) for s in secs], "user string, ts timestamp")
+    out = session_agg(df, "user", "ts", "5 seconds", [F.count(F.lit(1)).alias("n")])
+    got = sorted((int(r["session_start"].timestamp()), r["n"]) for r in out.collect())
+    assert got == [(0, 3), (20, 1), (86399, 2)]

@@ -189,6 +189,34 @@ def hop_histogram(df: DataFrame, ts, size, slide, keys, value: str, name: str, m
             .agg(F.map_from_entries(F.collect_list(F.struct(value, "_n"))).alias(name)))
 
 
+CHUNK_US = 86_400_000_000
+
+
+def gap_sessions(df: DataFrame, key: str, us: str, gap_us: int, strict: bool = True,
+                 chunk_us: int = CHUNK_US) -> DataFrame:
+    """Add ``_sid``: per key, a new session starts after a silence longer than ``gap_us``
+    (at least ``gap_us`` when ``strict`` is false).
+
+    Rows are scanned per (key, day) slice; the previous time of a slice's first
+    row comes from a table with one row per slice, and session numbers are a
+    two-level running count, so a very active key is spread over its days.
+    """
+    from pyspark.sql import Window
+    from tidepool.operators.running import running
+    d = df.withColumn("_chunk", F.floor(F.col(us) / F.lit(chunk_us)))
+    w = Window.partitionBy(key, "_chunk").orderBy(us)
+    d = d.withColumn("_prev", F.lag(us).over(w))
+    ends = d.groupBy(key, "_chunk").agg(F.max(us).alias("_last"))
+    wc = Window.partitionBy(key).orderBy("_chunk")
+    before = ends.select(key, "_chunk", F.lag("_last").over(wc).alias("_prev_chunk_last"))
+    d = d.join(before, [key, "_chunk"], "left").withColumn("_prev", F.coalesce("_prev", "_prev_chunk_last"))
+    gap = F.col(us) - F.col("_prev")
+    new = F.coalesce(gap > F.lit(gap_us) if strict else gap >= F.lit(gap_us), F.lit(True)).cast("int")
+    d = d.withColumn("_new", new)
+    out = running(d, [key], [us], [("_sid", "sum", F.col("_new"))], chunk="_chunk")
+    return out.drop("_chunk", "_prev", "_prev_chunk_last", "_new")
+
+
 def session_agg(df: DataFrame, key: str, ts, gap, aggs=()) -> DataFrame:
     """Sessions per key that close after ``gap`` of silence; rows exactly one gap apart join.
 
@@ -196,12 +224,7 @@ def session_agg(df: DataFrame, key: str, ts, gap, aggs=()) -> DataFrame:
     row's time plus the gap.
     """
     gap_us = micros(gap)
-    from pyspark.sql import Window
-    w = Window.partitionBy(key).orderBy(col_of(ts))
-    us = ts_micros(ts)
-    marked = (df.withColumn("_us", us)
-              .withColumn("_new", F.coalesce((F.col("_us") - F.lag("_us").over(w)) > F.lit(gap_us), F.lit(True)).cast("int"))
-              .withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    marked = gap_sessions(df.withColumn("_us", ts_micros(ts)), key, "_us", gap_us)
     out = marked.groupBy(key, "_sid").agg(F.min("_us").alias("_s"), F.max("_us").alias("_e"), *aggs)
     return (out.withColumn("session_start", from_micros("_s"))
             .withColumn("session_end", from_micros(F.col("_e") + F.lit(gap_us)))

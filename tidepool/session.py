@@ -12,10 +12,14 @@ _FALLBACK_DIR: str | None = None
 
 
 def build_session(master: str = "local[*]", app: str = "tidepool",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with UTC time, adaptive execution and no web UI."""
+                  shuffle_partitions: int = 8, extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
+    """A session with UTC time, adaptive execution and no web UI.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local mode).
+    """
     builder = (
         SparkSession.builder.master(master).appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
