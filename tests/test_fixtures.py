@@ -147,3 +147,24 @@ def test_sessions_join_at_gap_and_cross_days(spark):
     out = session_agg(df, "user", "ts", "5 seconds", [F.count(F.lit(1)).alias("n")])
     got = sorted((int(r["session_start"].timestamp()), r["n"]) for r in out.collect())
     assert got == [(0, 3), (20, 1), (86399, 2)]
+
+
+def test_neighbors_and_carries_across_slices(spark):
+    from tidepool.operators.sequential import carry_last, carry_next, with_neighbors
+    # slices (chunks) of 3, 1, 1, 0 and 2 rows
+    chunks = [0, 0, 0, 1, 2, 4, 4]
+    vals = [5, None, 7, 1, None, 3, None]
+    df = spark.createDataFrame([("k", i, c, v) for i, (c, v) in enumerate(zip(chunks, vals))],
+                               "key string, pos long, chunk long, v long")
+    d = with_neighbors(df, "key", ["pos"], "chunk", ["pos"], back=2, ahead=2)
+    d = carry_last(d, "key", ["pos"], "chunk", F.col("v"), "last_v")
+    d = carry_next(d, "key", ["pos"], "chunk", F.col("v"), "next_v")
+    rows = sorted(d.collect(), key=lambda r: r["pos"])
+    n = len(rows)
+    for i, r in enumerate(rows):
+        assert r["_prev1_pos"] == (i - 1 if i >= 1 else None)
+        assert r["_prev2_pos"] == (i - 2 if i >= 2 else None)
+        assert r["_next1_pos"] == (i + 1 if i + 1 < n else None)
+        assert r["_next2_pos"] == (i + 2 if i + 2 < n else None)
+        assert r["last_v"] == next((vals[j] for j in range(i, -1, -1) if vals[j] is not None), None)
+        assert r["next_v"] == next((vals[j] for j in range(i + 1, n) if vals[j] is not None), None)

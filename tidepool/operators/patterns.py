@@ -7,10 +7,11 @@ state machine per key with ``applyInPandas`` on sorted groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import micros, ts_micros
+from tidepool.operators.sequential import carry_last, carry_next, with_neighbors
 
 
 def repeated(df: DataFrame, key: str, order, is_hit, n: int = 3, fields=("id", "ts")) -> DataFrame:
@@ -39,47 +40,48 @@ def consecutive(df: DataFrame, key: str, order, is_hit, n: int = 3, fields=("id"
     return marked.select(key, ok.alias("_ok"), *cols).where("_ok").drop("_ok")
 
 
+def _day_chunk(ts: str) -> Column:
+    return F.floor(ts_micros(ts) / F.lit(86_400_000_000))
+
+
 def v_shapes(df: DataFrame, key: str, ts: str, id_col: str, value: str) -> DataFrame:
     """A start, two or more strictly falling rows, then a rebound above the second-last fall.
 
     The falling run is the longest one, so a match starts at the last non-falling
     row before it and ends at the row right after its bottom; scanning resumes at
-    that rebound, which may start the next match.
+    that rebound, which may start the next match.  Neighbours and the start row
+    are found per (key, day) slice (``sequential``), so a busy key is spread out.
     """
-    w = Window.partitionBy(key).orderBy(ts, id_col)
-    prev = F.lag(value).over(w)
-    fall = F.coalesce(F.col(value) < prev, F.lit(False))
-    rows = df.select(key, ts, id_col, value, fall.alias("_fall"), prev.alias("_prev"),
-                     F.lead(value).over(w).alias("_next"), F.lead(id_col).over(w).alias("_next_id"),
-                     F.lead(ts).over(w).alias("_next_ts"))
-    w2 = Window.partitionBy(key).orderBy(ts, id_col)
-    head = F.last(F.when(~F.col("_fall"), F.struct(F.col(id_col).alias("i"), F.col(ts).alias("t"),
-                                                     F.col(value).alias("v"))), ignorenulls=True)
-    marked = rows.select("*", F.lag("_fall").over(w2).alias("_prev_fall"),
-                         head.over(w2.rowsBetween(Window.unboundedPreceding, 0)).alias("_head"))
-    hit = marked.where(F.col("_fall") & F.col("_prev_fall") & (F.col("_next") > F.col("_prev")))
+    d = df.select(key, ts, id_col, value).withColumn("_day", _day_chunk(ts))
+    order = [ts, id_col]
+    d = with_neighbors(d, key, order, "_day", [value, id_col, ts], back=2, ahead=1)
+    p, p1, p2 = F.col(value), F.col(f"_prev1_{value}"), F.col(f"_prev2_{value}")
+    d = d.withColumn("_fall", F.coalesce(p < p1, F.lit(False)))
+    head = F.when(~F.col("_fall"), F.struct(F.col(id_col).alias("i"), F.col(ts).alias("t"), p.alias("v")))
+    d = carry_last(d, key, order, "_day", head, "_head")
+    hit = d.where(F.col("_fall") & F.coalesce(p1 < p2, F.lit(False)) & (F.col(f"_next1_{value}") > p1))
     return hit.select(key, F.col("_head.i").alias("start_bid_id"), F.col("_head.t").alias("start_time"),
                       F.col("_head.v").alias("start_price"), F.col(id_col).alias("bottom_bid_id"),
-                      F.col(ts).alias("bottom_time"), F.col(value).alias("bottom_price"),
-                      F.col("_next_id").alias("end_bid_id"), F.col("_next_ts").alias("end_time"),
-                      F.col("_next").alias("end_price"))
+                      F.col(ts).alias("bottom_time"), p.alias("bottom_price"),
+                      F.col(f"_next1_{id_col}").alias("end_bid_id"), F.col(f"_next1_{ts}").alias("end_time"),
+                      F.col(f"_next1_{value}").alias("end_price"))
 
 
 def rising_alerts(df: DataFrame, key: str, ts: str, id_col: str, value: str, duration) -> DataFrame:
     """One alert per run of rises that lasts ``duration`` without a non-rise.
 
     The first rise of a run arms a timer at its time plus ``duration``; the
-    run's next non-rise row cancels it when it comes earlier.  The next
-    non-rise is found by a running frame in reverse order, which stays linear.
+    run's next non-rise row cancels it when it comes earlier.  Previous prices
+    and the next non-rise are found per (key, day) slice (``sequential``).
     """
     d_us = micros(duration)
-    w = Window.partitionBy(key).orderBy(ts, id_col)
-    rise = F.coalesce(F.col(value) > F.lag(value).over(w), F.lit(False))
-    rows = df.select(key, ts, id_col, rise.alias("_rise"))
-    rows = rows.select("*", F.coalesce(F.lag("_rise").over(w), F.lit(False)).alias("_prev_rise"))
-    wr = Window.partitionBy(key).orderBy(F.desc(ts), F.desc(id_col)).rowsBetween(Window.unboundedPreceding, -1)
-    nxt = F.last(F.when(~F.col("_rise"), ts_micros(ts)), ignorenulls=True).over(wr)
-    armed = rows.select("*", nxt.alias("_stop")).where(F.col("_rise") & ~F.col("_prev_rise"))
+    order = [ts, id_col]
+    d = df.select(key, ts, id_col, value).withColumn("_day", _day_chunk(ts))
+    d = with_neighbors(d, key, order, "_day", [value], back=2, ahead=0)
+    p, p1, p2 = F.col(value), F.col(f"_prev1_{value}"), F.col(f"_prev2_{value}")
+    d = d.withColumn("_rise", F.coalesce(p > p1, F.lit(False))).withColumn("_prev_rise", F.coalesce(p1 > p2, F.lit(False)))
+    d = carry_next(d, key, order, "_day", F.when(~F.col("_rise"), ts_micros(ts)), "_stop")
+    armed = d.where(F.col("_rise") & ~F.col("_prev_rise"))
     due = ts_micros(ts) + F.lit(d_us)
     fired = armed.where(F.col("_stop").isNull() | (F.col("_stop") >= due))
     return fired.select(key, F.col(id_col).alias("arm_bid_id"), F.timestamp_micros(due).alias("alert_time"))
