@@ -14,30 +14,40 @@ from tidepool.functions.time import micros, ts_micros
 from tidepool.operators.sequential import carry_last, carry_next, with_neighbors
 
 
-def repeated(df: DataFrame, key: str, order, is_hit, n: int = 3, fields=("id", "ts")) -> DataFrame:
+def repeated(df: DataFrame, key: str, order, is_hit, n: int = 3, fields=("id", "ts"), chunk: Column | None = None) -> DataFrame:
     """Every ``n`` consecutive hits of a key, other rows allowed between (overlapping).
 
     Returns the key and, per step i (1-based), the hit's ``<field>_<i>`` values.
+    With ``chunk`` (non-decreasing along ``order``, such as the day) the
+    following hits are found per (key, chunk) slice.
     """
     hits = df.where(is_hit)
-    w = Window.partitionBy(key).orderBy(*order)
-    cols = [F.col(f).alias(f"{f}_1") for f in fields]
-    for i in range(1, n):
-        cols += [F.lead(f, i).over(w).alias(f"{f}_{i + 1}") for f in fields]
-    out = hits.select(key, *cols)
-    return out.where(F.col(f"{fields[0]}_{n}").isNotNull())
+    return _following(hits, key, order, n, fields, chunk).where(F.col(f"{fields[0]}_{n}").isNotNull())
 
 
-def consecutive(df: DataFrame, key: str, order, is_hit, n: int = 3, fields=("id", "ts")) -> DataFrame:
+def consecutive(df: DataFrame, key: str, order, is_hit, n: int = 3, fields=("id", "ts"), chunk: Column | None = None) -> DataFrame:
     """Every ``n`` adjacent rows of a key that are all hits (overlapping)."""
-    w = Window.partitionBy(key).orderBy(*order)
-    marked = df.withColumn("_hit", is_hit)
+    marked = df.withColumn("_hit", F.coalesce(is_hit, F.lit(False)))
+    out = _following(marked, key, order, n, [*fields, "_hit"], chunk)
+    ok = F.col("_hit_1")
+    for i in range(2, n + 1):
+        ok = ok & F.coalesce(F.col(f"_hit_{i}"), F.lit(False))
+    return out.where(ok).select(key, *[f"{f}_{i}" for i in range(1, n + 1) for f in fields])
+
+
+def _following(df: DataFrame, key: str, order, n: int, fields, chunk) -> DataFrame:
+    """Each row with the ``fields`` of itself and the next ``n - 1`` rows of its key (``<f>_<i>``)."""
+    if chunk is None:
+        w = Window.partitionBy(key).orderBy(*order)
+        cols = [F.col(f).alias(f"{f}_1") for f in fields]
+        for i in range(1, n):
+            cols += [F.lead(f, i).over(w).alias(f"{f}_{i + 1}") for f in fields]
+        return df.select(key, *cols)
+    d = with_neighbors(df.withColumn("_chunk", chunk), key, order, "_chunk", list(fields), back=0, ahead=n - 1)
     cols = [F.col(f).alias(f"{f}_1") for f in fields]
-    ok = F.col("_hit")
     for i in range(1, n):
-        cols += [F.lead(f, i).over(w).alias(f"{f}_{i + 1}") for f in fields]
-        ok = ok & F.coalesce(F.lead("_hit", i).over(w), F.lit(False))
-    return marked.select(key, ok.alias("_ok"), *cols).where("_ok").drop("_ok")
+        cols += [F.col(f"_next{i}_{f}").alias(f"{f}_{i + 1}") for f in fields]
+    return d.select(key, *cols)
 
 
 def _day_chunk(ts: str) -> Column:

@@ -16,6 +16,11 @@ from tidepool.sources.tables import bids_by_item, read_table
 LOGIN_ORDER = ["ts_ms", "attempt_id"]
 
 
+def _day() -> F.Column:
+    """The UTC day of an attempt: the slice for per-user scans."""
+    return F.floor(F.col("ts_ms") / 86_400_000)
+
+
 def _logins(spark, root) -> DataFrame:
     return read_table(spark, root, "login_attempts").withColumn("_fail", clean_label("status") == "fail")
 
@@ -28,13 +33,13 @@ def _login_matches(out: DataFrame) -> DataFrame:
 
 def failed_login_repeats(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """Every three consecutive failed logins of a user, other attempts allowed between them."""
-    out = repeated(_logins(spark, root), "user_name", LOGIN_ORDER, F.col("_fail"), n, ("attempt_id", "ts_ms"))
+    out = repeated(_logins(spark, root), "user_name", LOGIN_ORDER, F.col("_fail"), n, ("attempt_id", "ts_ms"), _day())
     return _login_matches(out)
 
 
 def failed_login_consecutive(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """Every three adjacent attempts of a user that all failed."""
-    out = consecutive(_logins(spark, root), "user_name", LOGIN_ORDER, F.col("_fail"), n, ("attempt_id", "ts_ms"))
+    out = consecutive(_logins(spark, root), "user_name", LOGIN_ORDER, F.col("_fail"), n, ("attempt_id", "ts_ms"), _day())
     return _login_matches(out)
 
 
