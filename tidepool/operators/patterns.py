@@ -1,8 +1,8 @@
 """Row patterns per key over a total order.
 
-Fixed patterns are expressed with ``lag``/``lead`` and running frames over one
-sorted pass per key; the general matcher in ``match_sequence`` runs a small
-state machine per key with ``applyInPandas`` on sorted groups.
+Fixed patterns are built-in column expressions over each row's neighbours,
+found per (key, day) slice by ``sequential``; the general matcher in
+``sequence`` runs a small automaton in one sorted ``mapInPandas`` pass per task.
 """
 
 from __future__ import annotations

@@ -29,8 +29,8 @@ class Agg:
 
     ``count`` with no column counts rows.  ``distinct`` counts distinct values of
     ``col`` and is only decomposable when each value lies in one pane (a message
-    id whose copies share their event time): it replaces a separate
-    de-duplication shuffle.  Partial results merge by sum (sum, count,
+    id whose copies share their event time): instead of de-duplicating whole
+    rows first, only (pane, keys, id) triples, made distinct map-side, travel.  Partial results merge by sum (sum, count,
     distinct), min or max, so they can be computed per pane and combined.
     """
     name: str

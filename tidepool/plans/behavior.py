@@ -22,7 +22,7 @@ def ranked_item_views(views: DataFrame, size, slide, n: int, message_id: str | N
     """Top ``n`` items by views per sliding window; ties go to the smaller item id.
 
     With ``message_id``, redelivered copies of a message count once: distinct
-    ids are counted per pane, in the same shuffle as the pane aggregate.
+    ids are counted per pane, so only (pane, item, id) triples are shuffled.
     """
     count = Agg("view_count", "count") if message_id is None else Agg("view_count", "distinct", message_id)
     counts = hop_agg(views, "ts", size, slide, ["item_id"], [count])
