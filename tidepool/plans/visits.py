@@ -260,3 +260,25 @@ def process_keyed(spark: SparkSession, root: str) -> DataFrame:
     both = v.unionByName(g)
     return run_keyed(both, "user_name", "ts_ms", ["_rank", "rule_id", "visit_id"], Gate,
                      "visit_id long, user_name string, url string, ts_ms long, gate_rule_id long")
+
+
+def sessions_per_user_day(spark: SparkSession, root: str, gap="5 seconds") -> DataFrame:
+    """Per user and UTC day of the session start: sessions, mean visits per session and the
+    longest session in seconds (first visit to last visit)."""
+    s = visit_sessions(spark, root, gap)
+    length = F.unix_millis("session_end") - F.unix_millis("session_start") - F.lit(micros(gap) // 1000)
+    return s.groupBy("user_name", F.to_date("session_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("session_count"), F.avg("visit_count").alias("avg_visits"),
+        (F.max(length) / 1000).alias("longest_s"))
+
+
+SESSIONS_PER_USER_DAY_SQL = f"""
+WITH s AS (
+  SELECT user_name, min(ts_ms) AS st, max(ts_ms) AS en, count(*) AS n
+  FROM (SELECT *, sum(nw) OVER (PARTITION BY user_name ORDER BY ts_ms, visit_id) AS sid FROM (
+        SELECT *, CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY user_name ORDER BY ts_ms, visit_id) <= 5000 THEN 0 ELSE 1 END AS nw
+        FROM {_V})) GROUP BY user_name, sid)
+SELECT user_name, CAST(make_timestamp(st * 1000) AS DATE) AS day, count(*) AS session_count, avg(n) AS avg_visits,
+       max(en - st) / 1000 AS longest_s
+FROM s GROUP BY 1, 2
+"""
