@@ -39,3 +39,11 @@ def test_observed_counters(spark):
     assert docs_seen.get["documents"] == read_table(spark, root, "documents").count()
     assert words_seen.get["words"] == total
     assert os.path.isdir(root)
+
+
+def test_tail_equals_commit_rows(spark):
+    from sqlcheck import odd_root
+    from tidepool.plans import changes
+    a = _rows(changes.order_changes_tail(spark, odd_root()))
+    b = _rows(changes.commit_rows(spark, odd_root()))
+    assert a == b and len(a) > 0

@@ -42,6 +42,28 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return out.join(F.broadcast(last), "batch").drop("batch")
 
 
+def append_sink(path: str):
+    """A ``foreachBatch`` function appending each batch under its batch id (replays overwrite it)."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
+    return write
+
+
+def latest_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Every row an append sink holds, over all finished batches."""
+    return spark.read.parquet(path).drop("batch")
+
+
+def tail_folder(spark: SparkSession, folder: str, schema: str, checkpoint: str, sink: str, files_per_poll: int = 8,
+                retries: int = 3):
+    """Follow a table folder: new files are read at most ``files_per_poll`` per micro-batch and appended."""
+    def start():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_poll).parquet(folder)
+        return (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_sink(sink))
+                .trigger(availableNow=True).start())
+    return run_with_retry(start, retries)
+
+
 def run_with_retry(start, retries: int = 3, delay_s: float = 5.0):
     """Start a query and wait for it; on failure restart it from its checkpoint after a fixed delay."""
     for attempt in range(retries + 1):
