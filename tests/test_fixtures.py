@@ -1,6 +1,6 @@
 """Small hand-made inputs with known results for the window, join, pattern and lateness operators."""
 
-from datetime import datetime
+from datetime import datetime, timezone
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -143,7 +143,7 @@ def test_scalar_values(spark):
 def test_sessions_join_at_gap_and_cross_days(spark):
     from tidepool.operators.windows import session_agg
     secs = [0, 3, 8, 20, 86399, 86401]
-    df = spark.createDataFrame([("a", datetime.utcfromtimestamp(s)) for s in secs], "user string, ts timestamp")
+    df = spark.createDataFrame([("a", datetime.fromtimestamp(s, timezone.utc).replace(tzinfo=None)) for s in secs], "user string, ts timestamp")
     out = session_agg(df, "user", "ts", "5 seconds", [F.count(F.lit(1)).alias("n")])
     got = sorted((int(r["session_start"].timestamp()), r["n"]) for r in out.collect())
     assert got == [(0, 3), (20, 1), (86399, 2)]
