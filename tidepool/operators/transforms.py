@@ -23,8 +23,9 @@ def redistribute(df: DataFrame, mode: str, n: int, key: str | None = None) -> Da
     elif mode == "rescale":
         out = df.coalesce(n) if df.rdd.getNumPartitions() >= n else df.repartition(n)
     elif mode == "broadcast":
-        copies = df.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-        return copies.repartition(n, "_copy").withColumn("task", F.spark_partition_id()).drop("_copy")
+        copies = df.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+        copies = copies.withColumn("task", F.col("task").cast("int"))
+        return copies.repartitionByRange(n, "task")
     elif mode == "single":
         out = df.coalesce(1)
     else:
