@@ -32,3 +32,14 @@ def test_csv_lines_are_typed_or_set_aside(spark):
     assert (out[2]["category_id"], out[2]["behavior"]) == (None, "pv")
     assert (out[1]["user_id"], out[1]["behavior"], out[1]["ts"]) == (1, "pv", 100)
     assert out[7]["category_id"] is None
+
+
+def test_query_string_maps(spark):
+    from tidepool.functions.scalar import query_string, str_to_map_last
+    urls = ["./s?q=tea&page=2&page=3", "./home", "./s?flag&x=1=2", "./s?"]
+    df = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "id long, url string")
+    out = {r["id"]: r["m"] for r in df.select("id", str_to_map_last(query_string(F.col("url"))).alias("m")).collect()}
+    assert out[0] == {"q": "tea", "page": "3"}
+    assert out[1] is None
+    assert out[2] == {"flag": None, "x": "1=2"}
+    assert out[3] == {"": None}
