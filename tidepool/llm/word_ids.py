@@ -29,7 +29,7 @@ class WordIds(dict):
 
     dtype = "<u4"
 
-    def __init__(self, most: int = 400_000):
+    def __init__(self, most: int = 300_000):
         super().__init__()
         self.most, self.older = most, {}
 
