@@ -110,10 +110,10 @@ def cutoffs(good: DataFrame, risk: float = RISK, error: float = ERROR) -> DataFr
     listed = good.select("stratum", F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), m.alias("x")) for r, m in rules.items()])).alias("m"))
     counted = listed.groupBy("stratum", "m.rule").agg(
         F.count("*").alias("n"), F.array(*[F.struct(F.lit(c).alias("cutoff"), F.count_if(F.col("m.x") > c).alias("rejected")) for c in LADDER]).alias("steps"))
-    strata = good.agg(F.count_distinct("stratum").alias("strata"))
-    tested = (counted.join(F.broadcast(strata)).select("stratum", "rule", "n", "strata", F.inline("steps"))
+    tests = max(good.select("stratum").distinct().count(), 1) * len(rules)
+    tested = (counted.select("stratum", "rule", "n", F.inline("steps"))
               .withColumn("chance", binomial_tail(F.col("rejected"), F.col("n"), F.lit(risk / len(rules))))
-              .where(F.col("chance") <= F.lit(error) / (F.col("strata") * len(rules))))
+              .where(F.col("chance") <= error / tests))
     best = F.min(F.struct("cutoff", "n", "rejected", "chance")).alias("best")
     return tested.groupBy("stratum", "rule").agg(best).select("stratum", "rule", "best.*")
 
