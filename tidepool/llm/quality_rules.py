@@ -128,12 +128,15 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     fail.  Repeated rows are judged alike; a null stratum is a stratum of its own.
     """
     spark, path = docs.sparkSession, work_path(docs.sparkSession, "quality")
-    measured(docs, id_col, text_col, stratum_col).write.parquet(path)
+    measured(docs, id_col, text_col, stratum_col).write.parquet(f"{path}/counts")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    rows = spark.read.parquet(path).withColumn("base_failed", failed)
+    rows = spark.read.parquet(f"{path}/counts").withColumn("base_failed", failed)
     good = labels.where("quality = 1").select(F.col(id_col).alias("id")).distinct()
     chosen = cutoffs(rows.where("not base_failed").join(good, "id", "left_semi"), risk, error)
-    limits = chosen.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits"))
+    # Written out, so that Spark knows its size and can send it to every task while it is small.
+    (chosen.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits"))
+     .write.parquet(f"{path}/limits"))
+    limits = spark.read.parquet(f"{path}/limits")
     broken = F.array_compact(F.array(*[F.when(m > F.col("limits")[r], F.lit(r)) for r, m in measures().items()]))
     return (rows.join(limits, "stratum", "left").withColumn("broken", broken)
             .withColumn("kept", ~F.col("base_failed") & (F.size("broken") == 0))
