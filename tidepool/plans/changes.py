@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import changes as ch
 from tidepool.session import use_utc, work_path
-from tidepool.sources.tables import distinct_by, read_table, spread
+from tidepool.sources.files import write_partitioned
+from tidepool.sources.tables import distinct_by, read_table
 
 KEY, SEQ = "order_id", "msg_offset"
 COMPACTION_AT = "2026-03-09 00:00:00"
+#: Partition of the orders without a date.
+NO_DAY = "none"
 ROW_COLS = [n for n, _ in ch.ROW_FIELDS]
 
 
@@ -35,7 +38,7 @@ def decoded(spark: SparkSession, root: str, dedupe: bool = True, keep_invalid: b
     """
     use_utc(spark)
     raw = read_table(spark, root, "order_changes")
-    raw = distinct_by(raw, "msg_partition", "msg_offset") if dedupe else spread(raw)
+    raw = distinct_by(raw, "msg_partition", "msg_offset") if dedupe else raw
     return ch.decode(raw, keep_invalid=keep_invalid).withColumn("commit_time", commit_of(F.col("msg_time")))
 
 
@@ -148,7 +151,7 @@ def order_changes_tail(spark: SparkSession, root: str, files_per_poll: int = 4)
     from tidepool.streaming.jobs import latest_batches, tail_folder
     table = work_path(spark, "orders_commits")
     rows = commit_rows(spark, root).withColumn("commit_day", F.substring("commit_time", 1, 8))
-    rows.repartition("commit_day").write.partitionBy("commit_day").parquet(table)
+    write_partitioned(rows, table, ["commit_day"])
     schema = ("commit_time STRING, order_id BIGINT, order_date TIMESTAMP, customer_name STRING, price DECIMAL(10,5), "
               "product_id INT, order_status BOOLEAN, ts TIMESTAMP, commit_day STRING")
     base = work_path(spark, "orders_tail")
@@ -181,7 +184,8 @@ def upsert_partitions(spark: SparkSession, root: str, compaction_at=COMPACTION_A
     applies the rest.  The catalog table points each partition at its current
     folder, so readers switch when the partition locations are updated.
     """
-    day = F.date_format("order_date", "yyyy-MM-dd")
+    # Orders without a date live in a partition of their own.
+    day = F.coalesce(F.date_format("order_date", "yyyy-MM-dd"), F.lit(NO_DAY))
     old_state = base_state(spark, root, compaction_at)
     old_rows = ch.live_rows(old_state).withColumn("partition_day", day)
     first = work_path(spark, "orders_cow")
@@ -194,7 +198,7 @@ def upsert_partitions(spark: SparkSession, root: str, compaction_at=COMPACTION_A
     touched = changed.select(F.explode(F.array("_old_day", "_new_day")).alias("partition_day")).where(
         F.col("partition_day").isNotNull()).distinct()
     second = work_path(spark, "orders_cow")
-    new_rows.join(F.broadcast(touched), "partition_day", "left_semi").write.partitionBy("partition_day").parquet(second)
+    new_rows.join(touched, "partition_day", "left_semi").write.partitionBy("partition_day").parquet(second)
     name = f"orders_cow_{uuid.uuid4().hex[:8]}"
     schema = ("order_id BIGINT, order_date TIMESTAMP, customer_name STRING, price DECIMAL(10,5), product_id INT, "
               "order_status BOOLEAN, ts TIMESTAMP, partition_day STRING")
@@ -205,7 +209,7 @@ def upsert_partitions(spark: SparkSession, root: str, compaction_at=COMPACTION_A
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (partition_day='{d}')")
         spark.sql(f"ALTER TABLE {name} ADD PARTITION (partition_day='{d}') LOCATION '{second}/partition_day={d}'")
     spark.catalog.refreshTable(name)
-    return spark.table(name).select(*ROW_COLS, "partition_day")
+    return spark.table(name).select(*ROW_COLS, F.nullif("partition_day", F.lit(NO_DAY)).alias("partition_day"))
 
 
 def order_commit_metadata(spark: SparkSession, root: str) -> DataFrame:
