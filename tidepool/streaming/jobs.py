@@ -18,11 +18,10 @@ from tidepool.functions.time import clean_label
 from tidepool.session import work_path
 
 
-def file_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``folder`` matching ``pattern``, ``max_files`` new files per batch."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", max_files).parquet(folder))
+def file_stream(spark: SparkSession, folder: str, table: str, max_files: int = 64) -> DataFrame:
+    """Stream a Parquet table of ``folder``, one file or a folder of files, ``max_files`` new files per batch."""
+    path = f"{folder.rstrip('/')}/{table}*"
+    return spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
 def snapshot_sink(path: str):
@@ -123,8 +122,9 @@ def streamed_hot_items(spark: SparkSession, folder: str, pattern: str, checkpoin
     def start():
         log = file_stream(spark, folder, pattern)
         views = (log.where((clean_label("behavior") == "pv") & F.col("ts_ms").isNotNull())
-                 .withColumn("ts", F.timestamp_millis("ts_ms")).withWatermark("ts", delay)
-                 .dropDuplicates(["log_id"]))
+                 .withColumn("ts", F.timestamp_millis("ts_ms"))
+                 # Behind a watermark, removing copies would drop late rows too.
+                 .dropDuplicates(["log_id"]).withWatermark("ts", delay))
         counts = (views.groupBy(F.window("ts", size, slide).alias("w"), "item_id")
                   .agg(F.count(F.lit(1)).alias("view_count"))
                   .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "item_id", "view_count"))
@@ -133,16 +133,22 @@ def streamed_hot_items(spark: SparkSession, folder: str, pattern: str, checkpoin
     return run_with_retry(start, retries)
 
 
-def resumable_word_count(spark: SparkSession, root: str) -> DataFrame:
-    """Word totals from a checkpointed stream of documents, read from the idempotent sink."""
-    base = work_path(spark, "wordcount")
+def resumable_word_count(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Word totals from a checkpointed stream of documents, read from the idempotent sink.
+
+    A later call with the same folder ``base`` resumes: it reads new files only.
+    """
+    base = base or work_path(spark, "wordcount")
     streamed_word_count(spark, root, "documents.parquet", f"{base}/checkpoint", f"{base}/sink")
     return latest_snapshot(spark, f"{base}/sink").select("word", "word_count")
 
 
-def exactly_once_item_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Total views per item, from a checkpointed stream through an idempotent batch sink."""
-    base = work_path(spark, "itemviews")
+def exactly_once_item_counts(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Total views per item, from a checkpointed stream through an idempotent batch sink.
+
+    A later call with the same folder ``base`` resumes: it reads new files only.
+    """
+    base = base or work_path(spark, "itemviews")
     streamed_item_views(spark, root, "behavior_log.parquet", f"{base}/checkpoint", f"{base}/sink")
     return latest_snapshot(spark, f"{base}/sink").select("item_id", "view_count")
 
