@@ -25,7 +25,7 @@ def micros(d) -> int:
     if isinstance(d, timedelta):
         return (d.days * 86_400 + d.seconds) * 1_000_000 + d.microseconds
     if isinstance(d, (int, float)):
-        return int(d * 1_000_000)
+        return round(d * 1_000_000)
     m = re.fullmatch(r"\s*(-?\d+)\s*([a-zA-Z]+?)s?\s*", str(d))
     if not m or m.group(2).lower() not in _UNITS:
         raise ValueError(f"cannot read duration {d!r}")

@@ -7,6 +7,7 @@ Python call per row.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 import pandas as pd
@@ -39,27 +40,27 @@ def split_tokens(text: Column, sep: str = ",") -> Column:
 
     An empty text gives one empty token; leading and inner empty tokens stay.
     """
-    parts = F.split(text, F.lit(sep) if len(sep) == 1 and sep not in ".$|()[]{}^?*+\\" else F.lit("\\" + sep), -1)
+    parts = F.split(text, F.lit(re.sub(r"(\W)", r"\\\1", sep)), -1)
     keep = F.filter(F.transform(parts, lambda p, i: F.struct(p.alias("t"), i.alias("i"))),
                     lambda e: F.exists(F.slice(parts, e["i"] + 1, F.size(parts)), lambda q: q != ""))
     return F.when(text == "", F.array(F.lit(""))).otherwise(F.transform(keep, lambda e: e["t"]))
 
 
-def map_partitions(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Apply ``fn`` to Arrow batches with setup once per task and teardown guaranteed.
+def map_partitions(df: DataFrame, fn: Callable[[pd.DataFrame, object], pd.DataFrame], schema: str,
+                   setup: Callable[[], object] = lambda: None, teardown: Callable[[object], None] = lambda resource: None) -> DataFrame:
+    """Apply ``fn(rows, resource)`` to Arrow batches.
 
-    Output rows carry ``task``, the index of the task (partition) that made them.
+    ``setup`` makes a task's resource before its first row; ``teardown`` gets it
+    after the last one, also when the task fails.  Output rows carry ``task``,
+    the index of the task (partition) that made them.
     """
     def run(batches):
         from pyspark import TaskContext
-        task = TaskContext.get().partitionId()
-        state = {"open": True}
+        task, resource = TaskContext.get().partitionId(), setup()
         try:
             for pdf in batches:
-                out = fn(pdf)
-                out["task"] = task
-                yield out
+                yield fn(pdf, resource).assign(task=task)
         finally:
-            state["open"] = False
+            teardown(resource)
 
     return df.mapInPandas(run, f"{schema}, task int")

@@ -11,21 +11,28 @@ from __future__ import annotations
 
 import heapq
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 class Context:
-    """What a processor sees: the key, its state, timers and the output."""
+    """What a processor sees: the key, its state, timers and the output.
+
+    A key has at most one timer for a time, however often it is registered;
+    deleting a timer that isn't set does nothing.
+    """
 
     def __init__(self, key):
-        self.key, self.state, self._timers, self._deleted, self.out = key, {}, [], set(), []
+        self.key, self.state, self._timers, self._set, self.out = key, {}, [], set(), []
 
     def register_timer(self, t: int) -> None:
-        heapq.heappush(self._timers, t)
+        if t not in self._set:
+            self._set.add(t)
+            heapq.heappush(self._timers, t)
 
     def delete_timer(self, t: int) -> None:
-        self._deleted.add(t)
+        self._set.discard(t)
 
     def emit(self, *values) -> None:
         self.out.append(values)
@@ -33,10 +40,9 @@ class Context:
     def _due(self, upto):
         while self._timers and (upto is None or self._timers[0] <= upto):
             t = heapq.heappop(self._timers)
-            if t in self._deleted:
-                self._deleted.discard(t)
-                continue
-            yield t
+            if t in self._set:
+                self._set.discard(t)
+                yield t
 
 
 class KeyedProcessor:
@@ -51,31 +57,34 @@ class KeyedProcessor:
 
 def process_keyed(df: DataFrame, key: str, ts: str, order, make_processor, schema: str) -> DataFrame:
     """Run ``make_processor()`` per key over its rows in (ts, *order) order; outputs match ``schema``."""
-    names = [f.strip().split(" ")[0] for f in schema.split(",")]
+    arrow = to_arrow_schema(df.sparkSession.createDataFrame([], schema).schema)
 
     def run(batches):
-        proc, ctx, current, started = make_processor(), None, None, False
-        for pdf in batches:
+        proc, ctx = make_processor(), None
+
+        def batch_of(rows):
+            columns = list(zip(*rows)) or [()] * len(arrow)
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
+
+        def finish():
+            for t in ctx._due(None):
+                proc.on_timer(ctx, t)
+            return ctx.out
+
+        for batch in batches:
             out = []
-            for row in pdf.to_dict("records"):
-                if not started or row[key] != current:
-                    if started:
-                        for t in ctx._due(None):
-                            proc.on_timer(ctx, t)
-                        out.extend(ctx.out)
-                    current, started, ctx = row[key], True, Context(row[key])
-                    ctx.out = []
+            for row in batch.to_pylist():
+                if ctx is None or row[key] != ctx.key:
+                    out += finish() if ctx else []
+                    ctx = Context(row[key])
                 for t in ctx._due(row[ts]):
-                    if t <= row[ts]:
-                        proc.on_timer(ctx, t)
+                    proc.on_timer(ctx, t)
                 proc.process(ctx, row)
-                out.extend(ctx.out)
+                out += ctx.out
                 ctx.out = []
-            yield pd.DataFrame(out, columns=names)
-        if started:
-            for t in ctx._due(None):
-                proc.on_timer(ctx, t)
-            yield pd.DataFrame(ctx.out, columns=names)
+            yield batch_of(out)
+        if ctx:
+            yield batch_of(finish())
 
     ordered = df.repartition(key).sortWithinPartitions(key, ts, *order)
-    return ordered.mapInPandas(run, schema)
+    return ordered.mapInArrow(run, schema)

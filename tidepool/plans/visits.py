@@ -1,7 +1,7 @@
 """Jobs over url visits and the broadcast control stream.
 
 Control rules are a small, fixed-size stream: their validity ranges are
-computed once and broadcast (after a row-count check) into range joins.
+computed once and joined by key and time.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidepool.functions import scalar
 from tidepool.functions.time import from_millis, micros
 from tidepool.operators import stateful
-from tidepool.operators.joins import FAR_FUTURE_US, as_of_join, gate_ranges, small, validity_ranges
+from tidepool.operators.joins import FAR_FUTURE_US, as_of_join, gate_ranges, validity_ranges
 from tidepool.operators.running import running
 from tidepool.operators.windows import Agg, hop_agg, session_agg, tumble_agg
 from tidepool.session import use_utc
@@ -35,7 +35,7 @@ def _visit_us() -> F.Column:
 def visits_with_user_score(spark: SparkSession, root: str) -> DataFrame:
     """Each visit with the latest score rule set for its user at that time, or null."""
     use_utc(spark)
-    ranges = small(validity_ranges(_rules(spark, root, "user_score"), ["rule_key"], "set_at", "rule_id")
+    ranges = (validity_ranges(_rules(spark, root, "user_score"), ["rule_key"], "set_at", "rule_id")
                    .select("rule_key", "rule_id", "score", "_from_us", "_to_us"))
     out = as_of_join(visits(spark, root), ranges, ["user_name"], ["rule_key"], _visit_us())
     return out.select("visit_id", "user_name", "url", "ts_ms", "rule_id", "score")
@@ -44,7 +44,7 @@ def visits_with_user_score(spark: SparkSession, root: str) -> DataFrame:
 def visits_rule_matches(spark: SparkSession, root: str) -> DataFrame:
     """Each visit paired with every score rule in effect, marked when the rule is for its user."""
     use_utc(spark)
-    ranges = small(validity_ranges(_rules(spark, root, "user_score"), ["rule_key"], "set_at", "rule_id")
+    ranges = (validity_ranges(_rules(spark, root, "user_score"), ["rule_key"], "set_at", "rule_id")
                    .select("rule_key", "rule_id", "score", "_from_us", "_to_us"))
     out = as_of_join(visits(spark, root), ranges, [], [], _visit_us(), "inner")
     return out.select("visit_id", "user_name", "rule_key", "rule_id", "score",
@@ -60,7 +60,7 @@ def visits_dynamic_url_filter(spark: SparkSession, root: str) -> DataFrame:
     first = rules.agg(F.min(F.unix_micros("set_at")).alias("_to_us")).select(
         F.lit("").alias("r_url"), F.lit(None).cast("long").alias("filter_rule_id"),
         F.lit(-FAR_FUTURE_US).alias("_from_us"), F.coalesce("_to_us", F.lit(FAR_FUTURE_US)).alias("_to_us"))
-    ranges = small(ranges.unionByName(first))
+    ranges = ranges.unionByName(first)
     out = as_of_join(visits(spark, root), ranges, ["url"], ["r_url"], _visit_us(), "inner")
     return out.select("visit_id", "user_name", "url", "ts_ms", "filter_rule_id")
 
@@ -68,7 +68,7 @@ def visits_dynamic_url_filter(spark: SparkSession, root: str) -> DataFrame:
 def visits_timed_gate(spark: SparkSession, root: str) -> DataFrame:
     """Visits that pass while a switch has opened their user's gate; every timer closes it."""
     use_utc(spark)
-    spans = small(gate_ranges(_rules(spark, root, "gate"), "rule_key", "set_at", "duration_s", "rule_id"))
+    spans = gate_ranges(_rules(spark, root, "gate"), "rule_key", "set_at", "duration_s", "rule_id")
     out = as_of_join(visits(spark, root), spans, ["user_name"], ["rule_key"], _visit_us(), "inner")
     return out.select("visit_id", "user_name", "url", "ts_ms", F.col("rule_id").alias("gate_rule_id"))
 
@@ -146,7 +146,7 @@ def map_partitions_setup(spark: SparkSession, root: str) -> DataFrame:
     """Upper-cased urls tagged with the handling task; per-task setup and guaranteed teardown."""
     from tidepool.functions.udfs import map_partitions
 
-    def upper(pdf: pd.DataFrame) -> pd.DataFrame:
+    def upper(pdf: pd.DataFrame, _resource: object) -> pd.DataFrame:
         return pd.DataFrame({"visit_id": pdf["visit_id"], "url_upper": pdf["url"].str.upper()})
 
     v = read_table(spark, root, "url_visits").select("visit_id", "url")
