@@ -4,8 +4,8 @@
   are keyed by (key, time bucket) so a hot key is spread over its buckets.
 * ``validity_ranges`` turns a versioned table into ``[from, to)`` ranges; an
   as-of lookup is then an equi-join plus a range test, one match per row.
-* ``small`` broadcasts a side only after counting it against a row limit; a
-  larger side falls back to a shuffle join.
+
+Which side is sent to every task is left to Spark, which knows the sizes in bytes.
 """
 
 from __future__ import annotations
@@ -15,15 +15,9 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.time import micros, ts_micros
 
-BROADCAST_ROW_LIMIT = 2_000_000
 FAR_FUTURE_US = 253_402_300_799_000_000  # 9999-12-31 23:59:59 UTC
 
 
-def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``limit`` rows, else unchanged."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
-
-
 def band_join(left: DataFrame, right: DataFrame, keys, left_us: str, right_us: str,
               lower, upper, how: str = "inner") -> DataFrame:
     """Pairs with equal ``keys`` and ``right_us - left_us`` in ``[lower, upper]`` (inclusive).

@@ -12,8 +12,8 @@ def redistribute(df: DataFrame, mode: str, n: int, key: str | None = None) -> Da
     """Move rows to ``n`` tasks and tag each with ``task``, its receiving task.
 
     key: hash of ``key`` (equal keys share a task); rebalance: round robin;
-    rescale: merge neighbouring input partitions without a shuffle when
-    shrinking (round robin when growing); broadcast: every row once per task;
+    rescale: merge neighbouring input partitions into at most ``n`` without a
+    shuffle; broadcast: every row once per task;
     single: everything to task 0.
     """
     if mode == "key":
@@ -21,7 +21,7 @@ def redistribute(df: DataFrame, mode: str, n: int, key: str | None = None) -> Da
     elif mode == "rebalance":
         out = df.repartition(n)
     elif mode == "rescale":
-        out = df.coalesce(n) if df.rdd.getNumPartitions() >= n else df.repartition(n)
+        out = df.coalesce(n)
     elif mode == "broadcast":
         copies = df.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
         copies = copies.withColumn("task", F.col("task").cast("int"))

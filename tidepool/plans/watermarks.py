@@ -63,7 +63,7 @@ def watermark_by_source(spark: SparkSession, root: str, delay="5 seconds") -> Da
     """
     d_ms = micros(delay) // 1000
     log = _log(spark, root)
-    parts = sorted(r[0] for r in log.select("msg_partition").distinct().collect())
+    parts = sorted(r[0] for r in log.select("msg_partition").distinct().collect()) or [0]
     cols = {f"_m{p}": F.when(F.col("msg_partition") == p, F.col("ts_ms")) for p in parts}
     out = lateness.prefix_max(log, "log_id", cols, inclusive=True)
     own = F.coalesce(*[F.when(F.col("msg_partition") == p, F.col(f"_m{p}")) for p in parts])

@@ -13,16 +13,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over all cores when the input has fewer partitions than cores.
-
-    Used before CPU-heavy parsing (JSON, regular expressions) of small inputs;
-    a large input already has enough partitions and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
     """One row per key, for inputs whose equal keys are exact redelivered copies."""
     return df.dropDuplicates(list(keys))
