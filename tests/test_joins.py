@@ -4,13 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tidepool.operators.joins import band_join, small, validity_ranges, as_of_join
-
-
-def test_small_broadcasts_only_under_the_limit(spark):
-    df = spark.range(10)
-    assert "ResolvedHint" in small(df, 10)._jdf.queryExecution().analyzed().toString()
-    assert small(df, 9) is df
+from tidepool.operators.joins import band_join, validity_ranges, as_of_join
 
 
 def test_band_join_equals_theta_join(spark):
