@@ -55,7 +55,8 @@ def test_archives_round_trip(spark):
     rows = [(i, None if i == 1 else f"http://s{i % 3}.org/{i}\n", h) for i, h in enumerate(html)]
     df, path = spark.createDataFrame(rows, "page_id long, url string, html string"), work_path(spark, "test")
     web_archive.write_archives(df, path, "2026-01-01T00:00:00Z")
-    got = web_archive.capture_history(web_archive.read_archives(spark, path)).collect()
+    got = web_archive.capture_history(web_archive.read_archives(spark, path), range_size=3).collect()
+    assert len({r.part for r in got}) > 1
     last = {h or "": i for i, h in enumerate(html)}
     want = {i: (len((h or "").encode()), base64.b32encode(hashlib.sha1((h or "").encode()).digest()).decode(),
                 "response" if last[h or ""] == i else "revisit", None if last[h or ""] == i else last[h or ""]) for i, h in enumerate(html)}

@@ -141,25 +141,24 @@ def merge(runs: list[list[tuple]]) -> Iterator[tuple]:
             node //= 2
 
 
-def capture_history(entries: DataFrame) -> DataFrame:
+def capture_history(entries: DataFrame, range_size: int = RANGE) -> DataFrame:
     """The captures of ``read_archives`` in global order: by ``part``, then by ``position`` in it."""
     spark, path = entries.sparkSession, work_path(entries.sparkSession, "capture-runs")
     entries.write.parquet(path)
     runs = spark.read.parquet(path)
-    key = F.struct("url_key", "captured", "page_id")
-    ranges = max(1, -(-runs.count() // RANGE))
-    # The borders are a sample of one number per range, whatever the number of captures.
-    sample = [tuple(r[0]) for r in runs.select(key).orderBy(F.xxhash64("page_id")).limit(20 * ranges).collect()] if ranges > 1 else []
-    borders = sorted(sample)[20::20]
-    parts = F.size(F.filter(F.array(*[F.struct(*[F.lit(v) for v in b]) for b in borders]), lambda b: b <= key)) if borders else F.lit(0)
-
-    def merged(group: pd.DataFrame) -> pd.DataFrame:
-        runs = [sorted(map(tuple, g[COLUMNS].astype(object).where(g[COLUMNS].notna(), None).to_numpy()), key=lambda r: r[:3]) for _, g in group.groupby("run")]
-        ordered = merge([[(r[:3], i, r) for i, r in enumerate(run)] for run in runs])
-        out = pd.DataFrame([r for _, _, r in ordered], columns=COLUMNS).astype({"refers_to": "Int64"})
-        return out.assign(part=group["part"].iloc[0], position=range(len(out)))
-
-    return runs.withColumn("part", parts).groupBy("part").applyInPandas(merged, f"{CAPTURE}, part int, position long")
+    ranges = max(1, -(-runs.count() // range_size))
+
+    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group = pd.concat([pd.DataFrame(columns=[*COLUMNS, "run"]), *batches])
+        values = group[COLUMNS].astype(object).where(group[COLUMNS].notna(), None)
+        parts = [sorted(map(tuple, rows.to_numpy()), key=lambda r: r[:3]) for _, rows in values.groupby(group["run"].to_numpy())]
+        ordered = merge([[(r[:3], i, r) for i, r in enumerate(part)] for part in parts])
+        out = pd.DataFrame([r for *_, r in ordered], columns=COLUMNS).astype({"refers_to": "Int64"})
+        yield out.assign(part=TaskContext.get().partitionId(), position=range(len(out)))
+
+    # Spark samples the borders; page ids tell captures of one url apart, so a busy url spans many ranges.
+    dealt = runs.repartitionByRange(ranges, "url_key", "captured", "page_id")
+    return dealt.mapInPandas(merged, f"{CAPTURE}, part int, position long")
 
 
 def archived_pages(spark: SparkSession, root: str, captured: str = "2026-03-02T00:00:00Z") -> DataFrame:
