@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import micros, ts_micros
-from tidepool.operators.sequential import carry_last, carry_next, with_neighbors
+from tidepool.operators.sequential import carry_next, with_neighbors
 
 
 def repeated(df: DataFrame, key: str, order, is_hit, n: int = 3, fields=("id", "ts"), chunk: Column | None = None) -> DataFrame:
@@ -59,22 +59,41 @@ def v_shapes(df: DataFrame, key: str, ts: str, id_col: str, value: str) -> DataF
 
     The falling run is the longest one, so a match starts at the last non-falling
     row before it and ends at the row right after its bottom; scanning resumes at
-    that rebound, which may start the next match.  Neighbours and the start row
-    are found per (key, day) slice (``sequential``), so a busy key is spread out.
+    that rebound, which may start the next match.  Rows are scanned per (key, day)
+    slice, so a busy key is spread out; one summary row per slice carries its edge
+    rows and its last possible start to the slices around it.
     """
-    d = df.select(key, ts, id_col, value).withColumn("_day", _day_chunk(ts))
-    order = [ts, id_col]
-    d = with_neighbors(d, key, order, "_day", [value, id_col, ts], back=2, ahead=1)
-    p, p1, p2 = F.col(value), F.col(f"_prev1_{value}"), F.col(f"_prev2_{value}")
-    d = d.withColumn("_fall", F.coalesce(p < p1, F.lit(False)))
-    head = F.when(~F.col("_fall"), F.struct(F.col(id_col).alias("i"), F.col(ts).alias("t"), p.alias("v")))
-    d = carry_last(d, key, order, "_day", head, "_head")
-    hit = d.where(F.col("_fall") & F.coalesce(p1 < p2, F.lit(False)) & (F.col(f"_next1_{value}") > p1))
-    return hit.select(key, F.col("_head.i").alias("start_bid_id"), F.col("_head.t").alias("start_time"),
-                      F.col("_head.v").alias("start_price"), F.col(id_col).alias("bottom_bid_id"),
-                      F.col(ts).alias("bottom_time"), p.alias("bottom_price"),
-                      F.col(f"_next1_{id_col}").alias("end_bid_id"), F.col(f"_next1_{ts}").alias("end_time"),
-                      F.col(f"_next1_{value}").alias("end_price"))
+    def falls(row: Column, before: Column) -> Column:
+        return F.coalesce(row["v"] < before["v"], F.lit(False))
+
+    row, prev = F.col("_row"), F.col("_prev1")
+    in_slice = Window.partitionBy(key, "_day").orderBy(ts, id_col)
+    d = df.select(key, ts, id_col, _day_chunk(ts).alias("_day"),
+                  F.struct(F.col(id_col).alias("i"), F.col(ts).alias("t"), F.col(value).alias("v")).alias("_row"))
+    d = d.select(key, ts, id_col, "_day", "_row", F.row_number().over(in_slice).alias("_n"), F.lag("_row", 1).over(in_slice).alias("_prev1"),
+                 F.lag("_row", 2).over(in_slice).alias("_prev2"), F.lead("_row", 1).over(in_slice).alias("_next"))
+    # A row that doesn't fall is a possible start; the slice's first row needs the slice before it to tell.
+    d = d.withColumn("_top", F.when(prev.isNotNull() & ~falls(row, prev), row))
+    d = d.withColumn("_seen", F.last("_top", ignorenulls=True).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+
+    days = Window.partitionBy(key).orderBy("_day")
+    edges = d.groupBy(key, "_day").agg(F.min_by("_row", "_n").alias("_first"), F.max_by("_row", "_n").alias("_last"),
+                                       F.max_by("_prev1", "_n").alias("_second"), F.max_by("_seen", "_n").alias("_start"))
+    edges = edges.select(key, "_day", "_first", "_start", F.lag("_last", 1).over(days).alias("_before1"),
+                         F.coalesce(F.lag("_second", 1).over(days), F.lag("_last", 2).over(days)).alias("_before2"),
+                         F.lead("_first", 1).over(days).alias("_after"))
+    edges = edges.withColumn("_first", F.when(~falls(F.col("_first"), F.col("_before1")), F.col("_first")))
+    carried = F.last(F.coalesce("_start", "_first"), ignorenulls=True).over(days.rowsBetween(Window.unboundedPreceding, -1))
+    edges = edges.select(key, "_day", "_before1", "_before2", "_after", F.coalesce("_first", carried).alias("_carried"))
+
+    d = d.join(edges, [key, "_day"], "left").select(
+        key, "_row", F.coalesce("_seen", "_carried").alias("_head"), F.coalesce("_prev1", "_before1").alias("_prev1"),
+        F.coalesce("_prev2", F.when(F.col("_n") == 1, F.col("_before2")).otherwise(F.col("_before1"))).alias("_prev2"),
+        F.coalesce("_next", "_after").alias("_next"))
+    hit = d.where(falls(row, prev) & falls(prev, F.col("_prev2")) & (F.col("_next.v") > prev["v"]))
+    return hit.select(key, *[F.col(f"{part}.{field}").alias(f"{name}_{column}")
+                             for part, name in (("_head", "start"), ("_row", "bottom"), ("_next", "end"))
+                             for field, column in (("i", "bid_id"), ("t", "time"), ("v", "price"))])
 
 
 def rising_alerts(df: DataFrame, key: str, ts: str, id_col: str, value: str, duration) -> DataFrame:
