@@ -48,21 +48,21 @@ def decode(changes: DataFrame, value: str = "msg_value", keep_invalid: bool = Fa
 
     Tombstones (null values) and values that are not JSON objects are left
     out (``count_skipped`` reports them); with ``keep_invalid`` they stay, with
-    null fields, so that no filter sits between the scan and the first
-    shuffle (a filter there would be pushed down and parse every message again).
+    null fields.  The fields come out of ``inline``, below which Spark pushes no
+    filter on them, so that each message is parsed once.
     """
     v = F.col("_v")
-    d = changes.withColumn("_v", parsed(value))
-    if not keep_invalid:
-        d = d.where(F.col(value).isNotNull() & is_object(v))
-    before, after = _row(v, "before"), _row(v, "after")
-    out = d.select(
-        "*", F.try_variant_get(v, "$.op", "string").alias("op"), before.alias("before"), after.alias("after"),
+    fields = F.struct(
+        is_object(v).alias("_ok"), F.try_variant_get(v, "$.op", "string").alias("op"),
+        _row(v, "before").alias("before"), _row(v, "after").alias("after"),
         F.try_variant_get(v, "$.source.db", "string").alias("db_name"),
         F.try_variant_get(v, "$.source.table", "string").alias("table_name"),
         F.timestamp_millis(F.try_variant_get(v, "$.source.ts_ms", "bigint")).alias("operation_ts"),
         F.timestamp_millis(F.try_variant_get(v, "$.ts_ms", "bigint")).alias("change_ts"))
-    return out.withColumn("order_id", F.coalesce(F.col("after.order_id"), F.col("before.order_id"))).drop("_v")
+    out = changes.withColumn("_v", parsed(value)).select(*changes.columns, F.inline(F.array(fields)))
+    if not keep_invalid:
+        out = out.where("_ok")
+    return out.withColumn("order_id", F.coalesce(F.col("after.order_id"), F.col("before.order_id"))).drop("_ok")
 
 
 def count_skipped(changes: DataFrame, value: str = "msg_value") -> DataFrame:
@@ -88,6 +88,13 @@ def events(decoded: DataFrame, precombine=None) -> DataFrame:
             .withColumn("_row", F.when(up, F.col("after"))))
 
 
+def effective(ev: DataFrame, key: str, seq: str) -> DataFrame:
+    """The changes that count, with the largest earlier value in ``_prev``: deletes, and upserts not below it."""
+    scanned = prefix_max(ev, seq, {"_prev": F.col("_val")}, inclusive=False, partition=[key])
+    accepted = F.col("_prev").isNull() | (F.col("_val") >= F.col("_prev"))
+    return scanned.where(F.col(key).isNotNull() & F.col("_up").isNotNull() & (~F.col("_up") | accepted))
+
+
 def replay(ev: DataFrame, key: str, seq: str, extra=(), with_current: bool = True) -> DataFrame:
     """Per key: ``_live``, the current value ``_cur`` and the winning change (``_row``, ``seq``, extras).
 
@@ -95,12 +102,9 @@ def replay(ev: DataFrame, key: str, seq: str, extra=(), with_current: bool = Tru
     by changes.  ``with_current=False`` leaves out ``_cur``, which only a stored
     base snapshot needs.
     """
-    scanned = prefix_max(ev, seq, {"_prev": F.col("_val")}, inclusive=False, partition=[key])
-    accepted = F.col("_prev").isNull() | (F.col("_val") >= F.col("_prev"))
-    effective = scanned.where(F.col(key).isNotNull() & F.col("_up").isNotNull() & (~F.col("_up") | accepted))
     last = F.max_by(F.struct(F.col("_up").alias("_live"), "_row", F.col(seq).alias(seq), *extra), F.col(seq))
     cur = [F.max("_prev").alias("_p"), F.max("_val").alias("_v")] if with_current else []
-    state = effective.groupBy(key).agg(last.alias("_s"), *cur)
+    state = effective(ev, key, seq).groupBy(key).agg(last.alias("_s"), *cur)
     out = state.select(key, "_s._live", "_s._row", F.col(f"_s.{seq}").alias(seq),
                        *[F.col(f"_s.{e}").alias(e) for e in extra], *(["_p", "_v"] if with_current else []))
     if not with_current:

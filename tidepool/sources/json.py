@@ -50,10 +50,12 @@ def parse_json_records(df: DataFrame, text: str, fields: dict, corrupt: str = "c
     """Add one typed column per ``fields`` entry (name -> kind) and a corrupt-record column.
 
     A value that is not a JSON object yields null fields and keeps its raw text
-    in ``corrupt``; a null value yields nulls everywhere.
+    in ``corrupt``; a null value yields nulls everywhere.  The fields come out of
+    ``inline``, below which Spark pushes no filter on them, so that each value
+    is parsed once.
     """
     v = F.col("_v")
     out = df.withColumn("_v", parsed(text))
     cols = [F.when(is_object(v), field(v, f"$.{name}", kind)).alias(name) for name, kind in fields.items()]
     bad = F.when(F.col(text).isNotNull() & ~is_object(v), F.col(text)).alias(corrupt)
-    return out.select(*df.columns, *cols, bad)
+    return out.select(*df.columns, F.inline(F.array(F.struct(*cols, bad))))
