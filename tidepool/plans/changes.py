@@ -13,11 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import changes as ch
+from tidepool.operators.lateness import RANGE_WIDTH
+from tidepool.operators.running import running
+from tidepool.operators.sequential import carry_next
 from tidepool.session import use_utc, work_path
 from tidepool.sources.files import write_partitioned
 from tidepool.sources.tables import distinct_by, read_table
+from tidepool.streaming.jobs import follow_table, latest_batches, latest_snapshot, tail_folder
 
 KEY, SEQ = "order_id", "msg_offset"
+#: Type of summed prices.
+TOTAL = "decimal(20,5)"
 COMPACTION_AT = "2026-03-09 00:00:00"
 #: Partition of the orders without a date.
 NO_DAY = "none"
@@ -148,7 +154,6 @@ def order_changes_tail(spark: SparkSession, root: str, files_per_poll: int = 4)
     polls the table for new files, at most ``files_per_poll`` per micro-batch,
     and appends them to an idempotent sink, read back here.
     """
-    from tidepool.streaming.jobs import latest_batches, tail_folder
     table = work_path(spark, "orders_commits")
     rows = commit_rows(spark, root).withColumn("commit_day", F.substring("commit_time", 1, 8))
     write_partitioned(rows, table, ["commit_day"])
@@ -166,16 +171,64 @@ def commit_rows(spark: SparkSession, root: str) -> DataFrame:
     commit writes are the keys whose last effective change in that commit is
     an accepted upsert.
     """
-    from tidepool.operators.lateness import prefix_max
-    ev = _events(spark, root)
-    scanned = prefix_max(ev, SEQ, {"_prev": F.col("_val")}, inclusive=False, partition=[KEY])
-    accepted = F.col("_prev").isNull() | (F.col("_val") >= F.col("_prev"))
-    effective = scanned.where(F.col(KEY).isNotNull() & F.col("_up").isNotNull() & (~F.col("_up") | accepted))
     last = F.max_by(F.struct("_up", "_row"), F.col(SEQ)).alias("_l")
-    per_commit = effective.groupBy("commit_time", KEY).agg(last).where("_l._up")
+    per_commit = ch.effective(_events(spark, root), KEY, SEQ).groupBy("commit_time", KEY).agg(last).where("_l._up")
     return per_commit.select("commit_time", *[F.col(f"_l._row.{c}").alias(c) for c in ROW_COLS])
 
 
+def order_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each order with the time it was valid, to read orders as of any past moment.
+
+    Each change that puts a row in place starts a version; the next change that
+    counts ends it.  An order's changes are scanned per range of offsets, so one
+    with very many is spread over several tasks.
+    """
+    ev = ch.events(decoded(spark, root)).select(KEY, "_up", "_val", "_row", SEQ, "operation_ts")
+    steps = ch.effective(ev, KEY, SEQ).withColumn("_range", F.floor(F.col(SEQ) / RANGE_WIDTH))
+    steps = running(steps, [KEY], [SEQ], [("version", "count", F.when(F.col("_up"), 1))], "_range")
+    steps = carry_next(steps, KEY, [SEQ], "_range", F.struct("operation_ts"), "_end")
+    return steps.where("_up").select(
+        KEY, F.col("version").cast("int").alias("version"), *[F.col(f"_row.{c}").alias(c) for c in ROW_COLS if c != KEY],
+        F.col("operation_ts").alias("valid_from"), F.col("_end.operation_ts").alias("valid_to"), F.col("_end").isNull().alias("is_current"))
+
+
+def product_order_totals(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Order count and order value per product, kept current in a stored table while changes stream in.
+
+    Every batch stores its changes, replays the orders they touch with and
+    without them, and adds the difference to the totals of the batch before.
+    A replayed batch overwrites its own folders, and files may come in any order.
+    A later call with the same folder ``base`` resumes: it reads new files only.
+    """
+    use_utc(spark)
+    base = base or work_path(spark, "product_totals")
+
+    def worth(state: DataFrame, sign: int) -> DataFrame:
+        price = F.col("_row.price")
+        return state.where("_live").select(
+            F.col("_row.product_id").alias("product_id"), F.lit(sign).cast("long").alias("order_count"),
+            F.when(price.isNotNull(), sign).otherwise(0).cast("long").alias("priced"), (price * sign).cast(TOTAL).alias("total_price"))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        session, totals = batch.sparkSession, f"{base}/totals/batch"
+        ev = ch.events(ch.decode(batch)).select(KEY, "_up", "_val", "_row", SEQ).where(F.col(KEY).isNotNull())
+        ev.write.mode("overwrite").parquet(f"{base}/changes/batch={batch_id}")
+        stored = session.read.parquet(f"{base}/changes")
+        touched = stored.where(F.col("batch") == batch_id).select(KEY).distinct()
+        known = stored.where(F.col("batch") <= batch_id).join(touched, KEY, "left_semi")
+        rows = worth(ch.replay(known, KEY, SEQ, with_current=False), 1).union(
+            worth(ch.replay(known.where(F.col("batch") < batch_id), KEY, SEQ, with_current=False), -1))
+        if batch_id > 0:
+            rows = rows.union(session.read.parquet(f"{totals}={batch_id - 1}"))
+        new = rows.groupBy("product_id").agg(F.sum("order_count").alias("order_count"), F.sum("priced").alias("priced"),
+                                             F.sum("total_price").cast(TOTAL).alias("total_price"))
+        new.where("order_count > 0").write.mode("overwrite").parquet(f"{totals}={batch_id}")
+
+    follow_table(spark, root, "order_changes.parquet", f"{base}/checkpoint", update)
+    return latest_snapshot(spark, f"{base}/totals").select(
+        "product_id", "order_count", F.when(F.col("priced") > 0, F.col("total_price")).alias("total_price"))
+
+
 def upsert_partitions(spark: SparkSession, root: str, compaction_at=COMPACTION_AT) -> DataFrame:
     """Copy-on-write upsert into day partitions: only partitions that gain, change or lose a key
     are rewritten, into a new location; untouched partitions keep their files.

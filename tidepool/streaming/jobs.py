@@ -63,6 +63,14 @@ def tail_folder(spark: SparkSession, folder: str, schema: str, checkpoint: str,
     return run_with_retry(start, retries)
 
 
+def follow_table(spark: SparkSession, folder: str, table: str, checkpoint: str, write, retries: int = 3):
+    """Hand the new files of a table to ``write(batch, batch_id)``, batch by batch, from where ``checkpoint`` ends."""
+    def start():
+        return (file_stream(spark, folder, table).writeStream.option("checkpointLocation", checkpoint)
+                .foreachBatch(write).trigger(availableNow=True).start())
+    return run_with_retry(start, retries)
+
+
 def run_with_retry(start, retries: int = 3, delay_s: float = 5.0):
     """Start a query and wait for it; on failure restart it from its checkpoint after a fixed delay."""
     for attempt in range(retries + 1):
