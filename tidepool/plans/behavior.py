@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators.ranking import top_n
 from tidepool.operators.windows import Agg, hop_agg, hop_approx_distinct, hop_distinct, hop_histogram
-from tidepool.session import use_utc
+from tidepool.session import use_utc, work_path
 from tidepool.functions.time import clean_label
 from tidepool.sources.tables import behavior_events, read_table
 
@@ -246,8 +246,11 @@ def routed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_routes(spark: SparkSession, root: str) -> DataFrame:
-    """Each message sent to the main output or the side output for malformed events, in one pass."""
-    return routed(spark, root).select("log_id", "user_id", "item_id", "behavior", "ts_ms", "route")
+    """Each message written to the main folder or the side folder for malformed events, in one pass, and read back."""
+    rows = routed(spark, root).select("log_id", "user_id", "item_id", "behavior", "ts_ms", "route")
+    path = work_path(spark, "routes")
+    rows.write.partitionBy("route").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def rebalance_by_key(spark: SparkSession, root: str, mode: str = "key", n: int = 8) -> DataFrame:

@@ -21,6 +21,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder ``path`` unless it exists."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def folder_bytes(spark: SparkSession, path: str) -> int:
     """Total bytes of the files under ``path``."""
     fs, p = _fs(spark, path)
