@@ -109,8 +109,8 @@ class MarkedPieces(WordIds):
     The model marks the first word like the others, so one table serves all.
     """
 
-    def __init__(self, path: str):
-        super().__init__()
+    def __init__(self, path: str, most: int = 150_000):
+        super().__init__(most)
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         pieces = (self.model.id_to_piece(i).lstrip("▁") for i in range(self.model.get_piece_size()))
         if any("▁" in p for p in pieces):
