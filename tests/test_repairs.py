@@ -48,10 +48,10 @@ def test_late_rows_of_a_later_file_count(spark):
 
 def test_a_large_partition_has_several_writers(spark):
     path = tempfile.mkdtemp(prefix="parts-") + "/t"
-    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # merges tasks as small as these
-    spark.conf.set(merging, "false")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"  # so that these few rows make a large partition
+    spark.conf.set(size, "1k")
     write_partitioned(spark.range(1000).withColumn("dt", F.lit("x")), path, ["dt"])
-    spark.conf.set(merging, "true")
+    spark.conf.unset(size)
     back = spark.read.parquet(path)
     assert back.count() == 1000 and back.select(F.input_file_name()).distinct().count() > 1
 

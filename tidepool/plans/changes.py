@@ -74,10 +74,39 @@ def upsert_latest(spark: SparkSession, root: str) -> DataFrame:
     return ch.live_rows(_state(_events(spark, root)))
 
 
-def order_changes_replicate(spark: SparkSession, root: str) -> DataFrame:
-    """The feed replicated into a keyed table with whole-second precombine and converted types."""
-    ev = _events(spark, root, lambda r: F.floor(F.unix_millis(r["ts"]) / 1000))
-    rows = ch.live_rows(_state(ev))
+def changes_of_touched(batch: DataFrame, batch_id: int, base: str, precombine=None) -> DataFrame:
+    """All changes so far of the orders that a batch touches, each with the ``batch`` that brought it.
+
+    The batch's own changes are stored in ``<base>/changes`` first; a replayed
+    batch overwrites them.  Files of a feed may therefore come in any order.
+    """
+    ev = ch.events(ch.decode(batch), precombine).select(KEY, "_up", "_val", "_row", SEQ).where(F.col(KEY).isNotNull())
+    ev.write.mode("overwrite").parquet(f"{base}/changes/batch={batch_id}")
+    stored = batch.sparkSession.read.parquet(f"{base}/changes")
+    touched = stored.where(F.col("batch") == batch_id).select(KEY).distinct()
+    return stored.where(F.col("batch") <= batch_id).join(touched, KEY, "left_semi")
+
+
+def order_changes_replicate(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """The feed replicated into a keyed table with whole-second precombine and converted types.
+
+    Each batch of the stream is a commit: it writes the orders it touches, live
+    or deleted, to ``<base>/table`` by day, where readers see them once the whole
+    batch is written.  An order's newest commit holds its row.
+    A later call with the same folder ``base`` resumes: it reads new files only.
+    """
+    use_utc(spark)
+    base = base or work_path(spark, "orders_replica")
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        known = changes_of_touched(batch, batch_id, base, lambda r: F.floor(F.unix_millis(r["ts"]) / 1000))
+        state = ch.replay(known, KEY, SEQ, with_current=False).select(KEY, "_live", "_row")
+        state.withColumn("day", F.date_format("_row.order_date", "yyyy-MM-dd")).write.mode("overwrite").partitionBy("day").parquet(
+            f"{base}/table/batch={batch_id}")
+
+    follow_table(spark, root, "order_changes.parquet", f"{base}/checkpoint", commit)
+    newest = F.max_by(F.struct("_live", "_row"), "batch").alias("_s")
+    rows = ch.live_rows(spark.read.parquet(f"{base}/table").groupBy(KEY).agg(newest).select("_s.*"))
     od = F.date_format("order_date", "yyyy-MM-dd HH:mm:ss")
     return rows.select(KEY, od.alias("order_date"), "customer_name", F.col("price").cast("double").alias("price"),
                        "product_id", F.col("order_status").cast("int").alias("order_status"),
@@ -210,16 +239,12 @@ def product_order_totals(spark: SparkSession, root: str, base: str | None = None
             F.when(price.isNotNull(), sign).otherwise(0).cast("long").alias("priced"), (price * sign).cast(TOTAL).alias("total_price"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        session, totals = batch.sparkSession, f"{base}/totals/batch"
-        ev = ch.events(ch.decode(batch)).select(KEY, "_up", "_val", "_row", SEQ).where(F.col(KEY).isNotNull())
-        ev.write.mode("overwrite").parquet(f"{base}/changes/batch={batch_id}")
-        stored = session.read.parquet(f"{base}/changes")
-        touched = stored.where(F.col("batch") == batch_id).select(KEY).distinct()
-        known = stored.where(F.col("batch") <= batch_id).join(touched, KEY, "left_semi")
+        totals = f"{base}/totals/batch"
+        known = changes_of_touched(batch, batch_id, base)
         rows = worth(ch.replay(known, KEY, SEQ, with_current=False), 1).union(
             worth(ch.replay(known.where(F.col("batch") < batch_id), KEY, SEQ, with_current=False), -1))
         if batch_id > 0:
-            rows = rows.union(session.read.parquet(f"{totals}={batch_id - 1}"))
+            rows = rows.union(batch.sparkSession.read.parquet(f"{totals}={batch_id - 1}"))
         new = rows.groupBy("product_id").agg(F.sum("order_count").alias("order_count"), F.sum("priced").alias("priced"),
                                              F.sum("total_price").cast(TOTAL).alias("total_price"))
         new.where("order_count > 0").write.mode("overwrite").parquet(f"{totals}={batch_id}")
@@ -281,14 +306,16 @@ def order_commit_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_order_views(spark: SparkSession, root: str, prefix: str = "orders") -> DataFrame:
     """The read-optimized (``<prefix>_ro``) and snapshot (``<prefix>_rt``) views of the orders
-    table, published in the catalog over a stored base and its pending changes."""
-    base_path, pending_path = work_path(spark, "orders_base"), work_path(spark, "orders_pending")
-    base = write_base(base_state(spark, root), base_path)
-    _events(spark, root).where(F.col("msg_time") >= F.lit(COMPACTION_AT).cast("timestamp_ntz")).write.parquet(pending_path)
-    ro = ch.live_rows(base, ["commit_time"])
-    rt = snapshot_view(spark, base, spark.read.parquet(pending_path))
-    ro.createOrReplaceTempView(f"{prefix}_ro")
-    rt.createOrReplaceTempView(f"{prefix}_rt")
+    table, published in the catalog, where they outlive the session.
+
+    Publishing again points the names at the newer rows; the older files stay for running readers.
+    """
+    base = write_base(base_state(spark, root), work_path(spark, "orders_base"))
+    pending = _events(spark, root).where(F.col("msg_time") >= F.lit(COMPACTION_AT).cast("timestamp_ntz"))
+    for suffix, rows in ("ro", ch.live_rows(base, ["commit_time"])), ("rt", snapshot_view(spark, base, pending)):
+        path = work_path(spark, f"orders_{suffix}")
+        rows.write.parquet(path)
+        spark.sql(f"CREATE OR REPLACE VIEW {prefix}_{suffix} AS SELECT * FROM parquet.`{path}`")
     counts = [spark.table(f"{prefix}_{s}").agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(f"{prefix}_{s}").alias("view_name"), "row_count") for s in ("ro", "rt")]
     return counts[0].unionByName(counts[1])

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.sources.files import grouped_for_writing
+
 
 def create_partitioned(spark: SparkSession, name: str, schema: str, parts, location: str, fmt: str = "orc") -> None:
     """Create the table if absent, stored as ``fmt`` at ``location`` and partitioned by ``parts``."""
@@ -15,7 +17,7 @@ def create_partitioned(spark: SparkSession, name: str, schema: str, parts, locat
 def insert_static(spark: SparkSession, name: str, rows: DataFrame, static: dict, dynamic) -> None:
     """INSERT with fixed values for ``static`` partition columns and the rest from the rows."""
     view = f"_src_{name}"
-    rows.createOrReplaceTempView(view)
+    grouped_for_writing(rows, dynamic).createOrReplaceTempView(view)
     spec = ", ".join([f"{k}='{v}'" for k, v in static.items()] + list(dynamic))
     cols = [c for c in rows.columns if c not in static]
     spark.sql(f"INSERT INTO {name} PARTITION ({spec}) SELECT {', '.join(cols)} FROM {view}")
@@ -24,10 +26,16 @@ def insert_static(spark: SparkSession, name: str, rows: DataFrame, static: dict,
 def insert_dynamic(spark: SparkSession, name: str, rows: DataFrame, parts) -> None:
     """INSERT whose partition values all come from the rows."""
     view = f"_src_{name}"
-    rows.createOrReplaceTempView(view)
+    grouped_for_writing(rows, parts).createOrReplaceTempView(view)
     spark.sql(f"INSERT INTO {name} PARTITION ({', '.join(parts)}) SELECT {', '.join(rows.columns)} FROM {view}")
 
 
+def load_partition(spark: SparkSession, name: str, folder: str, spec: dict) -> None:
+    """Make the data files in ``folder`` the partition ``spec`` of the table; they stay where they are."""
+    values = ", ".join(f"{k}='{v}'" for k, v in spec.items())
+    spark.sql(f"ALTER TABLE {name} ADD PARTITION ({values}) LOCATION '{folder}'")
+
+
 def recover(spark: SparkSession, name: str) -> None:
     """Register partition folders written beside the table by another job."""
     spark.catalog.recoverPartitions(name)

@@ -83,9 +83,17 @@ def write_time_buckets(df: DataFrame, path: str, pattern: str = "yyyy-MM-dd--HH-
     df.withColumn("bucket", F.date_format(F.current_timestamp(), pattern)).write.partitionBy("bucket").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, parts, mode: str = "errorifexists", tasks: int = 8) -> None:
-    """Rows written into partition folders, each by up to ``tasks`` tasks, so that a large one has many writers."""
-    df.repartition(*parts, F.pmod(F.xxhash64(*df.columns), F.lit(tasks))).write.mode(mode).partitionBy(*parts).parquet(path)
+def grouped_for_writing(df: DataFrame, parts) -> DataFrame:
+    """Rows brought together by partition, so that a small partition gets one file.
+
+    Adaptive execution splits partitions above its advisory size over several tasks.
+    """
+    return df.hint("rebalance", *parts)
+
+
+def write_partitioned(df: DataFrame, path: str, parts, mode: str = "errorifexists") -> None:
+    """Rows written into partition folders: one file for a small partition, many writers for a large one."""
+    grouped_for_writing(df, parts).write.mode(mode).partitionBy(*parts).parquet(path)
 
 
 def mark_complete(spark: SparkSession, path: str, partitions: list[dict]) -> int:

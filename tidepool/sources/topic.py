@@ -30,6 +30,15 @@ def compacted(msgs: DataFrame, order: str) -> DataFrame:
     return last.where(F.col("msg_value").isNotNull()).select("msg_key", "msg_value")
 
 
+def updates(held: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Messages that bring a compacted topic from ``held`` to ``wanted``.
+
+    New and changed values are sent, and a null value for every key that vanished.
+    """
+    old = held.select("msg_key", F.col("msg_value").alias("_old"))
+    return wanted.join(old, "msg_key", "full").where(~F.col("msg_value").eqNullSafe(F.col("_old"))).select("msg_key", "msg_value")
+
+
 def kafka_available(spark: SparkSession) -> bool:
     try:
         spark.sparkContext._jvm.java.lang.Class.forName("org.apache.spark.sql.kafka010.KafkaSourceProvider")
