@@ -126,9 +126,11 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         gender = next((g for g in "mf" if title in TITLES[g]), "mf"[_number(key, "".join(first)) % 2])
         given, x, syllables = GIVEN[gender, script], _number(key, f"family/{last}"), SYLLABLES[script]
         family = "".join(syllables[x >> 5 * i & 31] for i in range(4)).capitalize()
-        # A family keeps its name in every mention; a clash moves on to the next given name, or extends the family's.
-        taken = [given[(_number(key, f"given/{f}") + attempt) % len(given)] for f in first]
-        return " ".join([*taken, family + (syllables[attempt % 32] if attempt and not first else "")])
+        # A family keeps its name in every mention. Each clash adds a given name, or a syllable where there is none, so room never runs out.
+        more, taken = _number(key, f"more/{attempt}/{name}"), [given[_number(key, f"given/{f}") % len(given)] for f in first]
+        if not first:
+            return family + "".join(syllables[more >> 5 * i & 31] for i in range(attempt))
+        return " ".join([*taken, *(given[more // len(given)**i % len(given)] for i in range(attempt)), family])
     return reshaped(value, key, tweak)
 
 
@@ -157,26 +159,29 @@ def values_of(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(run, "id string, kind string, value string, same string")
 
 
-def clashes(docs: DataFrame, key: bytes, rounds: int = 20) -> DataFrame:
-    """(kind, same, attempt) of the values whose first surrogate is another value's, or a real value."""
+def clashes(docs: DataFrame, key: bytes, rounds: int = 100) -> DataFrame:
+    """(kind, same, attempt) of the values whose first surrogate is another value's, or a real value.
+
+    Raises an error if some still clash after ``rounds`` attempts, which takes a
+    shape with hardly a free value left.
+    """
     @F.pandas_udf("string")
     def made(kind: pd.Series, value: pd.Series, attempt: pd.Series) -> pd.Series:
         return pd.Series([surrogate(k, v, key, a) for k, v, a in zip(kind, value, attempt)])
 
     shared_dir(docs.sparkSession)
-    values = values_of(docs).groupBy("kind", "same").agg(F.min("value").alias("value")).withColumn("attempt", F.lit(0))
+    # A person has a row for each title, as the title can decide the surrogate.
+    values = values_of(docs).groupBy("kind", "value").agg(F.min("same").alias("same")).withColumn("attempt", F.lit(0))
     for _ in range(rounds):
         named = values.withColumn("new", made("kind", "value", "attempt")).checkpoint()
         # The first value with a surrogate keeps it, unless the surrogate is a real value: those sort before all.
         holders = named.select("kind", "new", "same").union(named.select("kind", F.col("same").alias("new"), F.lit("").alias("same")))
-        first = holders.groupBy("kind", "new").agg(F.min("same").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-        values = named.join(first, ["kind", "new"], "left").select(
-            "kind", "same", "value", (F.col("attempt") + F.when(F.col("same") != F.col("first"), 1).otherwise(0)).alias("attempt"),
-            (F.col("same") != F.col("first")).alias("moved")).checkpoint()
-        if values.where("moved").isEmpty():
-            break
-        values = values.drop("moved")
-    return values.where("attempt > 0").select("kind", "same", "attempt")
+        first = holders.groupBy("kind", "new").agg(F.min("same").alias("first"), F.max("same").alias("last")).where("first < last")
+        moved = named.join(first, ["kind", "new"]).where("same != first").select("kind", "same", F.lit(1).alias("moved")).distinct().checkpoint()
+        if moved.isEmpty():
+            return named.where("attempt > 0").select("kind", "same", "attempt").distinct()
+        values = named.join(moved, ["kind", "same"], "left").select("kind", "value", "same", (F.col("attempt") + F.coalesce("moved", F.lit(0))).alias("attempt"))
+    raise RuntimeError(f"{moved.count()} values still share a surrogate after {rounds} attempts")
 
 
 def with_surrogates(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
