@@ -34,6 +34,12 @@ SYLLABLES = {"latin": "ba be bo da de do fa fe ga go ha he ka ke ko la le lo ma
              "cyrillic": "ба бе бо да де до га го жа за зо ка ке ко ла ле ло ма ме мо на не но ра ре ро са се со та те".split()}
 _TITLE = "|".join(re.escape(t) for kind in TITLES.values() for t in kind)
 _NAME = r"[^\W\d_a-zа-я][^\W\d_]+(?:[-'’][^\W\d_]+)*"
+#: Phone numbers: an area code and two groups; any grouping after a country code; ten digits in pairs; four or five groups set apart alike, but no dates.
+_PHONE = "|".join([
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\d)",
+    r"(?:\+|00(?=[1-9]\d?\d?[ .-]))\d(?:[ .()/-]{0,3}\d){7,14}",
+    r"0[1-9](?:[ .-]?\d\d){4}",
+    *(rf"(?!(?:19|20)\d\d{s}\d\d{s}\d\d(?!\d)|\d\d{s}\d\d{s}(?:19|20)\d\d(?!\d))\d{{2,4}}{s}\d{{2,3}}(?:{s}\d{{2,4}}){{2,3}}" for s in (" ", r"\.", "-"))])
 #: Kinds of values, in the order in which they are looked for at one place.
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -42,7 +48,9 @@ PATTERNS = {
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<!\w)\+\d{8,14}(?!\d)",
+    # US, Spanish and French numbers of persons.
+    "national_id": r"(?<![\w-])(?:(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}|(?:\d{8}|[XYZ]-?\d{7})-?[A-HJ-NP-TV-Z]|[12] \d\d (?:0[1-9]|1[0-2]) \d[\dAB] \d{3} \d{3}(?: \d\d)?)(?![\w-])",
+    "phone": rf"(?<![\w+])(?:{_PHONE})(?!\d)",
     "person": rf"\b(?P<title>{_TITLE})\.? (?P<name>{_NAME}(?: {_NAME}){{0,2}})",
 }
 #: A text without any of these holds nothing to replace.
