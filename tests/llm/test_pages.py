@@ -49,6 +49,17 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert page_text.main_text(df.limit(0)).count() == 0
 
 
+def test_articles_survive_open_heads_foreign_elements_and_layout_classes():
+    story = "<article><p>Story</p></article>"
+    for page in (f"<html><head><title>T</title><meta charset=utf-8><body>{story}", f"<head><title>T</title>{story}", f"<body><svg class='x' />{story}<svg><text>no</text></svg>",
+                 f"<body><select><option>1{story}", f"<div class='site no-sidebar'>{story}</div>", "<article class='post comments-open'><p>Story</p></article>", "<article class='widget'><p>Story",
+                 f"<div class='elementor-widget'>{story}</div>", f"<div class='sidebar'>{story}</div>", f"<form id=page>{story}</form>", f"<div id='comments'>{story}</div>",
+                 "<main><div class='widget'><p>Story</p><article></article></div></main>", f"{story}<div id='comments'><article><p>I agree</p></article></div>",
+                 f"<main>{story}<div class='cookie-banner'>Accept</div><div class='ad'>Buy</div></main>"):
+        assert page_text.blocks_of(page)[0] == ["Story"], page
+    assert page_text.blocks_of("<head><title>T</title><body><div class='site no-sidebar'><p>Text</p></div>") == ([], ["Text"])
+
+
 def test_archives_round_trip(spark):
     end = web_archive.END
     html = ["a", "", None, f"x{end}WARC/1.1\r\nContent-Length: 3{end}abc{end}", "a", "é\r\n", end, end * 2, "z" * 200_000, "a"]
