@@ -60,6 +60,17 @@ def test_articles_survive_open_heads_foreign_elements_and_layout_classes():
     assert page_text.blocks_of("<head><title>T</title><body><div class='site no-sidebar'><p>Text</p></div>") == ([], ["Text"])
 
 
+def test_copies_and_common_phrases_stay_on_unmarked_pages(spark):
+    menu = "<div>all of these words stand on every page here</div>"
+    story = " ".join(f"w{i}" for i in range(80))
+    phrase = "as the old saying goes among sailors"
+    pages = {1: f"{menu}<p>{story}", 2: f"{menu}<p>{story}", 3: f"{menu}<p>one thing, {phrase}, is true", 4: f"{menu}<p>yet {phrase} it is not",
+             5: f"{menu}<p>{story[::-1]}<p>printed", 6: f"{menu}<p>{story[::-1]}<p>on screen"}
+    df = spark.createDataFrame([(i, f"http://h.c/{i}", h) for i, h in pages.items()], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.main_text(df).collect()}
+    assert got == {1: story, 2: story, 3: f"one thing, {phrase}, is true", 4: f"yet {phrase} it is not", 5: f"{story[::-1]}\nprinted", 6: f"{story[::-1]}\non screen"}
+
+
 def test_archives_round_trip(spark):
     end = web_archive.END
     html = ["a", "", None, f"x{end}WARC/1.1\r\nContent-Length: 3{end}abc{end}", "a", "é\r\n", end, end * 2, "z" * 200_000, "a"]
