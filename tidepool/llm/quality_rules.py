@@ -63,21 +63,22 @@ def _without(text: Column, characters: str) -> Column:
     return F.length(F.translate(text, characters, ""))
 
 
-def measured(docs: DataFrame, id_col: str, text_col: str, stratum_col: str) -> DataFrame:
-    """Counts of each whole text; null counts as empty."""
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(stratum_col).cast("string"), F.lit("")).alias("stratum"),
+def measured(docs: DataFrame, id_col: str, text_col: str, stratum_col: str, more: list[Column]) -> DataFrame:
+    """Counts of each whole text, with ``more`` columns; a null text counts as empty."""
+    rows = docs.select(*more, F.col(id_col).alias("id"), F.coalesce(F.col(stratum_col).cast("string"), F.lit("")).alias("stratum"),
                        F.coalesce(text_col, F.lit("")).alias("text"))
     trimmed, spaces = F.btrim("text", F.lit(SPACES)), F.lit(SPACES)
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, spaces) != "")
     text = F.col("text")
     counts = _bound(words, lambda w: F.struct(F.size(w).alias("n_words"), repeat_words(w).alias("n_repeat_words")))
+    named = docs.select(*more).columns
     return rows.select(
-        "id", "stratum", counts.alias("w"), _without(text, SPACES).alias("word_chars"),
+        *named, "id", "stratum", counts.alias("w"), _without(text, SPACES).alias("word_chars"),
         (F.length(text) - _without(text, "#*$%&|<>")).alias("n_symbols"), (F.length(text) - _without(text, UPPER)).alias("n_upper"),
         (F.length(text) - _without(text, "!?")).alias("n_marks"),
         _bound(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("dup"))).alias("l"),
-    ).select("id", "stratum", *[F.col(c).cast("long").alias(n) for c, n in (
+    ).select(*named, "id", "stratum", *[F.col(c).cast("long").alias(n) for c, n in (
         ("w.n_words", "n_words"), ("word_chars", "word_chars"), ("n_symbols", "n_symbols"), ("l.dup", "n_dup_lines"),
         ("w.n_repeat_words", "n_repeat_words"), ("l.n", "n_lines"), ("n_upper", "n_upper"), ("n_marks", "n_marks"))])
 
@@ -119,16 +120,17 @@ def cutoffs(good: DataFrame, risk: float = RISK, error: float = ERROR) -> DataFr
 
 
 def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang",
-          risk: float = RISK, error: float = ERROR) -> DataFrame:
+          risk: float = RISK, error: float = ERROR, with_rows: bool = False) -> DataFrame:
     """Counts and verdict for each row of ``docs``; ``labels`` is (id, quality) with 1 for good documents.
 
     ``base_failed`` marks texts of under 20 words and texts that are over 30 %
     repetition; of the others, ``broken`` lists the rules that reject them and
     ``kept`` is true if there are none.  Null and empty texts have no words and
     fail.  Repeated rows are judged alike; a null stratum is a stratum of its own.
+    ``with_rows`` adds ``row``, the whole row of ``docs``, which saves joining verdicts to texts.
     """
     spark, path = docs.sparkSession, work_path(docs.sparkSession, "quality")
-    measured(docs, id_col, text_col, stratum_col).write.parquet(f"{path}/counts")
+    measured(docs, id_col, text_col, stratum_col, [F.struct("*").alias("row")] if with_rows else []).write.parquet(f"{path}/counts")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = spark.read.parquet(f"{path}/counts").withColumn("base_failed", failed)
     good = labels.where("quality = 1").select(F.col(id_col).alias("id")).distinct()

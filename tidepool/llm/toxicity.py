@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.sources.tables import read_table
@@ -144,29 +144,34 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     return number, Examples([r["id"] for r in rows], [r["toxic"] for r in rows], [r["counts"] for r in rows], idf)
 
 
-def score(docs: DataFrame, model: tuple[dict[str, int], Examples], id_col: str = "doc_id", text_col: str = "text",
-          k: int = 15) -> DataFrame:
-    """(id, score, evidence) of each row: evidence lists the nearest examples' ids, the nearest first.
+def scores(text: str | Column, model: tuple[dict[str, int], Examples], k: int = 15) -> Column:
+    """Column (score, evidence) of a text column: evidence lists the nearest examples' ids, the nearest first.
 
-    Null and empty texts have no terms and no evidence.  Repeated rows score alike; other columns are ignored.
+    Null and empty texts have no terms and no evidence.
     """
     number, examples = model
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("struct<score: double, evidence: array<long>>")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         table = Terms(number)
-        for batch in batches:
+        for texts in batches:
             scores, evidence = [], []
-            for text in batch["text"]:
+            for text in texts:
                 counts = table.counts(text)
                 rows, near = examples.nearest(counts, k) if counts else ((), np.empty(0))
                 votes = float((near * examples.toxic[rows]).sum()) if len(near) else 0.0
                 # Half a vote for what texts without evidence get.
                 scores.append((votes + 0.5 * examples.without_terms) / (float(near.sum()) + 0.5))
                 evidence.append(examples.ids[rows].tolist() if len(near) else [])
-            yield pd.DataFrame({"id": batch["id"], "score": scores, "evidence": evidence})
+            yield pd.DataFrame({"score": scores, "evidence": evidence})
+
+    return run(text)
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(run, "id long, score double, evidence array<long>").withColumnRenamed("id", id_col)
+
+def score(docs: DataFrame, model: tuple[dict[str, int], Examples], id_col: str = "doc_id", text_col: str = "text",
+          k: int = 15) -> DataFrame:
+    """(id, score, evidence) of each row, see ``scores``.  Repeated rows score alike; other columns are ignored."""
+    return docs.select(id_col, scores(text_col, model, k).alias("found")).select(id_col, "found.*")
 
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
