@@ -20,12 +20,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.session import work_path
-
 #: Words in the shortest tile.  It serves all octaves of periods up to a sixteenth of it.
 TILE = 16_384
-#: Rows that a task collapses before it hands them on, which bounds the texts it holds.
-ROWS = 500
+#: Type of a text's runs.
+LIST = "array<struct<start: long, length: long, period: long>>"
 
 
 def tiles(n: int, size: int) -> Iterator[tuple[int, int, int, int]]:
@@ -111,17 +109,13 @@ def runs(docs: DataFrame, key: str = "key", text_col: str = "text", tile: int =
         for batch in batches:
             rows = []
             for key, text in zip(batch["key"], batch["text"]):
-                number: dict[bytes, int] = {}
-                words = np.array([number.setdefault(w, len(number)) for w in _words(text)], "<i4")
+                words = _numbers(_words(text))
                 rows += [(key, start, low, high, words[start:stop].tobytes()) for start, stop, low, high in tiles(len(words), tile)]
             yield pd.DataFrame(rows, columns=["key", "at", "low", "high", "words"])
 
     docs = docs.select(F.col(key).cast("string").alias("key"), F.col(text_col).alias("text"))
-    tiled = lambda some: some.mapInPandas(cut, "key string, at long, low int, high int, words binary")
-    # Texts of fewer than 2 * tile characters are one tile each.  Longer ones are dealt out tile by tile.
-    short = F.length("text") < 2 * tile
-    found = tiled(docs.where(short)).union(tiled(docs.where(~short)).repartition("key", "at", "low"))
-    found = found.mapInPandas(_solve, "key string, start long, stop long, period long")
+    dealt = docs.mapInPandas(cut, "key string, at long, low int, high int, words binary").repartition("key", "at", "low")
+    found = dealt.mapInPandas(_solve, "key string, start long, stop long, period long")
     # Stretches of one period that overlap by a whole period are parts of one stretch.
     before = Window.partitionBy("key", "period").orderBy("start", "stop")
     reached = F.max("stop").over(before.rowsBetween(Window.unboundedPreceding, -1))
@@ -132,38 +126,45 @@ def runs(docs: DataFrame, key: str = "key", text_col: str = "text", tile: int =
     return smallest.where("length >= 6").select("key", "start", "length", "period")
 
 
+def _numbers(words: list[bytes]) -> np.ndarray:
+    number: dict[bytes, int] = {}
+    return np.array([number.setdefault(w, len(number)) for w in words], "<i4")
+
+
 def _collapsed(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    """Number of words, runs and kept words of texts with their runs; a text with null for runs is solved here, as one tile."""
     for texts, found in batches:
         out = []
         for text, runs in zip(texts, found):
             words = _words(text)
-            if runs is None or not len(runs):
-                out.append((len(words), b" ".join(words).decode()))
-                continue
+            if runs is None:
+                rows = fragments(_numbers(words), 0, len(words).bit_length()).tolist()
+                runs = [{"start": s, "length": e - s, "period": q} for s, e, q in sorted(rows, key=lambda r: (r[0], r[2])) if e - s >= 6]
             kept = np.ones(len(words), bool)
             for run in runs:
                 kept[run["start"] + run["period"]:run["start"] + run["length"]] = False
-            out.append((len(words), b" ".join(words[i] for i in np.flatnonzero(kept)).decode()))
-        yield pd.DataFrame(out, columns=["n", "text"])
+            out.append((len(words), runs, b" ".join(words[i] for i in np.flatnonzero(kept)).decode() if len(runs) else b" ".join(words).decode()))
+        yield pd.DataFrame(out, columns=["n", "runs", "collapsed"])
 
 
 def collapse(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tile: int = TILE) -> DataFrame:
     """(id, n, runs, collapsed) of each row: its number of words, its runs by start and period, and the words kept, joined by spaces.
 
-    A null text has no words.  Rows may lack an id or share one, and repeated rows get equal results; other columns are ignored.
+    Texts of fewer than ``2 * tile`` characters fit one tile each and are solved where they are.  Longer ones go
+    tile by tile to other tasks, and only these texts move to meet their runs.  A null text has no words.  Rows may
+    lack an id or share one, and repeated rows get equal results; other columns are ignored.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = docs.select(F.col(id_col).alias("id"), text.alias("text"),
-                        F.concat_ws(":", F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.hex(F.xxhash64(text))).alias("key"))
-    run = F.struct("start", "length", "period")
-    by_start = F.array_sort(F.collect_set(run), lambda a, b: F.when(a["start"] != b["start"], F.signum(a["start"] - b["start"]))
+    text, run = F.coalesce(F.col(text_col), F.lit("")), F.struct("start", "length", "period")
+    docs = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+    short, none = F.length("text") < 2 * tile, F.array().cast(LIST)
+    by_start = F.array_sort(F.collect_list(run), lambda a, b: F.when(a["start"] != b["start"], F.signum(a["start"] - b["start"]))
                             .otherwise(F.signum(a["period"] - b["period"])).cast("int"))
-    # Written out, so that Spark knows the size before it decides whether texts must move to meet their runs.
-    path = work_path(docs.sparkSession, "periodic-runs")
-    runs(keyed, tile=tile).groupBy("key").agg(by_start.alias("runs")).write.parquet(path)
-    both = keyed.join(docs.sparkSession.read.parquet(path), "key", "left").withColumn("made", F.pandas_udf(_collapsed, "struct<n: long, text: string>")("text", "runs"))
-    return both.select(F.col("id").alias(id_col), F.col("made.n").alias("n"), F.coalesce("runs", F.array().cast("array<struct<start: long, length: long, period: long>>")).alias("runs"),
-                       F.col("made.text").alias("collapsed"))
+    long = docs.where(~short).withColumn("key", F.concat_ws(":", F.coalesce(F.col("id").cast("string"), F.lit("")), F.hex(F.xxhash64("text"))))
+    found = runs(long, tile=tile).groupBy("key").agg(by_start.alias("runs"))
+    solved = long.join(found, "key", "left").select("id", "text", F.coalesce("runs", none).alias("runs"))
+    every = docs.where(short).withColumn("runs", F.lit(None).cast(LIST)).union(solved)
+    made = F.pandas_udf(_collapsed, f"struct<n: long, runs: {LIST}, collapsed: string>")("text", "runs")
+    return every.select(F.col("id").alias(id_col), made.alias("made")).select(id_col, "made.*")
 
 
 def summary(collapsed: DataFrame, id_col: str = "doc_id") -> DataFrame:
