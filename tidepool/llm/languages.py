@@ -127,8 +127,10 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
     A hash of the id picks them.  Rows without id, language or letters teach nothing.  A fifth is kept for calibration.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    drawn = rows.where("id is not null and lang is not null").select("id", "lang").withColumn("place", place).where(F.col("place") <= examples)
+    drawn = rows.where("id is not null and lang is not null").select("id", "lang", F.xxhash64("id").alias("draw"))
+    # First within 64 parts of each language, so that no task gets the candidates of all others.
+    for part in (["lang", F.pmod("draw", F.lit(64))], ["lang"]):
+        drawn = drawn.withColumn("place", F.row_number().over(Window.partitionBy(*part).orderBy("draw", "id"))).where(F.col("place") <= examples)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
