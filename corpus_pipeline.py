@@ -16,37 +16,27 @@ from tidepool.session import work_path
 from tidepool.sources.tables import read_table
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own in ``row`` for each row; written out, since Spark may number a row anew each time it reads it."""
-    path = work_path(docs.sparkSession, "rows")
-    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
-
-
-def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose ``row`` is not in ``rejected``, whether they have an id or share one."""
-    return keyed.join(rejected.select("row"), "row", "left_anti").drop("row")
-
-
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that no quality rule rejects; cutoffs come from the ``labels`` of documents still here."""
-    keyed = _keyed(docs)
-    labels = keyed.select("row", "doc_id").join(read_table(spark, root, "labels"), "doc_id").select("row", "quality")
-    return _without(keyed, quality_rules.judge(keyed, labels, "row").where("not kept"))
+    return quality_rules.judge(docs, read_table(spark, root, "labels"), with_rows=True).where("kept").select("row.*")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that score under 0.3, learned from the ``labels`` of documents still here."""
-    keyed, model = _keyed(docs), toxicity.fit(docs, read_table(spark, root, "labels"))
-    return _without(keyed, toxicity.score(keyed, model, "row").where("score >= 0.3"))
+    model = toxicity.fit(docs, read_table(spark, root, "labels"))
+    return docs.where(toxicity.scores("text", model)["score"] < 0.3)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document of smallest id of every group of near duplicates; one without an id only if none has any."""
-    keyed = _keyed(docs)
-    groups = near_duplicates.near_duplicates(keyed, "row").select("row", "component_id").join(keyed.select("row", "doc_id"), "row")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")).select("first.row")
-    return _without(keyed, groups.join(first, "row", "left_anti"))
+    # Rows get numbers, since they may lack an id or share one.  Written out: Spark may number a row anew each time it reads it.
+    path = work_path(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates.near_duplicates(rows.select("number", "row.text"), "number").select("number", "component_id")
+    order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "number")
+    first = groups.join(rows.select("number", order.alias("order")), "number").groupBy("component_id").agg(F.min("order").alias("first"))
+    return rows.join(first.select("first.number"), "number", "left_semi").select("row.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
