@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sqlcheck import data_root, odd_root
 from tidepool.functions.time import micros
 from tidepool.functions.udfs import map_partitions, split_tokens
-from tidepool.operators.keyed import KeyedProcessor, process_keyed
 from tidepool.plans import behavior, changes, documents, watermarks
 from tidepool.sources.files import write_partitioned
 from tidepool.streaming import jobs
@@ -56,22 +55,6 @@ def test_a_large_partition_has_several_writers(spark):
     assert back.count() == 1000 and back.select(F.input_file_name()).distinct().count() > 1
 
 
-def test_keyed_processing_keeps_large_ids_and_single_timers(spark):
-    class Echo(KeyedProcessor):
-        def process(self, ctx, row):
-            ctx.delete_timer(row["t"] + 1)
-            for _ in range(2):
-                ctx.register_timer(row["t"] + 1)
-            ctx.emit(row["id"], None)
-
-        def on_timer(self, ctx, t):
-            ctx.emit(None, t)
-
-    df = spark.createDataFrame([("a", 1, 2**60 + 1), ("a", 5, None)], "k string, t long, id long")
-    got = process_keyed(df, "k", "t", ["id"], Echo, "id decimal(20,0), at long").collect()
-    assert [(r.id if r.id is None else int(r.id), r.at) for r in got] == [(2**60 + 1, None), (None, 2), (None, None), (None, 6)]
-
-
 def test_setup_runs_before_and_teardown_after_a_task(spark):
     log = tempfile.mkdtemp(prefix="log-") + "/log"
 

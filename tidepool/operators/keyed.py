@@ -1,90 +1,130 @@
-"""User logic with keyed state and event-time timers over one or two keyed inputs.
-
-Rows are hash-partitioned by key and sorted by (key, time, tiebreak); one
-pass per task hands each key's rows, in order, to a user ``KeyedProcessor``
-with that key's state.  A timer at ``T`` fires before rows at or after ``T``;
-timers still pending after a key's last row fire at the end of input.  Two
-inputs are merged as a tagged union (column ``source``) before the pass.
+"""User logic with keyed state and event-time timers over streams.
+
+State, timers and checkpoints are those of Spark's ``transformWithState``, so a
+restarted stream goes on where it stopped.  Rows may arrive out of order: each waits in
+its key's state until the watermark has passed it, and then meets the user's
+``KeyedProcessor`` in event-time order, between the timers due before and after it.
+A key's state thus holds its rows of the watermark's delay and what the processor
+keeps; a key that keeps nothing leaves no state behind.
 """
 
 from __future__ import annotations
 
-import heapq
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
+from pyspark.sql.types import StructType
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+#: Rows at this time only move the watermark: they end a stream and reach no processor.
+END_MS = 253_370_764_800_000
 
 
 class Context:
-    """What a processor sees: the key, its state, timers and the output.
+    """What a processor sees: the key, its stored fields, timers and the output.
 
     A key has at most one timer for a time, however often it is registered;
     deleting a timer that isn't set does nothing.
     """
 
-    def __init__(self, key):
-        self.key, self.state, self._timers, self._set, self.out = key, {}, [], set(), []
+    def __init__(self, key, state: dict, timers: list[int]):
+        self.key, self.state, self.timers, self.out = key, state, set(timers), []
 
     def register_timer(self, t: int) -> None:
-        if t not in self._set:
-            self._set.add(t)
-            heapq.heappush(self._timers, t)
+        self.timers.add(t)
 
     def delete_timer(self, t: int) -> None:
-        self._set.discard(t)
+        self.timers.discard(t)
 
     def emit(self, *values) -> None:
         self.out.append(values)
 
-    def _due(self, upto):
-        while self._timers and (upto is None or self._timers[0] <= upto):
-            t = heapq.heappop(self._timers)
-            if t in self._set:
-                self._set.discard(t)
-                yield t
-
 
 class KeyedProcessor:
-    """Override ``process`` (one row) and ``on_timer`` (one due timer)."""
+    """Override ``process`` (one row) and ``on_timer`` (one due timer).
+
+    ``fields`` declares what is stored for a key; all of it is null at first.
+    """
+
+    fields = ""
 
-    def process(self, ctx: Context, row: dict) -> None:
+    def process(self, ctx: Context, row: Row) -> None:
         raise NotImplementedError
 
     def on_timer(self, ctx: Context, t: int) -> None:
         pass
 
 
-def process_keyed(df: DataFrame, key: str, ts: str, order, make_processor, schema: str) -> DataFrame:
-    """Run ``make_processor()`` per key over its rows in (ts, *order) order; outputs match ``schema``."""
-    arrow = to_arrow_schema(df.sparkSession.createDataFrame([], schema).schema)
-
-    def run(batches):
-        proc, ctx = make_processor(), None
-
-        def batch_of(rows):
-            columns = list(zip(*rows)) or [()] * len(arrow)
-            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
-
-        def finish():
-            for t in ctx._due(None):
-                proc.on_timer(ctx, t)
-            return ctx.out
-
-        for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                if ctx is None or row[key] != ctx.key:
-                    out += finish() if ctx else []
-                    ctx = Context(row[key])
-                for t in ctx._due(row[ts]):
-                    proc.on_timer(ctx, t)
-                proc.process(ctx, row)
-                out += ctx.out
-                ctx.out = []
-            yield batch_of(out)
-        if ctx:
-            yield batch_of(finish())
-
-    ordered = df.repartition(key).sortWithinPartitions(key, ts, *order)
-    return ordered.mapInArrow(run, schema)
+class _InOrder(StatefulProcessor):
+    """Hands a key's rows and timers to a processor as the watermark passes them."""
+
+    def __init__(self, processor: KeyedProcessor, fields: list[str], rows: StructType, ts: str, order: list[str], output: list[str],
+                 distinct: bool):
+        self.processor, self.fields, self.schema, self.ts, self.order, self.output, self.distinct = processor, fields, rows, ts, order, output, distinct
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", self.schema)
+        self.kept = handle.getValueState("kept", ", ".join(filter(None, [self.processor.fields, "timers_ array<long>"])))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        new = [tuple(row[c] for c in self.schema.names) for row in rows]
+        self.waiting.appendList(new)
+        at = self.schema.names.index(self.ts)
+        self.handle.registerTimer(min(row[at] for row in new))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        now = timerValues.getCurrentWatermarkInMs()
+        found = list(self.waiting.get()) if self.waiting.exists() else []
+        rows = [Row(**dict(zip(self.schema.names, row))) for row in (dict.fromkeys(map(tuple, found)) if self.distinct else found)]
+        due = sorted((r for r in rows if r[self.ts] <= now), key=lambda r: [(r[c] is not None, r[c]) for c in (self.ts, *self.order)])
+        stored = self.kept.get() if self.kept.exists() else (*[None] * len(self.fields), [])
+        ctx = Context(key[0], dict(zip(self.fields, stored)), stored[-1])
+        for row in [*due, None]:
+            upto = now if row is None else row[self.ts]
+            while ctx.timers and (t := min(ctx.timers)) <= upto:
+                ctx.timers.discard(t)
+                self.processor.on_timer(ctx, t)
+            if row is not None:
+                self.processor.process(ctx, row)
+        self._store(ctx, [tuple(r) for r in rows if r[self.ts] > now])
+        return iter([Row(**dict(zip(self.output, values))) for values in ctx.out])
+
+    def _store(self, ctx: Context, rows: list[tuple]) -> None:
+        if rows:
+            self.waiting.put(rows)
+        else:
+            self.waiting.clear()
+        values = tuple(ctx.state.get(f) for f in self.fields)
+        if ctx.timers or any(v is not None for v in values):
+            self.kept.update((*values, sorted(ctx.timers)))
+        else:
+            self.kept.clear()
+        at = self.schema.names.index(self.ts)
+        if rows or ctx.timers:
+            self.handle.registerTimer(min([row[at] for row in rows] + list(ctx.timers)))
+
+    def close(self) -> None:
+        pass
+
+
+def process_keyed(stream: DataFrame, key: str, ts_ms: str, order: list[str], processor: KeyedProcessor, schema: str, delay: str,
+                  distinct: bool = False) -> DataFrame:
+    """Run a processor over the rows of a stream, per key in (``ts_ms``, *order) order; its outputs match ``schema``.
+
+    A timer at ``T`` fires before rows at or after ``T``.  Rows that come more than
+    ``delay`` after later ones are dropped, and so are rows without a time.  Two inputs are
+    read as one stream with a column that tells them apart.  Columns must be numbers, texts or booleans.
+    With ``distinct``, rows that are equal in all columns count once.
+    The query must keep its state in RocksDB, see ``streaming.jobs.run_to_sink``.
+    """
+    spark = stream.sparkSession
+    fields = spark.createDataFrame([], processor.fields).columns if processor.fields else []
+    output = StructType.fromDDL(schema)
+    timed = (stream.where(F.col(ts_ms).isNotNull()).withColumn("at_", F.timestamp_millis(ts_ms)).withWatermark("at_", delay)
+             # On the event time, so that it isn't moved before the watermark.
+             .where(F.col("at_") < F.timestamp_millis(F.lit(END_MS))))
+    logic = _InOrder(processor, fields, stream.schema, ts_ms, list(order), output.names, distinct)
+    return timed.groupBy(key).transformWithState(logic, output, "append", "eventtime")

@@ -160,20 +160,22 @@ def hop_distinct(df: DataFrame, ts, size, slide, keys, value: str, name: str) ->
     return _with_bounds(out, F.col("_ws"), size_us, time=False).select("window_start", "window_end", *keys, name)
 
 
-def hop_approx_distinct(df: DataFrame, ts, size, slide, keys, value: str, name: str, rsd=0.01) -> DataFrame:
-    """Estimated distinct count per sliding window with a mergeable sketch.
+def slice_sketches(df: DataFrame, ts, size, slide, keys, value: str, lg_k: int = 12) -> DataFrame:
+    """(slice_us, *keys, sketch): one mergeable distinct-count sketch of ``value`` per time slice of the windows.
 
-    Distinct (pane, value) pairs are formed first; each window then keeps one
-    HyperLogLog++ sketch of bounded size however many values it holds.
+    Sketches are built where the rows are and only they are shuffled.  They hold few values exactly, and at
+    most ``2**lg_k`` bytes however many there are.  Rows of one slice may be sketched in several parts.
     """
+    width = gcd(micros(size), micros(slide))
+    return df.groupBy(floor_to(ts_micros(ts), width).alias("slice_us"), *keys).agg(F.hll_sketch_agg(value, lg_k).alias("sketch"))
+
+
+def hop_distinct_of_sketches(slices: DataFrame, size, slide, keys, name: str) -> DataFrame:
+    """Estimated distinct count per sliding window from the stored sketches of its slices (1.6 % standard error)."""
     size_us, slide_us = micros(size), micros(slide)
-    pane_us = gcd(size_us, slide_us)
-    n = -(-size_us // slide_us)
-    panes = df.select(floor_to(ts_micros(ts), pane_us).alias("_pane"), *keys, value).distinct()
-    last = floor_to(F.col("_pane"), slide_us)
-    starts = _pane_starts(F.col("_pane"), pane_us, size_us, slide_us)
-    out = (panes.withColumn("_ws", F.explode(starts)).groupBy("_ws", *keys)
-           .agg(F.approx_count_distinct(value, rsd).cast("double").alias(name)))
+    starts = _pane_starts(F.col("slice_us"), gcd(size_us, slide_us), size_us, slide_us)
+    out = (slices.withColumn("_ws", F.explode(starts)).groupBy("_ws", *keys)
+           .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias(name)))
     return _with_bounds(out, F.col("_ws"), size_us, time=False).select("window_start", "window_end", *keys, name)
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.ranking import top_n
-from tidepool.operators.windows import Agg, hop_agg, hop_approx_distinct, hop_distinct, hop_histogram
+from tidepool.operators.windows import Agg, hop_agg, hop_distinct, hop_distinct_of_sketches, hop_histogram, slice_sketches
 from tidepool.session import use_utc, work_path
 from tidepool.functions.time import clean_label
 from tidepool.sources.tables import behavior_events, read_table
+from tidepool.streaming.jobs import file_stream, follow_table, run_to_sink
 
 BEHAVIORS = ["pv", "cart", "fav", "buy"]
 
@@ -67,11 +68,21 @@ def distinct_users_per_window(spark: SparkSession, root: str, size="60 seconds",
     return hop_distinct(ev, "ts", size, slide, [], "user_id", "distinct_users")
 
 
-def distinct_users_approx(spark: SparkSession, root: str, size="60 seconds", slide="20 seconds") -> DataFrame:
-    """Estimated distinct users per window from a small mergeable sketch (error well under 10 %)."""
+def distinct_users_approx(spark: SparkSession, root: str, size="60 seconds", slide="20 seconds", base: str | None = None) -> DataFrame:
+    """Estimated distinct users per window (1.6 % standard error), merged from the stored sketches of its time slices.
+
+    New files of the log add sketches to ``<base>/sketches``; events are never read again, nor users shuffled.
+    A later call with the same folder ``base`` resumes: it reads new files only.
+    """
     use_utc(spark)
-    ev = behavior_events(spark, root, need_user=True, dedupe=False).select("user_id", "ts")
-    return hop_approx_distinct(ev, "ts", size, slide, [], "user_id", "users_estimate")
+    base = base or work_path(spark, "user_sketches")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        ev = batch.where("user_id is not null and ts_ms is not null").select("user_id", F.timestamp_millis("ts_ms").alias("ts"))
+        slice_sketches(ev, "ts", size, slide, [], "user_id").write.mode("overwrite").parquet(f"{base}/sketches/batch={batch_id}")
+
+    follow_table(spark, root, "behavior_log.parquet", f"{base}/checkpoint", add)
+    return hop_distinct_of_sketches(spark.read.parquet(f"{base}/sketches"), size, slide, [], "users_estimate")
 
 
 # Expected result of hot_items over the same tables, in DuckDB SQL.
@@ -181,6 +192,31 @@ def views_before_purchase(spark: SparkSession, root: str, before_ms: int = 600_0
     return out.select(buys.user_id, "buy_log_id", "buy_ts_ms", "view_log_id", "view_ts_ms", "view_item_id")
 
 
+def views_before_purchase_stream(spark: SparkSession, root: str, base: str | None = None, before: str = "10 minutes",
+                                 after: str = "5 minutes", delay: str = "1 day") -> DataFrame:
+    """The pairs of ``views_before_purchase`` from two streams that are joined as they come in.
+
+    Each side waits for the other in the join's state until the watermark, ``delay`` behind the newest
+    event, rules out a partner.  Redelivered copies within ``delay`` are dropped.
+    A later call with the same folder ``base`` resumes: it reads new files only.
+    """
+    def logic(log: DataFrame) -> DataFrame:
+        ev = (log.where("user_id is not null and ts_ms is not null").withColumn("ts", F.timestamp_millis("ts_ms"))
+              .withWatermark("ts", delay).dropDuplicatesWithinWatermark(["log_id"]))
+        buys = ev.where("kind = 'buy'").select("user_id", F.col("log_id").alias("buy_log_id"), F.col("ts_ms").alias("buy_ts_ms"), F.col("ts").alias("buy_ts"))
+        views = ev.where("kind = 'pv'").select(F.col("user_id").alias("viewer"), F.col("log_id").alias("view_log_id"), F.col("ts_ms").alias("view_ts_ms"),
+                                               F.col("item_id").alias("view_item_id"), F.col("ts").alias("view_ts"))
+        near = F.expr(f"viewer = user_id AND view_ts >= buy_ts - INTERVAL {before} AND view_ts <= buy_ts + INTERVAL {after}")
+        return buys.join(views, near).select("user_id", "buy_log_id", "buy_ts_ms", "view_log_id", "view_ts_ms", "view_item_id")
+
+    def log() -> DataFrame:
+        rows = file_stream(spark, root, "behavior_log.parquet").withColumn("kind", clean_label("behavior"))
+        return rows.where("kind in ('buy', 'pv')").select("log_id", "user_id", "item_id", "kind", "ts_ms")
+
+    use_utc(spark)
+    return run_to_sink(log, logic, "ts_ms", base or work_path(spark, "views_before_purchase"), close=False)[0]
+
+
 # ---------------------------------------------------------------- profiles and first / latest rows
 
 def _profiles(spark, root) -> DataFrame:

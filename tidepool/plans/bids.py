@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.functions.time import from_micros, micros, strip_ws, ts_micros
 from tidepool.operators import counting, running as run_ops
 from tidepool.operators.patterns import rising_alerts, v_shapes
 from tidepool.operators.ranking import top_n
 from tidepool.operators.windows import Agg, cumulate, cumulate_agg, hop, hop_agg, tumble, tumble_agg
-from tidepool.session import use_utc
+from tidepool.session import use_utc, work_path
 from tidepool.sources.tables import bids, bids_by_item, bids_by_supplier
+from tidepool.streaming.jobs import file_stream, run_to_sink
 
 ORDER = ["bidtime", "bid_id"]
 SUMS = [Agg("price_sum", "sum", "price"), Agg("bid_count", "count")]
@@ -39,6 +41,29 @@ def bid_hop_sum(spark: SparkSession, root: str, size="10 minutes", slide="5 minu
     return hop_agg(bids(spark, root), "bidtime", size, slide, [], SUMS)
 
 
+def closed_bid_windows(spark: SparkSession, root: str, base: str | None = None, size="10 minutes", slide="5 minutes",
+                       delay: str = "1 hour") -> tuple[DataFrame, StreamingQuery]:
+    """The windows of ``bid_hop_sum`` that have closed, from a stream that gives each once and forgets it, and the finished query.
+
+    A window closes ``delay`` after its end, by the newest bid time.  Bids that come later are left
+    out; ``streaming.jobs.late_rows`` counts them.  A later call with the same folder ``base`` goes on
+    with new bids; without one, the table is taken as finished and all windows close.
+    """
+    def logic(new: DataFrame) -> DataFrame:
+        once = new.withWatermark("bidtime", delay).dropDuplicatesWithinWatermark(["bid_id"])
+        sums = once.groupBy(F.window("bidtime", size, slide).alias("w")).agg(F.sum("price").alias("price_sum"), F.count(F.lit(1)).alias("bid_count"))
+        return sums.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "price_sum", "bid_count")
+
+    use_utc(spark)
+    new = lambda: file_stream(spark, root, "bids.parquet").select("bid_id", F.col("bidtime").cast("timestamp").alias("bidtime"), "price")
+    return run_to_sink(new, logic, "bidtime", base or work_path(spark, "bid_windows"), close=base is None)
+
+
+def bid_hop_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Price total and bid count per sliding window, each given once when its window closes."""
+    return closed_bid_windows(spark, root)[0]
+
+
 def bid_cumulate_sum(spark: SparkSession, root: str, step="2 minutes", size="10 minutes") -> DataFrame:
     """Period-to-date totals at every two-minute step of ten-minute periods."""
     use_utc(spark)

@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tidepool.operators import changes as ch
 from tidepool.operators.lateness import RANGE_WIDTH
@@ -27,6 +28,8 @@ TOTAL = "decimal(20,5)"
 COMPACTION_AT = "2026-03-09 00:00:00"
 #: Partition of the orders without a date.
 NO_DAY = "none"
+#: Folders that a keyed table's changes are dealt to.
+BUCKETS = 64
 ROW_COLS = [n for n, _ in ch.ROW_FIELDS]
 
 
@@ -79,12 +82,16 @@ def changes_of_touched(batch: DataFrame, batch_id: int, base: str, precombine=No
 
     The batch's own changes are stored in ``<base>/changes`` first; a replayed
     batch overwrites them.  Files of a feed may therefore come in any order.
+    Changes lie in ``BUCKETS`` folders by order, and only those of the batch's orders are read.
     """
     ev = ch.events(ch.decode(batch), precombine).select(KEY, "_up", "_val", "_row", SEQ).where(F.col(KEY).isNotNull())
-    ev.write.mode("overwrite").parquet(f"{base}/changes/batch={batch_id}")
-    stored = batch.sparkSession.read.parquet(f"{base}/changes")
-    touched = stored.where(F.col("batch") == batch_id).select(KEY).distinct()
-    return stored.where(F.col("batch") <= batch_id).join(touched, KEY, "left_semi")
+    (ev.withColumn("bucket", F.pmod(F.xxhash64(KEY), F.lit(BUCKETS)).cast("int")).repartition("bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/changes/batch={batch_id}"))
+    schema = StructType([*ev.schema, StructField("bucket", IntegerType()), StructField("batch", LongType())])
+    stored = batch.sparkSession.read.schema(schema).parquet(f"{base}/changes")
+    touched = stored.where(F.col("batch") == batch_id).select(KEY, "bucket").distinct()
+    buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+    return stored.where((F.col("batch") <= batch_id) & F.col("bucket").isin(buckets)).join(touched, [KEY, "bucket"], "left_semi").drop("bucket")
 
 
 def order_changes_replicate(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
@@ -247,10 +254,11 @@ def product_order_totals(spark: SparkSession, root: str, base: str | None = None
             rows = rows.union(batch.sparkSession.read.parquet(f"{totals}={batch_id - 1}"))
         new = rows.groupBy("product_id").agg(F.sum("order_count").alias("order_count"), F.sum("priced").alias("priced"),
                                              F.sum("total_price").cast(TOTAL).alias("total_price"))
-        new.where("order_count > 0").write.mode("overwrite").parquet(f"{totals}={batch_id}")
+        # Products without orders stay, with a count of 0, so that a batch can't come out empty.
+        new.write.mode("overwrite").parquet(f"{totals}={batch_id}")
 
     follow_table(spark, root, "order_changes.parquet", f"{base}/checkpoint", update)
-    return latest_snapshot(spark, f"{base}/totals").select(
+    return latest_snapshot(spark, f"{base}/totals").where("order_count > 0").select(
         "product_id", "order_count", F.when(F.col("priced") > 0, F.col("total_price")).alias("total_price"))
 
 

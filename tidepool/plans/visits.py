@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from tidepool.functions import scalar
 from tidepool.functions.time import from_millis, micros
 from tidepool.operators import stateful
+from tidepool.operators.keyed import KeyedProcessor, process_keyed as run_logic
 from tidepool.operators.joins import FAR_FUTURE_US, as_of_join, gate_ranges, validity_ranges
 from tidepool.operators.running import running
 from tidepool.operators.windows import Agg, hop_agg, session_agg, tumble_agg
-from tidepool.session import use_utc
+from tidepool.session import use_utc, work_path
 from tidepool.sources.tables import read_table, visits
+from tidepool.streaming.jobs import file_stream, run_to_sink
 
 ORDER = ["ts_ms", "visit_id"]
 DEFAULT_COPIES = {"guest": 2, "devbot": 1}
@@ -223,62 +225,75 @@ FROM url_visits
 """
 
 
-class GateProcessor:
-    """Keyed logic for the timed gate: a switch opens the user's gate and arms a timer that
-    closes it (a switch without a duration arms none); visits pass while it is open."""
+class Gate(KeyedProcessor):
+    """A switch opens the user's gate and arms a timer that closes it (a switch without a duration
+    arms none); visits pass while it is open."""
+
+    fields = "open long"
 
     def process(self, ctx, row):
-        if row["source"] == "rule":
+        if row["visit_id"] is None:
             ctx.state["open"] = row["rule_id"]
-            d = row["duration_s"]
-            if d is not None and d == d:
-                ctx.register_timer(int(row["ts_ms"] + d * 1000))
-        elif ctx.state.get("open") is not None:
+            if row["duration_s"] is not None:
+                ctx.register_timer(row["ts_ms"] + row["duration_s"] * 1000)
+        elif ctx.state["open"] is not None:
             ctx.emit(row["visit_id"], ctx.key, row["url"], row["ts_ms"], ctx.state["open"])
 
     def on_timer(self, ctx, t):
         ctx.state["open"] = None
 
 
-def process_keyed(spark: SparkSession, root: str) -> DataFrame:
-    """User logic with keyed state and timers over two keyed inputs (visits and gate switches).
+def process_keyed(spark: SparkSession, root: str, base: str | None = None, delay: str = "1 day") -> DataFrame:
+    """User logic with keyed state and timers over two keyed streams: visits pass the gate that switches open.
 
-    The processor re-implements the timed gate by hand, so its output can be
-    checked against the range-join form of ``visits_timed_gate``.
+    Gives the rows of ``visits_timed_gate``.  A later call with the same folder ``base`` goes on
+    with new visits and switches; without one, the log is taken as finished.
     """
-    from tidepool.operators.keyed import KeyedProcessor, process_keyed as run_keyed
-
-    class Gate(GateProcessor, KeyedProcessor):
-        pass
-
-    v = visits(spark, root).select("user_name", "visit_id", "url", "ts_ms", F.lit(None).cast("long").alias("rule_id"),
-                                   F.lit(None).cast("int").alias("duration_s"), F.lit("visit").alias("source"),
-                                   F.lit(1).alias("_rank"))
-    g = _rules(spark, root, "gate").select(F.col("rule_key").alias("user_name"), F.lit(None).cast("long").alias("visit_id"),
-                                           F.lit(None).cast("string").alias("url"), F.unix_millis("set_at").alias("ts_ms"),
-                                           "rule_id", "duration_s", F.lit("rule").alias("source"), F.lit(0).alias("_rank"))
-    both = v.unionByName(g)
-    return run_keyed(both, "user_name", "ts_ms", ["_rank", "rule_id", "visit_id"], Gate,
-                     "visit_id long, user_name string, url string, ts_ms long, gate_rule_id long")
-
-
-def sessions_per_user_day(spark: SparkSession, root: str, gap="5 seconds") -> DataFrame:
-    """Per user and UTC day of the session start: sessions, mean visits per session and the
-    longest session in seconds (first visit to last visit)."""
-    s = visit_sessions(spark, root, gap)
-    length = F.unix_millis("session_end") - F.unix_millis("session_start") - F.lit(micros(gap) // 1000)
-    return s.groupBy("user_name", F.to_date("session_start").alias("day")).agg(
-        F.count(F.lit(1)).alias("session_count"), F.avg("visit_count").alias("avg_visits"),
-        (F.max(length) / 1000).alias("longest_s"))
-
-
-SESSIONS_PER_USER_DAY_SQL = f"""
-WITH s AS (
-  SELECT user_name, min(ts_ms) AS st, max(ts_ms) AS en, count(*) AS n
-  FROM (SELECT *, sum(nw) OVER (PARTITION BY user_name ORDER BY ts_ms, visit_id) AS sid FROM (
-        SELECT *, CASE WHEN ts_ms - lag(ts_ms) OVER (PARTITION BY user_name ORDER BY ts_ms, visit_id) <= 5000 THEN 0 ELSE 1 END AS nw
-        FROM {_V})) GROUP BY user_name, sid)
-SELECT user_name, CAST(make_timestamp(st * 1000) AS DATE) AS day, count(*) AS session_count, avg(n) AS avg_visits,
-       max(en - st) / 1000 AS longest_s
-FROM s GROUP BY 1, 2
-"""
+    def both() -> DataFrame:
+        gates = file_stream(spark, root, "control_rules.parquet").where("rule_kind = 'gate'")
+        switches = gates.select(F.col("rule_key").alias("user_name"), F.unix_millis(F.col("set_at").cast("timestamp")).alias("ts_ms"), "rule_id", "duration_s")
+        seen = file_stream(spark, root, "url_visits.parquet").select("user_name", "visit_id", "url", "ts_ms")
+        return seen.unionByName(switches, allowMissingColumns=True)
+
+    use_utc(spark)
+    schema = "visit_id long, user_name string, url string, ts_ms long, gate_rule_id long"
+    # Switches sort before visits of the same time: they have no visit id.
+    logic = lambda rows: run_logic(rows, "user_name", "ts_ms", ["visit_id", "rule_id"], Gate(), schema, delay, distinct=True)
+    return run_to_sink(both, logic, "ts_ms", base or work_path(spark, "gate"), close=base is None)[0]
+
+
+class VisitCounts(KeyedProcessor):
+    """Counts a user's visits, reports the count some time after the visit that armed a timer, and forgets it when idle."""
+
+    fields = "n long, last long, report long"
+
+    def __init__(self, delay_ms: int, ttl_ms: int):
+        self.delay_ms, self.ttl_ms = delay_ms, ttl_ms
+
+    def process(self, ctx, row):
+        t = row["ts_ms"]
+        if ctx.state["last"] is not None:
+            ctx.delete_timer(ctx.state["last"] + self.ttl_ms)
+        ctx.state.update(n=(ctx.state["n"] or 0) + 1, last=t)
+        if ctx.state["report"] is None:
+            ctx.state["report"] = t + self.delay_ms
+            ctx.register_timer(t + self.delay_ms)
+        ctx.register_timer(t + self.ttl_ms)
+
+    def on_timer(self, ctx, t):
+        if t == ctx.state["report"]:
+            ctx.emit(ctx.key, t, ctx.state["n"])
+            ctx.state["report"] = None
+        if ctx.state["last"] is not None and t == ctx.state["last"] + self.ttl_ms:
+            ctx.state.update(n=None, last=None)
+
+
+def periodic_count_stream(spark: SparkSession, root: str, base: str | None = None, delay: str = "1 day") -> DataFrame:
+    """The reports of ``periodic_count_ttl`` from a stream that keeps each user's count and timers between runs.
+
+    A later call with the same folder ``base`` goes on with new visits; without one, the log is taken as finished.
+    """
+    seen = lambda: file_stream(spark, root, "url_visits.parquet").select("user_name", "visit_id", "ts_ms")
+    schema = "user_name string, report_ms long, visit_count long"
+    logic = lambda rows: run_logic(rows, "user_name", "ts_ms", ["visit_id"], VisitCounts(5_000, 10_000), schema, delay, distinct=True)
+    return run_to_sink(seen, logic, "ts_ms", base or work_path(spark, "visit-counts"), close=base is None)[0]

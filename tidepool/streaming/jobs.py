@@ -9,12 +9,15 @@ neither loses nor duplicates output.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.functions.text import words
 from tidepool.functions.time import clean_label
+from tidepool.operators.keyed import END_MS
 from tidepool.session import work_path
 
 
@@ -71,6 +74,45 @@ def follow_table(spark: SparkSession, folder: str, table: str, checkpoint: str,
     return run_with_retry(start, retries)
 
 
+def run_to_sink(stream: Callable[[], DataFrame], logic: Callable[[DataFrame], DataFrame], time: str, base: str, close: bool,
+                retries: int = 3) -> tuple[DataFrame, StreamingQuery]:
+    """All rows that stateful ``logic`` has appended so far over ``stream()``, and the finished query.
+
+    State and results lie in the folder ``base``; a later call goes on with new rows.  Closing the
+    stream adds a last row, null but for a far future ``time``, so that the watermark passes
+    everything that waits; what comes later is too late.
+    """
+    first = stream()
+    spark, ends = first.sparkSession, f"{base}/end"
+    spark.createDataFrame([], first.schema).write.mode("ignore").parquet(ends)
+
+    def start() -> StreamingQuery:
+        setting = "spark.sql.streaming.stateStore.providerClass"
+        before = spark.conf.get(setting)
+        # State on local disk, not on the heap; keyed processors work with this store only.
+        spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        try:
+            both = stream().unionByName(spark.readStream.schema(first.schema).parquet(ends))
+            return (logic(both).writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(append_sink(f"{base}/sink"))
+                    .trigger(availableNow=True).start())
+        finally:
+            spark.conf.set(setting, before)
+
+    query = run_with_retry(start, retries)
+    if close:
+        kinds = dict(first.dtypes)
+        end = F.lit(END_MS) if kinds[time] == "bigint" else F.timestamp_millis(F.lit(END_MS))
+        last = spark.range(1).select(*[(end if c == time else F.lit(None)).cast(t).alias(c) for c, t in kinds.items()])
+        last.write.mode("append").parquet(ends)
+        query = run_with_retry(start, retries)
+    return latest_batches(spark, f"{base}/sink"), query
+
+
+def late_rows(query: StreamingQuery) -> int:
+    """Rows that a finished query dropped because the watermark had passed them, over the progress Spark keeps (100 batches)."""
+    return sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
+
+
 def run_with_retry(start, retries: int = 3, delay_s: float = 5.0):
     """Start a query and wait for it; on failure restart it from its checkpoint after a fixed delay."""
     for attempt in range(retries + 1):
