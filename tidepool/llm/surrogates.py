@@ -31,12 +31,12 @@ GIVEN = {("m", "latin"): "Adam Bruno Colin David Emil Felix Hugo Ivan Jonas Leo
          ("f", "cyrillic"): "Алла Вера Галина Дарья Елена Жанна Инна Кира Лидия Мария".split()}
 #: Syllables that family names are built from.
 SYLLABLES = {"latin": "ba be bo da de do fa fe ga go ha he ka ke ko la le lo ma me mo na ne no ra re ro sa se so ta te".split(),
-             "cyrillic": "ба бе бо да де до га го жа за зо ка ке ко ла ле ло ма ме мо на не но ра ре ро са се со та те".split()}
+             "cyrillic": "ба бе бо да де до га го жа за зо ка ке ко ла ле ло ма ме мо на не но ра ре ро са се со та те ти".split()}
 _TITLE = "|".join(re.escape(t) for kind in TITLES.values() for t in kind)
 _NAME = r"[^\W\d_a-zа-я][^\W\d_]+(?:[-'’][^\W\d_]+)*"
 #: Phone numbers: an area code and two groups; any grouping after a country code; ten digits in pairs; four or five groups set apart alike, but no dates.
 _PHONE = "|".join([
-    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\d)",
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\d| \d{3}(?!\d))",
     r"(?:\+|00(?=[1-9]\d?\d?[ .-]))\d(?:[ .()/-]{0,3}\d){7,14}",
     r"0[1-9](?:[ .-]?\d\d){4}",
     *(rf"(?!(?:19|20)\d\d{s}\d\d{s}\d\d(?!\d)|\d\d{s}\d\d{s}(?:19|20)\d\d(?!\d))\d{{2,4}}{s}\d{{2,3}}(?:{s}\d{{2,4}}){{2,3}}" for s in (" ", r"\.", "-"))])
@@ -50,7 +50,8 @@ PATTERNS = {
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
     # US, Spanish and French numbers of persons.
     "national_id": r"(?<![\w-])(?:(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}|(?:\d{8}|[XYZ]-?\d{7})-?[A-HJ-NP-TV-Z]|[12] \d\d (?:0[1-9]|1[0-2]) \d[\dAB] \d{3} \d{3}(?: \d\d)?)(?![\w-])",
-    "phone": rf"(?<![\w+])(?:{_PHONE})(?!\d)",
+    # Four groups of three digits, the first perhaps shorter, are a number with its thousands or a row of numbers; so is any later part of them.
+    "phone": rf"(?<![\w+])(?!\d{{1,3}}(?: \d{{3}}){{3}}(?!\d)|(?<=\d )\d{{3}} \d{{3}})(?:{_PHONE})(?!\d)",
     "person": rf"\b(?P<title>{_TITLE})\.? (?P<name>{_NAME}(?: {_NAME}){{0,2}})",
 }
 #: A text without any of these holds nothing to replace.
@@ -105,8 +106,11 @@ def _check_digit(digits: str) -> int:
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     """The value's replacement; ``attempt`` counts how often it clashed. ``value`` of a person is 'title name'."""
     tweak = f"{kind}/{attempt}/"
+    # Where a short format has no free values left, longer ones do.
+    longer = "0" * max(0, attempt - 5)
     if kind == "email":
         name, domain = value.split("@")
+        name += longer
         top = domain.rpartition(".")[2]
         return f"{reshaped(name, key, tweak)}@{reshaped(domain[:-len(top) - 1], key, tweak + 'domain')}.{top}"
     if kind == "cloud_key":
@@ -124,7 +128,7 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         new = iter(f"{body}{last}")
         return re.sub(r"\d", lambda _: next(new), value)
     if kind == "phone":
-        return reshaped(value, key, tweak, fixed=re.match(r"(?:\+\d{1,3}(?=[ .(-]))?", value).end())
+        return reshaped(value + longer, key, tweak, fixed=re.match(r"(?:\+\d{1,3}(?=[ .(-]))?", value).end())
     if kind == "iban":
         return reshaped(value, key, tweak, fixed=2)
     if kind == "person":
@@ -133,13 +137,11 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         *first, last = name.casefold().split(" ")
         gender = next((g for g in "mf" if title in TITLES[g]), "mf"[_number(key, "".join(first)) % 2])
         given, x, syllables = GIVEN[gender, script], _number(key, f"family/{last}"), SYLLABLES[script]
-        family = "".join(syllables[x >> 5 * i & 31] for i in range(4)).capitalize()
-        # A family keeps its name in every mention. Each clash adds a given name, or a syllable where there is none, so room never runs out.
+        family = "".join(syllables[x // len(syllables)**i % len(syllables)] for i in range(4)).capitalize()
+        # A family keeps its name in every mention. Each clash adds a given name, so room never runs out.
         more, taken = _number(key, f"more/{attempt}/{name}"), [given[_number(key, f"given/{f}") % len(given)] for f in first]
-        if not first:
-            return family + "".join(syllables[more >> 5 * i & 31] for i in range(attempt))
         return " ".join([*taken, *(given[more // len(given)**i % len(given)] for i in range(attempt)), family])
-    return reshaped(value, key, tweak)
+    return reshaped(value + longer, key, tweak)
 
 
 def found(text: str) -> Iterator[tuple[int, int, str, str]]:
