@@ -19,8 +19,3 @@ def pieces_of(text: Column) -> Column:
     """The lower-cased text cut at runs of non-word characters; only the first and last
     piece can be empty.  Filtering the exploded pieces keeps the work in generated code."""
     return F.split(F.lower(text), NON_WORD, -1)
-
-
-def space_words(text: Column) -> Column:
-    """Pieces of the text split at single spaces (empty pieces kept)."""
-    return F.split(text, " ", -1)

@@ -13,7 +13,6 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from tidepool.functions.scalar import utf16_units
 
@@ -24,17 +23,6 @@ def string_length(a: Column, b: Column | None = None) -> Column:
     return one if b is None else one + F.coalesce(utf16_units(b), F.lit(0))
 
 
-@F.pandas_udf(IntegerType())
-def string_length_udf(s: pd.Series) -> pd.Series:
-    """The same length as a vectorized Python function, for user code that must run in Python."""
-    return s.map(lambda x: 0 if x is None else len(x.encode("utf-16-le")) // 2).astype("int32")
-
-
-def count_all(col: Column) -> Column:
-    """A count that does not skip nulls: it counts every row of the group."""
-    return F.count(F.lit(1))
-
-
 def split_tokens(text: Column, sep: str = ",") -> Column:
     """Tokens of a text split at every ``sep``, trailing empty tokens dropped.
 

@@ -7,7 +7,7 @@ aggregates, so no key's rows are ever gathered into one list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import floor_to, from_micros, micros, ts_micros
@@ -65,32 +65,32 @@ def periodic_totals(df: DataFrame, keys, order, ts, period, specs, chunk=None) -
     return out.select(*keys, from_micros("_tick").alias("tick_time"), *[F.col(f"_last.{n}").alias(n) for n, _, _ in specs])
 
 
+def over_last_n(df: DataFrame, keys, pos: str, n: int, aggs: dict[str, F.Column], block: int = 4096) -> DataFrame:
+    """Each row with aggregates over the last ``n`` rows of its key, itself included (fewer at the start).
+
+    A key's rows are dealt to blocks of positions, each with copies of the ``n - 1`` rows before it, so a
+    busy key is spread over as many tasks as it has blocks and every row meets the rows it needs once.
+    """
+    block = max(block, n)
+    mine = F.floor((F.col(pos) - 1) / block)
+    needed_next = F.pmod(F.col(pos) - 1, F.lit(block)) > block - n
+    dealt = df.withColumn("_own", mine).withColumn("_block", F.explode(F.when(needed_next, F.array(mine, mine + 1)).otherwise(F.array(mine))))
+    last = Window.partitionBy(*keys, "_block").orderBy(pos).rowsBetween(1 - n, 0)
+    return dealt.select("*", *[a.over(last).alias(name) for name, a in aggs.items()]).where("_own = _block").drop("_own", "_block")
+
+
 def last_n_per_tick(df: DataFrame, keys, pos: str, ts, period, n: int, value: str) -> DataFrame:
     """At each tick after new rows, aggregate only the newest ``n`` rows of the key before it.
 
-    The newest row before tick ``t`` is the key's last row in ``[t - period, t)``;
-    each tick is fanned out to the ``n`` positions ending there and joined to the
-    rows on (key, position), so the work per tick is bounded by ``n``.
+    The newest row before tick ``t`` is the key's last row in ``[t - period, t)``.
     """
-    ticks = (df.withColumn("_tick", tick_of(ts, period)).groupBy(*keys, "_tick")
-             .agg(F.max(pos).alias("_last")))
-    wanted = ticks.withColumn(pos, F.explode(F.sequence(F.greatest(F.col("_last") - (n - 1), F.lit(1)), F.col("_last"))))
-    rows = df.select(*keys, pos, value)
-    joined = wanted.join(rows, [*keys, pos])
-    return joined.groupBy(*keys, "_tick").agg(
-        F.count(F.lit(1)).alias("bid_count"), F.sum(value).alias("price_sum"), F.max(value).alias("max_price")
-    ).select(*keys, from_micros("_tick").alias("tick_time"), "bid_count", "price_sum", "max_price")
+    aggs = {"bid_count": F.count(F.lit(1)), "price_sum": F.sum(value), "max_price": F.max(value)}
+    rows = over_last_n(df.select(*keys, pos, value, tick_of(ts, period).alias("_tick")), keys, pos, n, aggs)
+    newest = rows.groupBy(*keys, "_tick").agg(F.max_by(F.struct(*aggs), pos).alias("_last"))
+    return newest.select(*keys, from_micros("_tick").alias("tick_time"), "_last.*")
 
 
 def sliding_count(df: DataFrame, keys, pos: str, size: int, slide: int, value: str, id_col: str) -> DataFrame:
-    """Every ``slide`` rows of a key, aggregate the last ``size`` rows (early windows are short).
-
-    Each firing row is fanned out to the positions it covers and joined to the
-    rows on (key, position): bounded work per firing, no per-key list.
-    """
-    fire = (df.where(F.col(pos) % slide == 0)
-            .select(*keys, F.col(pos).alias("_fire"), F.col(id_col).alias(f"last_{id_col}")))
-    covered = fire.withColumn(pos, F.explode(F.sequence(F.greatest(F.col("_fire") - (size - 1), F.lit(1)), F.col("_fire"))))
-    joined = covered.join(df.select(*keys, pos, value), [*keys, pos])
-    return joined.groupBy(*keys, f"last_{id_col}").agg(
-        F.count(F.lit(1)).alias("bid_count"), F.sum(value).alias("price_sum"))
+    """Every ``slide`` rows of a key, aggregate the last ``size`` rows (early windows are short)."""
+    rows = over_last_n(df.select(*keys, pos, value, id_col), keys, pos, size, {"bid_count": F.count(F.lit(1)), "price_sum": F.sum(value)})
+    return rows.where(F.col(pos) % slide == 0).select(*keys, F.col(id_col).alias(f"last_{id_col}"), "bid_count", "price_sum")

@@ -1,4 +1,4 @@
-"""Row-preserving transforms: redistribution, unions and first-row de-duplication."""
+"""Row-preserving transforms: redistribution over tasks."""
 
 from __future__ import annotations
 
@@ -31,17 +31,3 @@ def redistribute(df: DataFrame, mode: str, n: int, key: str | None = None) -> Da
     else:
         raise ValueError(f"mode must be one of {MODES}")
     return out.withColumn("task", F.spark_partition_id())
-
-
-def union_all(first: DataFrame, *others: DataFrame) -> DataFrame:
-    """Merge same-typed inputs by column name."""
-    out = first
-    for o in others:
-        out = out.unionByName(o)
-    return out
-
-
-def dedup_first(df: DataFrame, keys, order) -> DataFrame:
-    """The first row of each key in ``order`` (a total order), by partial aggregation."""
-    packed = F.min_by(F.struct(*df.columns), F.struct(*order)).alias("_r")
-    return df.groupBy(*keys).agg(packed).select("_r.*")

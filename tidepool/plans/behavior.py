@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.operators.aggregates import Aggregate, aggregate
 from tidepool.operators.ranking import top_n
 from tidepool.operators.windows import Agg, hop_agg, hop_distinct, hop_distinct_of_sketches, hop_histogram, slice_sketches
 from tidepool.session import use_utc, work_path
@@ -246,22 +247,6 @@ def first_purchases(spark: SparkSession, root: str) -> DataFrame:
     return ev.groupBy("user_id").agg(first).select("user_id", "_f.log_id", "_f.item_id", "_f.category_id", "_f.ts_ms")
 
 
-def latest_behavior_per_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Every profile with its user's latest behavior row (largest time, then log id), or nulls."""
-    ev = behavior_events(spark, root, need_user=True, dedupe=False)
-    last = F.max_by(F.struct("item_id", "category_id", "behavior", "ts_ms"), F.struct("ts_ms", "log_id")).alias("_l")
-    latest = ev.groupBy(F.col("user_id").alias("b_user")).agg(last)
-    p = _profiles(spark, root)
-    out = p.join(latest, p.user_id == latest.b_user, "left")
-    return out.select("user_id", "name", "age", "sex", "address", "_l.item_id", "_l.category_id", "_l.behavior", "_l.ts_ms")
-
-
-def item_view_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Total views per item over the whole stream."""
-    views = behavior_events(spark, root, kinds=["pv"], need_time=False, dedupe=False)
-    return views.groupBy("item_id").agg(F.count_distinct("log_id").alias("view_count"))
-
-
 # ---------------------------------------------------------------- per-row projections and routing
 
 def project_behavior(spark: SparkSession, root: str) -> DataFrame:
@@ -296,11 +281,27 @@ def rebalance_by_key(spark: SparkSession, root: str, mode: str = "key", n: int =
     return redistribute(df, mode, n, "item_id")
 
 
-def udaf_count(spark: SparkSession, root: str) -> DataFrame:
-    """Per raw behavior value, a mergeable count of every row and of rows with a category."""
-    from tidepool.functions.udfs import count_all
-    return read_table(spark, root, "behavior_log").groupBy("behavior").agg(
-        count_all(F.col("category_id")).alias("row_count"), F.count("category_id").alias("nonnull_count"))
+class RowCounts(Aggregate):
+    """Numbers of rows and of rows with a value; partial counts are added."""
+
+    fields = "row_count long, nonnull_count long"
+
+    def start(self):
+        return 0, 0
+
+    def add(self, state, rows):
+        return state[0] + len(rows), state[1] + int(rows.iloc[:, 0].notna().sum())
+
+    def merge(self, a, b):
+        return a[0] + b[0], a[1] + b[1]
+
+    def result(self, state):
+        return state
+
+
+def udaf_count(spark: SparkSession, root: str, own: Aggregate | None = None) -> DataFrame:
+    """Per raw behavior value, a user's mergeable aggregate of the category ids: the counts of all rows and of rows with one, unless another is given."""
+    return aggregate(read_table(spark, root, "behavior_log"), ["behavior"], ["category_id"], own or RowCounts())
 
 
 def fn_date_convert(spark: SparkSession, root: str) -> DataFrame:

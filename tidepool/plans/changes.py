@@ -183,12 +183,12 @@ def order_incremental_read(spark: SparkSession, root: str, begin="20260309000000
     return rows.where(F.col("commit_time") > F.lit(begin))
 
 
-def order_changes_tail(spark: SparkSession, root: str, files_per_poll: int = 4) -> DataFrame:
+def order_changes_tail(spark: SparkSession, root: str, files_per_poll: int = 4, interval: str = "1 second") -> DataFrame:
     """Follow the keyed orders table as a stream: the rows each new commit wrote, in commit order.
 
     The commits' rows are written into the table by commit day; a file stream
-    polls the table for new files, at most ``files_per_poll`` per micro-batch,
-    and appends them to an idempotent sink, read back here.
+    polls the table every ``interval`` for new files, takes at most ``files_per_poll``
+    each time, and appends them to an idempotent sink, read back here.
     """
     table = work_path(spark, "orders_commits")
     rows = commit_rows(spark, root).withColumn("commit_day", F.substring("commit_time", 1, 8))
@@ -196,7 +196,7 @@ def order_changes_tail(spark: SparkSession, root: str, files_per_poll: int = 4)
     schema = ("commit_time STRING, order_id BIGINT, order_date TIMESTAMP, customer_name STRING, price DECIMAL(10,5), "
               "product_id INT, order_status BOOLEAN, ts TIMESTAMP, commit_day STRING")
     base = work_path(spark, "orders_tail")
-    tail_folder(spark, table, schema, f"{base}/checkpoint", f"{base}/sink", files_per_poll)
+    tail_folder(spark, table, schema, f"{base}/checkpoint", f"{base}/sink", files_per_poll, interval)
     return latest_batches(spark, f"{base}/sink").select("commit_time", *ROW_COLS)
 
 

@@ -1,4 +1,4 @@
-"""File sinks: ORC, Parquet, rolling text with name prefix and suffix, time-bucket folders,
+"""File sinks: ORC, Parquet, time-bucket folders,
 partitioned ingestion with completion markers, and small-file compaction.
 
 Sinks write to a new folder and never rewrite files in place.  File and folder
@@ -9,7 +9,6 @@ goes through the Hadoop FileSystem API, so it works on any shared store.
 from __future__ import annotations
 
 import math
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,27 +56,6 @@ def csv_line(*cols) -> F.Column:
     return F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
 
 
-def write_text_rolling(df: DataFrame, path: str, max_rows: int = 100_000, prefix: str = "part-",
-                       suffix: str = ".txt") -> list[str]:
-    """Text lines (column ``value``) in files of at most ``max_rows`` rows, named prefix...suffix.
-
-    Files are written to a staging folder and moved into ``path`` only when
-    complete, so readers never see a partial file.  Returns the final names.
-    """
-    spark = df.sparkSession
-    staging = f"{path}/_staging-{uuid.uuid4().hex[:8]}"
-    df.select("value").write.option("maxRecordsPerFile", max_rows).text(staging)
-    fs, _ = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    names = []
-    for i, f in enumerate(sorted(data_files(spark, staging))):
-        name = f"{prefix}{uuid.uuid4().hex[:8]}-{i:05d}{suffix}"
-        fs.rename(jvm.org.apache.hadoop.fs.Path(f), jvm.org.apache.hadoop.fs.Path(f"{path}/{name}"))
-        names.append(name)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
-    return names
-
-
 def write_time_buckets(df: DataFrame, path: str, pattern: str = "yyyy-MM-dd--HH-mm") -> None:
     """Rows written into one folder per processing-time minute (``bucket=<formatted minute>``)."""
     df.withColumn("bucket", F.date_format(F.current_timestamp(), pattern)).write.partitionBy("bucket").parquet(path)

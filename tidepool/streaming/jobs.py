@@ -57,13 +57,15 @@ def latest_batches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def tail_folder(spark: SparkSession, folder: str, schema: str, checkpoint: str, sink: str, files_per_poll: int = 8,
-                retries: int = 3):
-    """Follow a table folder: new files are read at most ``files_per_poll`` per micro-batch and appended."""
-    def start():
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_poll).parquet(folder)
-        return (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_sink(sink))
-                .trigger(availableNow=True).start())
-    return run_with_retry(start, retries)
+                interval: str = "1 second") -> None:
+    """Follow a table folder until it holds nothing new: it is polled every ``interval`` for at most ``files_per_poll`` files, which are appended."""
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_poll).parquet(folder)
+    query = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_sink(sink))
+             .trigger(processingTime=interval).start())
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
 
 
 def follow_table(spark: SparkSession, folder: str, table: str, checkpoint: str, write, retries: int = 3):
@@ -78,6 +80,7 @@ def run_to_sink(stream: Callable[[], DataFrame], logic: Callable[[DataFrame], Da
                 retries: int = 3) -> tuple[DataFrame, StreamingQuery]:
     """All rows that stateful ``logic`` has appended so far over ``stream()``, and the finished query.
 
+    Each checkpoint adds Parquet files, which readers see once it is complete.
     State and results lie in the folder ``base``; a later call goes on with new rows.  Closing the
     stream adds a last row, null but for a far future ``time``, so that the watermark passes
     everything that waits; what comes later is too late.
@@ -93,7 +96,7 @@ def run_to_sink(stream: Callable[[], DataFrame], logic: Callable[[DataFrame], Da
         spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         try:
             both = stream().unionByName(spark.readStream.schema(first.schema).parquet(ends))
-            return (logic(both).writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(append_sink(f"{base}/sink"))
+            return (logic(both).writeStream.option("checkpointLocation", f"{base}/checkpoint").format("parquet").option("path", f"{base}/sink")
                     .trigger(availableNow=True).start())
         finally:
             spark.conf.set(setting, before)
@@ -105,7 +108,7 @@ def run_to_sink(stream: Callable[[], DataFrame], logic: Callable[[DataFrame], Da
         last = spark.range(1).select(*[(end if c == time else F.lit(None)).cast(t).alias(c) for c, t in kinds.items()])
         last.write.mode("append").parquet(ends)
         query = run_with_retry(start, retries)
-    return latest_batches(spark, f"{base}/sink"), query
+    return spark.read.schema(logic(first).schema).parquet(f"{base}/sink"), query
 
 
 def late_rows(query: StreamingQuery) -> int:
