@@ -1,9 +1,11 @@
 """Parsing of JSON messages and CSV lines on small made-up inputs with the awkward cases."""
 
+import tempfile
+
 from pyspark.sql import functions as F
 
 from tidepool.sources.json import parse_json_records
-from tidepool.sources.text import parse_behavior_csv
+from tidepool.sources.text import parse_behavior_csv, read_lines_folder
 
 
 def test_json_fields_keep_their_json_type(spark):
@@ -43,3 +45,20 @@ def test_query_string_maps(spark):
     assert out[1] is None
     assert out[2] == {"flag": None, "x": "1=2"}
     assert out[3] == {"": None}
+
+
+def test_lines_of_a_large_file_are_numbered_over_its_blocks(spark):
+    folder = tempfile.mkdtemp(prefix="lines-")
+    lines = ["" if i % 7 == 0 else f" line {i},\r \"x\"" * (i % 5 + 1) for i in range(3000)]
+    with open(f"{folder}/big.txt", "w", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    size = "spark.sql.files.maxPartitionBytes"  # so that this file is read in many blocks
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4000")
+    try:
+        found = read_lines_folder(spark, folder)
+        assert spark.read.text(folder).select("_metadata.file_block_start").distinct().count() > 10
+        got = sorted((r.line_number, r.line) for r in found.collect())
+    finally:
+        spark.conf.set(size, before)
+    assert got == [(i + 1, line) for i, line in enumerate(lines)]

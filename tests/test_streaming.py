@@ -16,10 +16,10 @@ def test_stream_word_count_equals_batch_and_survives_restart(spark):
     root = data_root("sf0.001")
     base = tempfile.mkdtemp(prefix="wc-")
     jobs.streamed_word_count(spark, root, "documents.parquet", f"{base}/cp", f"{base}/sink")
-    first = _rows(jobs.latest_snapshot(spark, f"{base}/sink"))
+    first = _rows(jobs.newest_by_key(spark, f"{base}/sink", "word"))
     # a second start finds nothing new in its checkpoint and leaves the result unchanged
     jobs.streamed_word_count(spark, root, "documents.parquet", f"{base}/cp", f"{base}/sink")
-    assert _rows(jobs.latest_snapshot(spark, f"{base}/sink")) == first
+    assert _rows(jobs.newest_by_key(spark, f"{base}/sink", "word")) == first
     assert first == _rows(documents.word_count(spark, root))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import micros
+from tidepool.operators.running import running
 
 RANGE_WIDTH = 1 << 20
 
@@ -90,6 +91,10 @@ def side_output(df: DataFrame, arrival: str, ts_ms: str, size, delay) -> DataFra
                        F.col(arrival).alias("log_id"))
 
 
+#: Steps of event time that one task scans when windows look for the row that closes them.
+STEP_RANGE = 10_000
+
+
 def allowed_lateness(df: DataFrame, arrival: str, ts_ms: str, size, delay, grace) -> DataFrame:
     """Tumbling counts that fire on time, again for each late row within ``grace``, then divert.
 
@@ -107,9 +112,11 @@ def allowed_lateness(df: DataFrame, arrival: str, ts_ms: str, size, delay, grace
                                                 F.lit(None).cast("long").alias("_first"))
     # The trigger of a window ending at step J is the smallest g(j) over j >= J: a running
     # minimum over both small tables in descending step order (steps before windows on ties).
-    both = steps.select(F.lit(None).cast("long").alias("_ws"), "_j", "_first").unionByName(wins)
-    suffix = Window.orderBy(F.desc("_j"), F.asc_nulls_first("_ws")).rowsBetween(Window.unboundedPreceding, 0)
-    trig = both.withColumn("_trig", F.min("_first").over(suffix)).where(F.col("_ws").isNotNull()).select("_ws", "_trig")
+    # It is taken per range of steps, with one carried minimum per range.
+    both = steps.select(F.lit(None).cast("long").alias("_ws"), "_j", "_first").unionByName(wins).select(
+        "*", F.lit(0).alias("_all"), (-F.col("_j")).alias("_back"), F.floor(-F.col("_j") / STEP_RANGE).alias("_range"))
+    least = running(both, ["_all"], ["_back", "_ws"], [("_trig", "min", F.col("_first"))], "_range")
+    trig = least.where(F.col("_ws").isNotNull()).select("_ws", "_trig")
     r = rows.join(trig, "_ws", "left")
     end1 = F.col("_ws") + F.lit(s_ms - 1)
     on_time = F.col("_trig").isNull() | (F.col(arrival) <= F.col("_trig"))

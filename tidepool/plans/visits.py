@@ -22,6 +22,7 @@ from tidepool.sources.tables import read_table, visits
 from tidepool.streaming.jobs import file_stream, run_to_sink
 
 ORDER = ["ts_ms", "visit_id"]
+DAY_US = 86_400_000_000
 DEFAULT_COPIES = {"guest": 2, "devbot": 1}
 
 
@@ -44,11 +45,20 @@ def visits_with_user_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def visits_rule_matches(spark: SparkSession, root: str) -> DataFrame:
-    """Each visit paired with every score rule in effect, marked when the rule is for its user."""
+    """Each visit paired with every score rule in effect, marked when the rule is for its user.
+
+    Visits meet the rules of their own day: a rule has a row for each day of visits that it holds on.
+    """
     use_utc(spark)
     ranges = (validity_ranges(_rules(spark, root, "user_score"), ["rule_key"], "set_at", "rule_id")
                    .select("rule_key", "rule_id", "score", "_from_us", "_to_us"))
-    out = as_of_join(visits(spark, root), ranges, [], [], _visit_us(), "inner")
+    day = F.floor(_visit_us() / DAY_US)
+    seen = visits(spark, root).withColumn("_day", day)
+    days = read_table(spark, root, "url_visits").agg(F.min(day).alias("_first"), F.max(day).alias("_last"))
+    from_day, to_day = F.greatest(F.floor(F.col("_from_us") / DAY_US), "_first"), F.least(F.floor((F.col("_to_us") - 1) / DAY_US), "_last")
+    daily = (ranges.join(F.broadcast(days)).where(from_day <= to_day)  # one row
+             .select("*", F.explode(F.sequence(from_day, to_day)).alias("_rule_day")))
+    out = as_of_join(seen, daily, ["_day"], ["_rule_day"], _visit_us(), "inner")
     return out.select("visit_id", "user_name", "rule_key", "rule_id", "score",
                       (F.col("rule_key") == F.col("user_name")).alias("matches"))
 

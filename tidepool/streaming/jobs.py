@@ -27,16 +27,6 @@ def file_stream(spark: SparkSession, folder: str, table: str, max_files: int = 6
     return spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", max_files).parquet(path)
 
 
-def snapshot_sink(path: str):
-    """A ``foreachBatch`` function writing each batch's complete result to ``path/batch=<id>``.
-
-    Replaying a batch id overwrites the same folder: the write is idempotent.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
-    return write
-
-
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The complete result of the newest finished batch."""
     out = spark.read.parquet(path)
@@ -44,6 +34,12 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return out.join(F.broadcast(last), "batch").drop("batch")
 
 
+def newest_by_key(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The newest row of each key, of a sink whose batches hold changed rows only."""
+    out = spark.read.parquet(path)
+    return out.groupBy(key).agg(F.max_by(F.struct(*[c for c in out.columns if c not in (key, "batch")]), "batch").alias("_new")).select(key, "_new.*")
+
+
 def append_sink(path: str):
     """A ``foreachBatch`` function appending each batch under its batch id (replays overwrite it)."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -132,24 +128,25 @@ def run_with_retry(start, retries: int = 3, delay_s: float = 5.0):
 
 
 def streamed_word_count(spark: SparkSession, folder: str, pattern: str, checkpoint: str, sink: str, retries: int = 3):
-    """Checkpointed word count over a document stream; returns the finished query."""
+    """Checkpointed word count over a document stream; each batch adds the words whose count changed."""
     def start():
         docs = file_stream(spark, folder, pattern)
         counts = (docs.select(F.explode(words(F.col("text"))).alias("word"))
                   .groupBy("word").agg(F.count(F.lit(1)).alias("word_count")))
-        return (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-                .foreachBatch(snapshot_sink(sink)).trigger(availableNow=True).start())
+        return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                .foreachBatch(append_sink(sink)).trigger(availableNow=True).start())
     return run_with_retry(start, retries)
 
 
 def streamed_item_views(spark: SparkSession, folder: str, pattern: str, checkpoint: str, sink: str, retries: int = 3):
-    """Checkpointed total views per item over the behavior stream, redelivered copies dropped."""
+    """Checkpointed total views per item over the behavior stream, redelivered copies dropped;
+    each batch adds the items whose count changed."""
     def start():
         log = file_stream(spark, folder, pattern)
         views = log.where(clean_label("behavior") == "pv").dropDuplicates(["log_id"])
         counts = views.groupBy("item_id").agg(F.count(F.lit(1)).alias("view_count"))
-        return (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-                .foreachBatch(snapshot_sink(sink)).trigger(availableNow=True).start())
+        return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                .foreachBatch(append_sink(sink)).trigger(availableNow=True).start())
     return run_with_retry(start, retries)
 
 
@@ -193,7 +190,7 @@ def resumable_word_count(spark: SparkSession, root: str, base: str | None = None
     """
     base = base or work_path(spark, "wordcount")
     streamed_word_count(spark, root, "documents.parquet", f"{base}/checkpoint", f"{base}/sink")
-    return latest_snapshot(spark, f"{base}/sink").select("word", "word_count")
+    return newest_by_key(spark, f"{base}/sink", "word")
 
 
 def exactly_once_item_counts(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
@@ -203,7 +200,7 @@ def exactly_once_item_counts(spark: SparkSession, root: str, base: str | None =
     """
     base = base or work_path(spark, "itemviews")
     streamed_item_views(spark, root, "behavior_log.parquet", f"{base}/checkpoint", f"{base}/sink")
-    return latest_snapshot(spark, f"{base}/sink").select("item_id", "view_count")
+    return newest_by_key(spark, f"{base}/sink", "item_id")
 
 
 # Expected results over the same tables, in DuckDB SQL.
