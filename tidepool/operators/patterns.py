@@ -1,8 +1,7 @@
 """Row patterns per key over a total order.
 
 Fixed patterns are built-in column expressions over each row's neighbours,
-found per (key, day) slice by ``sequential``; the general matcher in
-``sequence`` runs a small automaton in one sorted ``mapInPandas`` pass per task.
+found per (key, day) slice by ``sequential``; ``sequence`` matches any steps.
 """
 
 from __future__ import annotations

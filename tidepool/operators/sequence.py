@@ -1,146 +1,189 @@
-"""General row-pattern matching per key: named steps, repetition, conditions on earlier
-steps, a time limit and skip modes, one row per match.
-
-Rows are hash-partitioned by key and sorted by (key, order); one pass per task
-runs the partial matches of the current key as a small automaton.  Only
-partial matches are held (bounded by the pattern and its time limit), never a
-key's whole history.  Conditions are plain Python predicates on the row and the
-rows matched so far; this is the general, slower path beside the fixed
-patterns in ``patterns``, which are built-in column expressions.
+"""Row patterns per key from named steps: repetition, time limits and skip modes, one row per match.
+
+Rows are scanned per (key, time slice), so a busy key uses as many tasks as it has slices.
+Going back from a slice's last row, every row learns where each step would lead if it began
+there: to a match, to none, or out of the slice in some step.  What the first row learned
+is the slice's map from entry to exit, a few rows that are then chained per key from the
+newest slice to the oldest.  Skip modes choose among matches in the same way: every slice
+says at which position it is left for each position at which it may be entered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from bisect import bisect_left
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidepool.operators.sequential import carry_last, carry_next
+from tidepool.session import work_path
 
 SKIPS = ("next_row", "past_last", "to_last")
+DAY_MS = 86_400_000
 
 
 @dataclass(frozen=True)
 class Step:
-    """One step: ``cond(row, matched)``; ``matched`` maps earlier step names to their rows."""
-    name: str
-    cond: Callable[[dict, dict], bool]
+    """A row that meets ``cond``, or with ``repeat`` the longest run of such rows.
+
+    ``cond`` may use any column of the row, those of ``with_neighbors`` too; null is not met.
+    """
+    cond: Column
     repeat: bool = False
 
 
-class _Run:
-    __slots__ = ("pos", "ts", "rows", "step", "state", "last_pos")
-
-    def __init__(self, pos: int, ts: int):
-        self.pos, self.ts, self.rows, self.step, self.state, self.last_pos = pos, ts, {}, 0, "open", pos
-
-
-class Matcher:
-    """Greedy matcher over one key's rows in order (no backtracking)."""
-
-    def __init__(self, steps: list[Step], within_ms: int | None, skip: str, ts: str):
-        if skip not in SKIPS:
-            raise ValueError(f"skip must be one of {SKIPS}")
-        self.steps, self.within, self.skip, self.ts = steps, within_ms, skip, ts
-        self.reset()
-
-    def reset(self):
-        self.runs, self.pos, self.min_start = [], 0, 0
-
-    def _complete(self, run: _Run) -> bool:
-        return run.step == len(self.steps) - 1 and self.steps[-1].name in run.rows
-
-    def _feed(self, run: _Run, row: dict, pos: int) -> None:
-        if self.within is not None and row[self.ts] - run.ts >= self.within:
-            run.state = "done" if self._complete(run) else "dead"
-            return
-        cur = self.steps[run.step]
-        if cur.name in run.rows:
-            if cur.repeat and cur.cond(row, run.rows):
-                run.rows[cur.name].append(row)
-                run.last_pos = pos
-            elif run.step + 1 < len(self.steps):
-                run.step += 1
-                self._feed(run, row, pos)
-            else:
-                run.state = "done"
-            return
-        if cur.cond(row, run.rows):
-            run.rows[cur.name] = [row]
-            run.last_pos = pos
-            if run.step == len(self.steps) - 1 and not cur.repeat:
-                run.state = "done"
-        else:
-            run.state = "dead"
-
-    def _flush(self, out: list, final: bool = False) -> None:
-        while self.runs:
-            head = self.runs[0]
-            if head.state == "open" and final:
-                head.state = "done" if self._complete(head) else "dead"
-            if head.state == "open":
-                return
-            self.runs.pop(0)
-            if head.state == "done":
-                out.append(head)
-                if self.skip != "next_row":
-                    self.min_start = head.last_pos + (1 if self.skip == "past_last" else 0)
-                    self.runs = [r for r in self.runs if r.pos >= self.min_start]
-
-    def push(self, row: dict, out: list) -> None:
-        pos = self.pos
-        self.pos += 1
-        for r in self.runs:
-            if r.state == "open":
-                self._feed(r, row, pos)
-        self._flush(out)
-        if pos >= self.min_start:
-            run = _Run(pos, row[self.ts])
-            self._feed(run, row, pos)
-            self.runs.append(run)
-            self._flush(out)
-
-    def finish(self, out: list) -> None:
-        self._flush(out, final=True)
-
-
-def match_rows(df: DataFrame, key: str, order, ts_ms: str, id_col: str, steps: list[Step],
-               within_ms: int | None = None, skip: str = "next_row") -> DataFrame:
-    """One row per match: key, first and last row ids and times (epoch ms), number of rows.
-
-    ``skip``: 'next_row' tries a match at every row (overlapping matches),
-    'past_last' resumes after a match's last row, 'to_last' resumes at it.
+def match_rows(df: DataFrame, key: str, ts_ms: str, id_col: str, steps: list[Step], within_ms: int | None = None,
+               apart: str | None = None, skip: str = "next_row", slice_ms: int = DAY_MS) -> DataFrame:
+    """(key, first_id, last_id, first_ms, last_ms, row_count) of each match of adjacent rows in (``ts_ms``, ``id_col``) order.
+
+    Steps follow each other without gaps and never give back a row.  All rows of a match come less than ``within_ms``
+    after its first, and their column ``apart`` differs from the first row's; a final repeated step ends before a row
+    that breaks this.  ``skip``: 'next_row' tries every row as a start, 'past_last' resumes after a match's last
+    row, 'to_last' resumes at it.  Rows without a key or time take no part; ids must be whole numbers.
+    """
+    if skip not in SKIPS:
+        raise ValueError(f"skip must be one of {SKIPS}")
+    rows = df.select(F.col(key).alias("k"), F.floor(F.col(ts_ms) / slice_ms).alias("s"), F.col(ts_ms).cast("long").alias("t"),
+                     F.col(id_col).cast("long").alias("i"), F.struct(key, *([apart] if apart else [])).alias("like"),
+                     *[F.coalesce(step.cond, F.lit(False)).alias(f"c{n}") for n, step in enumerate(steps)]).where("k is not null and t is not null")
+    upto = Window.partitionBy("k").orderBy("s").rowsBetween(Window.unboundedPreceding, 0)
+    sizes = rows.groupBy("k", "s").agg(F.count("*").alias("n")).select("k", "s", F.sum("n").over(upto).alias("top"))
+    back = Window.partitionBy("k", "s").orderBy(F.desc("t"), F.desc("i"))
+    placed = rows.join(sizes, ["k", "s"]).withColumn("row", F.struct((F.col("top") - F.row_number().over(back) + 1).alias("pos"), "t", "i"))
+
+    scanned = _outcomes(placed, steps, back)
+    found = _across_slices(scanned, len(steps))
+    if within_ms is not None or apart:
+        found = _cut(found, placed, within_ms, apart, slice_ms)
+    found = found.select("k", "s", F.col("first.pos").alias("first_pos"), F.col("last.pos").alias("last_pos"), F.col("first.i").alias("first_id"),
+                         F.col("last.i").alias("last_id"), F.col("first.t").alias("first_ms"), F.col("last.t").alias("last_ms"))
+    if skip != "next_row":
+        found = _in_turn(found, 1 if skip == "past_last" else 0)
+    return found.select(F.col("k").alias(key), "first_id", "last_id", "first_ms", "last_ms", (F.col("last_pos") - F.col("first_pos") + 1).cast("int").alias("row_count"))
+
+
+def _outcomes(placed: DataFrame, steps: list[Step], back) -> DataFrame:
+    """Adds ``o<n>``, what comes of step n if it begins at the row: null, a match, or ``goto``, the state in which it leaves the slice.
+
+    State n stands before step n, state ``len(steps) + n`` inside its repetition.
+    ``begin`` is the position at which the last step began and ``last`` the last row so far.
     """
-    key_type = dict(df.dtypes)[key]
-    cols = [key, "first_id", "last_id", "first_ms", "last_ms", "row_count"]
-    schema = f"{key} {key_type}, first_id long, last_id long, first_ms long, last_ms long, row_count int"
-
-    def rows_of(run: _Run, k):
-        rows = [r for s in steps if s.name in run.rows for r in run.rows[s.name]]
-        return (k, rows[0][id_col], rows[-1][id_col], rows[0][ts_ms], rows[-1][ts_ms], len(rows))
-
-    def scan(batches):
-        m = Matcher(steps, within_ms, skip, ts_ms)
-        current = None
-        started = False
-        for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                if not started or row[key] != current:
-                    done: list = []
-                    if started:
-                        m.finish(done)
-                        out.extend(rows_of(r, current) for r in done)
-                    m.reset()
-                    current, started = row[key], True
-                found: list = []
-                m.push(row, found)
-                out.extend(rows_of(r, current) for r in found)
-            yield pd.DataFrame(out, columns=cols)
-        if started:
-            done = []
-            m.finish(done)
-            yield pd.DataFrame([rows_of(r, current) for r in done], columns=cols)
-
-    ordered = df.repartition(key).sortWithinPartitions(key, *order)
-    return ordered.mapInPandas(scan, schema)
+    final = len(steps) - 1
+    no_row = F.lit(None).cast(placed.schema["row"].dataType)
+
+    def outcome(goto: int | None, begin: Column = F.lit(None), last: Column = no_row) -> Column:
+        return F.struct(F.lit(goto).cast("int").alias("goto"), begin.cast("long").alias("begin"), last.alias("last"))
+
+    later = back.rowsBetween(Window.unboundedPreceding, -1)
+    d = placed.select("*", F.lead("row").over(back).alias("before"), F.lag("row").over(back).alias("next"), F.first("row").over(back).alias("edge"))
+    for n in range(final, -1, -1):
+        met, pos = F.col(f"c{n}"), F.col("row.pos")
+        if steps[n].repeat:
+            # The first later row outside the repetition tells how it goes on.
+            stop = F.last(F.when(~met, F.struct(F.col("before" if n == final else f"o{n + 1}").alias("then"))), ignorenulls=True).over(later)
+            d = d.withColumn("stop", stop)
+            leaves = outcome(len(steps) + n, pos, F.col("edge")) if n == final else outcome(len(steps) + n)
+            goes_on = outcome(None, pos, F.col("stop.then")) if n == final else F.col("stop.then")
+            result = F.when(F.col("stop").isNull(), leaves).otherwise(goes_on)
+        elif n == final:
+            result = outcome(None, pos, F.col("row"))
+        else:
+            result = F.when(F.col("next").isNull(), outcome(n + 1)).otherwise(F.lag(f"o{n + 1}").over(back))
+        d = d.withColumn(f"o{n}", F.when(met, result))
+    return d
+
+
+def _across_slices(scanned: DataFrame, steps: int) -> DataFrame:
+    """(k, s, first, begin, last) of all matches, those that leave their slice too."""
+    inside = [F.when(F.col(f"c{n}"), F.col(f"o{n}")) if n == steps - 1 else F.when(F.col(f"c{n}"), F.col(f"o{n}")).otherwise(F.col(f"o{n + 1}"))
+              for n in range(steps)]
+    entries = [F.struct(F.lit(state).alias("state"), o.alias("o")) for state, o in enumerate([*[F.col(f"o{n}") for n in range(steps)], *inside])]
+    maps = (scanned.where("before is null").select("k", "s", F.explode(F.array(*entries)).alias("e"))
+            .select("k", "s", "e.state", "e.o.goto", "e.o.begin", "e.o.last.*"))
+    fields = ["begin", "pos", "t", "i"]
+
+    def chain(group: pd.DataFrame) -> pd.DataFrame:
+        """What comes of a run that leaves a slice in some state."""
+        out, ahead = [], {}
+        for s, entered in sorted(group.groupby("s"), key=lambda part: -part[0]):
+            out += [(group["k"].iloc[0], s, state, *found) for state, found in ahead.items()]
+            here = {}
+            for state, goto, *own in entered[["state", "goto", *fields]].astype(object).where(entered.notna(), None).itertuples(index=False):
+                if goto in ahead:
+                    begin, *last = ahead[goto]
+                    here[state] = (begin if own[0] is None else own[0], *last)
+                elif own[1] is not None:
+                    here[state] = tuple(own)
+            ahead = here
+        return pd.DataFrame(out, columns=["k", "s", "goto", *fields])
+
+    key_type = scanned.schema["k"].dataType.simpleString()
+    rest = maps.groupBy("k").applyInPandas(chain, f"k {key_type}, s long, goto int, begin long, pos long, t long, i long")
+    rest = rest.select("k", "s", "goto", F.col("begin").alias("rest_begin"), F.struct("pos", "t", "i").alias("rest"))
+    runs = scanned.where("o0 is not null").select("k", "s", F.col("row").alias("first"), "o0.*")
+    return (runs.join(rest, ["k", "s", "goto"], "left")
+            .select("k", "s", "first", F.coalesce("begin", "rest_begin").alias("begin"), F.coalesce("rest", "last").alias("last")).where("last is not null"))
+
+
+def _cut(found: DataFrame, placed: DataFrame, within_ms: int | None, apart: str | None, slice_ms: int) -> DataFrame:
+    """Ends matches before the first row that comes too late or is like their first row."""
+    at = lambda t, i: F.struct(t.alias("t"), i.cast("long").alias("i"))
+    limits = []
+    if within_ms is not None:
+        limits.append(at(F.col("first.t") + within_ms, F.lit(None)))
+    if apart:
+        same = carry_next(placed.select("k", "s", "t", "i", "like", "row"), "like", ["t", "i"], "s", at(F.col("t"), F.col("i")), "again")
+        found = found.join(same.where("again is not null").select("k", "s", F.col("row").alias("first"), "again"), ["k", "s", "first"], "left")
+        limits.append(F.col("again"))
+    limit = limits[0] if len(limits) == 1 else F.least(*limits)
+    found = found.select("k", "s", "first", "begin", "last", limit.alias("limit"))
+    late = F.coalesce(at(F.col("last.t"), F.col("last.i")) >= F.col("limit"), F.lit(False))
+    # Each limit is put before the row it names and looks back for the row before it.
+    marks = found.where(late).select("k", F.floor(F.col("limit.t") / slice_ms).alias("s"), "limit.*", F.struct("s", "first", "begin").alias("match"))
+    both = placed.select("k", "s", "t", "i", "row").unionByName(marks, allowMissingColumns=True).withColumn("real", F.col("match").isNull())
+    ended = carry_last(both, "k", ["t", "i", "real"], "s", F.col("row"), "last").where("not real and last.pos >= match.begin")
+    return found.where(~late).drop("limit").unionByName(ended.select("k", "match.*", "last"))
+
+
+def _in_turn(found: DataFrame, gap: int) -> DataFrame:
+    """The matches that are left if each begins at least ``gap`` rows after the end of the one before it."""
+    spark, path = found.sparkSession, work_path(found.sparkSession, "matches")
+    found.write.parquet(path)
+    found = spark.read.parquet(path)
+
+    def resume(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        first = group["first_pos"].to_numpy()
+        return first, np.maximum(group["last_pos"].to_numpy() + gap, first + 1)
+
+    def exits(group: pd.DataFrame) -> pd.DataFrame:
+        first, left = resume(group.sort_values("first_pos"))
+        for n, then in reversed(list(enumerate(np.searchsorted(first, left)))):
+            left[n] = left[then] if then < len(left) else left[n]
+        # Ways that have met stay together; one entry stands for all of them.
+        own = np.append(left[1:] != left[:-1], True)
+        return pd.DataFrame({"k": [group["k"].iloc[0]], "s": [group["s"].iloc[0]], "upto": [first[own]], "left": [left[own]]})
+
+    def entries(group: pd.DataFrame) -> pd.DataFrame:
+        group, at, out = group.sort_values("s"), 0, []
+        for upto, left in zip(group["upto"], group["left"]):
+            out.append(at)
+            n = bisect_left(upto, at)
+            at = int(left[n]) if n < len(upto) else at
+        return group[["k", "s"]].assign(entry=out)
+
+    def chosen(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("first_pos")
+        first, left = resume(group)
+        n, keep = np.searchsorted(first, group["entry"].iloc[0]), []
+        while n < len(first):
+            keep.append(n)
+            n = np.searchsorted(first, left[n])
+        return group.iloc[keep].drop(columns="entry")
+
+    key_type = found.schema["k"].dataType.simpleString()
+    maps = found.groupBy("k", "s").applyInPandas(exits, f"k {key_type}, s long, upto array<long>, left array<long>")
+    entered = maps.groupBy("k").applyInPandas(entries, f"k {key_type}, s long, entry long")
+    return found.join(entered, ["k", "s"]).groupBy("k", "s").applyInPandas(chosen, found.schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tidepool.functions.time import clean_label
 from tidepool.functions.udfs import string_length
 from tidepool.operators.patterns import consecutive, location_runs, repeated
 from tidepool.operators.sequence import Step, match_rows
+from tidepool.operators.sequential import with_neighbors
 from tidepool.session import use_utc
 from tidepool.sources.tables import bids_by_item, read_table
 
@@ -50,41 +53,25 @@ def card_location_change(spark: SparkSession, root: str, within="10 minutes") ->
     return location_runs(cards, "card_id", "swipe_time", "swipe_id", "location", "action", within)
 
 
-def _v_steps() -> list[Step]:
-    return [Step("start", lambda r, m: True),
-            Step("down", lambda r, m: r["price"] < (m["down"][-1] if "down" in m else m["start"][-1])["price"], True),
-            Step("up", lambda r, m: len(m["down"]) >= 2 and r["price"] > m["down"][-2]["price"])]
-
-
-def _card_steps() -> list[Step]:
-    def other(r, m):
-        return r["action"] == "purchase" and r["loc"] is not None and r["loc"] != m["start"][0]["loc"]
-    return [Step("start", lambda r, m: r["action"] == "purchase" and r["loc"] is not None),
-            Step("change", other, True)]
-
-
-def _fail_steps(n: int = 3) -> list[Step]:
-    return [Step(f"f{i}", lambda r, m: bool(r["_fail"])) for i in range(n)]
-
-
 def match_sequence_general(spark: SparkSession, root: str) -> DataFrame:
     """The general matcher on three patterns: V-shaped bid prices per item (resume at the
     rebound), card purchases moving place within ten minutes (every start), and three
     adjacent failed logins (every start).  One row per match."""
     use_utc(spark)
-    b = bids_by_item(spark, root).where(F.col("price").isNotNull()).select(
-        "item", "bid_id", F.unix_millis("bidtime").alias("ms"), F.col("price").cast("double").alias("price"))
-    v = match_rows(b, "item", ["ms", "bid_id"], "ms", "bid_id", _v_steps(), None, "to_last")
-    c = read_table(spark, root, "card_swipes").select(
-        "card_id", "swipe_id", F.unix_millis(F.col("swipe_time").cast("timestamp")).alias("ms"), "action",
-        clean_label("location").alias("loc"))
-    cm = match_rows(c, "card_id", ["ms", "swipe_id"], "ms", "swipe_id", _card_steps(), 600_000, "next_row")
-    lg = _logins(spark, root).select("user_name", "attempt_id", F.col("ts_ms").alias("ms"), "_fail")
-    lm = match_rows(lg, "user_name", ["ms", "attempt_id"], "ms", "attempt_id", _fail_steps(), None, "next_row")
-    cols = ["first_id", "last_id", "first_ms", "last_ms", "row_count"]
-    return (v.select(F.lit("bid_v_shape").alias("pattern"), F.col("item").alias("match_key"), *cols)
-            .unionByName(cm.select(F.lit("card_location_change").alias("pattern"), F.col("card_id").alias("match_key"), *cols))
-            .unionByName(lm.select(F.lit("failed_login_consecutive").alias("pattern"), F.col("user_name").alias("match_key"), *cols)))
+    prices = bids_by_item(spark, root).where(F.col("price").isNotNull()).select(
+        "item", "bid_id", F.unix_millis("bidtime").alias("ts_ms"), F.col("price").cast("double").alias("price"))
+    prices = with_neighbors(prices.withColumn("day", _day()), "item", ["ts_ms", "bid_id"], "day", ["price"], back=2, ahead=0)
+    falls = F.col("price") < F.col("_prev1_price")
+    v_shape = [Step(F.lit(True)), Step(falls), Step(falls, repeat=True), Step(F.col("price") > F.col("_prev2_price"))]
+    swipes = read_table(spark, root, "card_swipes").select(
+        "card_id", "swipe_id", F.unix_millis(F.col("swipe_time").cast("timestamp")).alias("ts_ms"), "action", clean_label("location").alias("place"))
+    placed = (F.col("action") == "purchase") & F.col("place").isNotNull()
+    found = {
+        "bid_v_shape": match_rows(prices, "item", "ts_ms", "bid_id", v_shape, skip="to_last"),
+        "card_location_change": match_rows(swipes, "card_id", "ts_ms", "swipe_id", [Step(placed), Step(placed, repeat=True)], 600_000, "place"),
+        "failed_login_consecutive": match_rows(_logins(spark, root), "user_name", "ts_ms", "attempt_id", [Step(F.col("_fail"))] * 3)}
+    named = [d.select(F.lit(name).alias("pattern"), F.col(d.columns[0]).alias("match_key"), *d.columns[1:]) for name, d in found.items()]
+    return reduce(DataFrame.unionByName, named)
 
 
 def fn_length_case(spark: SparkSession, root: str) -> DataFrame:
