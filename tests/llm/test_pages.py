@@ -1,6 +1,7 @@
 """URL rules, page texts and web archives on made-up pages."""
 
 import base64
+import gzip
 import hashlib
 import random
 
@@ -85,6 +86,22 @@ def test_archives_round_trip(spark):
     assert {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in got} == want
     in_order = [(r.url_key, r.captured, r.page_id) for r in sorted(got, key=lambda r: (r.part, r.position))]
     assert in_order == sorted(in_order)
+    for r in got:  # the index leads to the record
+        with gzip.open(f"{path}/{r.file}") as archive:
+            archive.seek(r.record_start)
+            assert archive.readline() == b"WARC/1.1\r\n" and f"<urn:page:{r.page_id}>".encode() in archive.read(150)
+
+
+def test_archives_of_pages_without_an_id_and_repeated_pages(spark):
+    big = 2 ** 60 + 1
+    rows = [(None, "http://a.org", "x"), (None, "http://a.org", "x"), (big, "http://a.org", "x"), (big, "http://a.org", "x"), (3, "http://a.org", "x"), (-4, None, "y")]
+    df, path = spark.createDataFrame(rows, "page_id long, url string, html string"), work_path(spark, "test")
+    web_archive.write_archives(df, path, "2026-01-01T00:00:00Z")
+    got = web_archive.capture_history(web_archive.read_archives(spark, path)).orderBy("part", "position").collect()
+    assert [(r.page_id, r.record_type, r.refers_to) for r in got] == [
+        (-4, "response", None), (None, "response", None), (None, "response", None), (3, "revisit", big), (big, "response", None), (big, "response", None)]
+    web_archive.write_archives(df.limit(0), f"{path}-none", "2026-01-01T00:00:00Z")
+    assert web_archive.capture_history(web_archive.read_archives(spark, f"{path}-none")).count() == 0
 
 
 def test_loser_tree_merges_any_runs():

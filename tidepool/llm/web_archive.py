@@ -7,7 +7,8 @@ another record is put together again by its Content-Length.
 
 The index is merged externally.  Every read task sorts its captures into a run.
 Runs are cut at common range borders, and each range is merged from all runs by
-a loser tree, in the order of url key, capture time and page.
+a loser tree, in the order of url key, capture time and page.  It names the file
+of each capture and the byte of the unpacked file at which its record starts.
 """
 
 from __future__ import annotations
@@ -16,9 +17,12 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import urlsplit
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +35,7 @@ HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
 #: Captures that one range of the merged index should hold, and captures in a run.
 RANGE, RUN = 50_000, 50_000
 #: A capture as the index holds it.
-CAPTURE = "url_key string, captured string, page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
+CAPTURE = "url_key string, captured string, page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, file string, record_start long"
 COLUMNS = [field.split()[0] for field in CAPTURE.split(", ")]
 
 
@@ -46,24 +50,28 @@ def write_archives(pages: DataFrame, path: str, captured: str, least_bytes: int
     """Writes one record per row of ``pages`` (page_id, url, html) into gzipped WARC files under ``path``.
 
     Of equal payloads of at least ``least_bytes`` the one with the largest page_id
-    is stored as a response; the others become revisit records that name it.
+    is stored as a response; the others become revisit records that name it.  Rows
+    without a page_id are always responses.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", base32_sha1(F.col("html")))
-    repeated = (rows.where(F.octet_length("html") >= least_bytes).groupBy("digest")
-                .agg(F.max("page_id").alias("last"), F.min("page_id").alias("first")).where("first < last").select("digest", "last"))
     size = F.octet_length("html")
-    revisit = F.col("last").isNotNull() & (F.col("last") != F.col("page_id")) & (size >= least_bytes)
+    # Equal payloads meet by digest alone; whole pages then move by page, so a payload of many pages fills no task.
+    stored = rows.where((size >= least_bytes) & F.col("page_id").isNotNull()).select("digest", "page_id")
+    repeated = (stored.groupBy("digest").agg(F.max("page_id").alias("last"), F.min("page_id").alias("first"))
+                .where("first < last").select("digest", "last"))
+    revisits = stored.join(repeated, "digest").where("page_id < last").distinct()
+    revisit = F.col("last").isNotNull()
     block = F.when(revisit, F.lit("")).otherwise(F.concat(F.lit(HTTP), "html"))
     target = F.regexp_replace("url", r"[\r\n]", "")
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))
     header = F.concat(
         F.lit(VERSION), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(">"))),
+        line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
         line("WARC-Date", F.lit(captured)), F.coalesce(line("WARC-Target-URI", target), F.lit("")),
         F.when(revisit, line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("last").cast("string"), F.lit(">")))).otherwise(""),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")), line("Payload-Length", size),
         F.lit("Content-Length: "), F.octet_length(block).cast("string"), F.lit(END))
-    (rows.join(repeated, "digest", "left").select(F.concat(header, block).alias("value"))
+    (rows.join(revisits, ["page_id", "digest"], "left").select(F.concat(header, block).alias("value"))
      .write.option("lineSep", END).option("compression", "gzip").text(path))
 
 
@@ -76,9 +84,9 @@ def url_key(url: str | None) -> str:
     return ",".join(reversed(parts.netloc.lower().split("."))) + ")" + parts.path + ("?" + parts.query if parts.query else "")
 
 
-def records(lines: Iterable[str]) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(headers, block) of each record in archives that were split at the end of records."""
-    end, held = END.encode(), b""
+def records(lines: Iterable[str]) -> Iterator[tuple[int, dict[str, str], bytes]]:
+    """(first byte, headers, block) of each record in an archive that was split at the end of records."""
+    end, held, start = END.encode(), b"", 0
     for line in lines:
         held += line.encode("utf-8", "surrogatepass") + end
         head, found, rest = held.partition(end)
@@ -86,32 +94,42 @@ def records(lines: Iterable[str]) -> Iterator[tuple[dict[str, str], bytes]]:
         size = int(headers["Content-Length"])
         # A payload may hold or end in what also ends records; then the next lines belong to it.
         if found and len(rest) >= size + len(end):
-            yield headers, rest[:size]
+            yield start, headers, rest[:size]
+            start += len(head) + size + 2 * len(end)
             held = rest[size + len(end):]
 
 
+def place(capture: tuple) -> tuple:
+    """What captures are sorted by: url key, time and page, those without a page first."""
+    key, captured, page, *_ = capture
+    return key, captured, page is not None, page or 0
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The captures under ``path`` and the sorted ``run`` that each is in; digests are taken anew from payloads."""
     def page(name: str | None) -> int | None:
-        return int(re.sub(r"\D", "", name)) * (-1 if ":-" in name else 1) if name else None
+        found = re.search(r"-?\d+", name or "")
+        return int(found[0]) if found else None
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows, run = [], TaskContext.get().partitionId() << 32
-        for headers, block in records(v for batch in batches for v in batch["value"]):
+        lines = groupby((line for batch in batches for line in zip(batch["file"], batch["value"])), itemgetter(0))
+        for file, start, headers, block in ((file, *record) for file, part in lines for record in records(line for _, line in part)):
             payload = block.partition(END.encode())[2]
             revisit = headers["WARC-Type"] == "revisit"
             digest = headers["WARC-Payload-Digest"][5:] if revisit else base64.b32encode(hashlib.sha1(payload).digest()).decode()
             rows.append((url_key(headers.get("WARC-Target-URI")), headers["WARC-Date"], page(headers["WARC-Record-ID"]),
-                         int(headers["Payload-Length"]) if revisit else len(payload), digest, headers["WARC-Type"], page(headers.get("WARC-Refers-To"))))
+                         int(headers["Payload-Length"]) if revisit else len(payload), digest, headers["WARC-Type"], page(headers.get("WARC-Refers-To")),
+                         file, start))
             if len(rows) == RUN:
                 yield in_order(rows).assign(run=run)
                 rows, run = [], run + 1
         yield in_order(rows).assign(run=run)
 
     def in_order(rows: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(sorted(rows, key=lambda r: r[:3]), columns=COLUMNS).astype({"refers_to": "Int64"})
+        return pd.DataFrame(sorted(rows, key=place), columns=COLUMNS, dtype=object).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    lines = spark.read.option("lineSep", END).text(path)
+    lines = spark.read.option("lineSep", END).text(path).select("value", F.col("_metadata.file_name").alias("file"))
     return lines.mapInPandas(run, f"{CAPTURE}, run long")
 
 
@@ -148,21 +166,27 @@ def capture_history(entries: DataFrame, range_size: int = RANGE) -> DataFrame:
     runs = spark.read.parquet(path)
     ranges = max(1, -(-runs.count() // range_size))
 
-    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group = pd.concat([pd.DataFrame(columns=[*COLUMNS, "run"]), *batches])
-        values = group[COLUMNS].astype(object).where(group[COLUMNS].notna(), None)
-        parts = [sorted(map(tuple, rows.to_numpy()), key=lambda r: r[:3]) for _, rows in values.groupby(group["run"].to_numpy())]
-        ordered = merge([[(r[:3], i, r) for i, r in enumerate(part)] for part in parts])
-        out = pd.DataFrame([r for *_, r in ordered], columns=COLUMNS).astype({"refers_to": "Int64"})
-        yield out.assign(part=TaskContext.get().partitionId(), position=range(len(out)))
-
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[int, list[tuple]] = {}
+        for batch in batches:
+            for *capture, run in zip(*(column.to_pylist() for column in batch.columns)):
+                parts.setdefault(run, []).append(tuple(capture))
+        # The shuffle hands on a run's rows as they were; sorting rows in order takes one comparison each and makes sure.
+        ordered = merge([[(place(r), run, i, r) for i, r in enumerate(sorted(part, key=place))] for run, part in parts.items()])
+        part = TaskContext.get().partitionId()
+        rows = [(*r, part, position) for position, (*_, r) in enumerate(ordered)]
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+    types = {"string": pa.string(), "long": pa.int64(), "int": pa.int32()}
+    fields = f"{CAPTURE}, part int, position long"
+    schema = pa.schema([(name, types[kind]) for name, kind in map(str.split, fields.split(", "))])
     # Spark samples the borders; page ids tell captures of one url apart, so a busy url spans many ranges.
     dealt = runs.repartitionByRange(ranges, "url_key", "captured", "page_id")
-    return dealt.mapInPandas(merged, f"{CAPTURE}, part int, position long")
+    return dealt.mapInArrow(merged, fields)
 
 
 def archived_pages(spark: SparkSession, root: str, captured: str = "2026-03-02T00:00:00Z") -> DataFrame:
     """Every row of ``pages`` as its WARC record, read back from the written archives, in capture order."""
     path = work_path(spark, "archives")
     write_archives(read_table(spark, root, "pages"), path, captured)
-    return capture_history(read_archives(spark, path)).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "part", "position")
+    return capture_history(read_archives(spark, path)).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "file", "record_start", "part", "position")
