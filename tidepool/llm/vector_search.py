@@ -22,8 +22,8 @@ from tidepool.session import work_path
 from tidepool.sources.tables import read_table
 
 BINS = 4096
-#: Vectors and queries in one scored block, and slots that candidate blocks are dealt to.
-ROWS, QUERIES, SLOTS = 4096, 256, 64
+#: Vectors and queries in one scored block.
+ROWS, QUERIES = 4096, 256
 
 
 def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
@@ -56,13 +56,18 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     Both inputs are (id, v) with ``v`` an array of whole numbers whose products
     stay below 2^53.  Ties go to the smaller id; a query never finds its own id;
     vectors of another length are not compared; fewer than ``k`` others give all
-    of them.  Rows with a null id or vector take no part.
+    of them.  Rows with a null id or vector take no part.  A query's id is asked
+    once, with its smallest vector if it has several; a repeated vector is found
+    as often as it occurs.
     """
     spark, path = vectors.sparkSession, work_path(vectors.sparkSession, "vector-search")
     vectors, queries = (d.where("id is not null and size(v) > 0").select("id", "v") for d in (vectors, queries))
-    slot = F.pmod(F.xxhash64("ids"), F.lit(SLOTS)).cast("int").alias("slot")
-    _blocks(vectors, ROWS).select("*", slot).write.parquet(path)
+    queries = queries.groupBy("id").agg(F.min("v").alias("v"))
+    _blocks(vectors, ROWS).write.parquet(path)
     blocks = spark.read.parquet(path)
+    # Queries go to as many slots as there are blocks, so that the work spreads at any size.
+    slots = max(blocks.count(), 1)
+    blocks = blocks.withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int"))
     norm = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
     longest = math.sqrt((vectors.agg(F.max(norm)).first()[0] or 0.0)) + 1
     # Every score lies strictly between -reach and reach.
@@ -72,7 +77,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     def against_all(state: DataFrame) -> DataFrame:
         asked = _blocks(state, QUERIES)
-        asked = asked.select(F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))).alias("slot"), "dim",
+        asked = asked.select(F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"), "dim",
                              *[F.col(c).alias(f"q_{c}") for c in asked.columns if c != "dim"])
         return blocks.join(asked, ["slot", "dim"])
 
