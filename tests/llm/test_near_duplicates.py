@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from tidepool.llm.components import component_ids
-from tidepool.llm.near_duplicates import near_duplicates
+from tidepool.llm.near_duplicates import links_within, near_duplicates
 
 
 def expected(rows, width, percent=80):
@@ -40,6 +42,20 @@ def test_groups_equal_those_of_all_pairs(spark, width):
     assert got == expected(rows, width)
 
 
+def test_links_between_parts_of_a_large_block():
+    rng = random.Random(8)
+    sets = [sorted(rng.sample(range(9), rng.choice([4, 5, 6]))) for _ in range(1_300)]
+    parts = [rng.randrange(40) for _ in sets]
+    found = links_within(pd.DataFrame({"id": range(len(sets)), "component_id": parts, "shingles": [np.array(s) for s in sets]}), 80)
+    alike = lambda a, b: 100 * len(a & b) >= 80 * len(a | b)
+    assert all(alike(set(sets[a]), set(sets[b])) for a, b in zip(found["a"], found["b"]))
+    distinct = {(p, frozenset(s)) for p, s in zip(parts, sets)}
+    near = {s: [t for t in {t for _, t in distinct} if alike(s, t)] for _, s in distinct}
+    having = {s: {p for p, t in distinct if t == s} for _, s in distinct}
+    want = {(p, q) for p, s in distinct for t in near[s] for q in having[t] if p < q}
+    assert sorted(tuple(sorted((parts[a], parts[b]))) for a, b in zip(found["a"], found["b"])) == sorted(want)
+
+
 def test_repeated_rows_and_an_empty_table(spark):
     df = spark.createDataFrame([(5, "a b c"), (5, "a b c"), (3, "a b c")], "doc_id long, text string")
     assert sorted((r.doc_id, r.component_id) for r in near_duplicates(df).collect()) == [(3, 3), (5, 3), (5, 3)]

@@ -27,8 +27,8 @@ from tidepool.llm.shingles import Sketcher, WordHashes, shingle_set
 from tidepool.session import work_path
 from tidepool.sources.tables import read_table
 
-#: Shingles that one side of a block comparison holds at most (a single larger set fills a block of its own).
-BLOCK_SHINGLES = 300_000
+#: Shingles and texts that one side of a block comparison holds on average (a single larger set fills a block of its own).
+BLOCK_SHINGLES, BLOCK_TEXTS = 300_000, 3_000
 
 
 def sketches(texts: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
@@ -79,10 +79,15 @@ def links_within(group: pd.DataFrame, percent: int) -> pd.DataFrame:
         has = np.zeros((len(ids), 2048), np.float32)
         has[doc[lo:hi], column[lo:hi] - start] = 1
         common += has @ has.T
-    link = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    a, b = np.nonzero(np.triu(link & (parts[:, None] != parts[None, :]), 1))
-    found = pd.DataFrame({"a": ids[a], "b": ids[b], "x": np.minimum(parts[a], parts[b]), "y": np.maximum(parts[a], parts[b])})
-    return found.drop_duplicates(["x", "y"])[["a", "b"]]
+    found = [pd.DataFrame({"a": [], "b": [], "x": [], "y": []}, dtype=np.int64)]
+    for top in range(0, len(ids), 512):  # in strips, so that only the counts of common shingles take a full matrix
+        strip, part = common[top:top + 512], parts[top:top + 512, None]
+        link = (100 * strip >= percent * (sizes[top:top + 512, None] + sizes - strip)) & (part != parts)
+        a, b = np.nonzero(np.triu(link, top + 1))
+        a += top
+        pairs = pd.DataFrame({"a": ids[a], "b": ids[b], "x": np.minimum(parts[a], parts[b]), "y": np.maximum(parts[a], parts[b])})
+        found.append(pairs.drop_duplicates(["x", "y"]))
+    return pd.concat(found).drop_duplicates(["x", "y"])[["a", "b"]]
 
 
 def _rest(members: DataFrame, sets: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
@@ -90,7 +95,7 @@ def _rest(members: DataFrame, sets: DataFrame, parts: DataFrame, percent: int) -
     placed = (members.join(parts, "id", "left").withColumn("component_id", F.coalesce("component_id", "id")))
     open_ = (placed.groupBy("key")
              .agg(F.count("*").alias("n"), F.min("component_id").alias("lo"), F.max("component_id").alias("hi"),
-                  F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+                  F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_TEXTS)).alias("blocks"))
              .where("n > 2 and lo < hi").select("key", "blocks"))
     mine = F.pmod(F.xxhash64("id"), F.col("blocks"))
     dealt = (placed.join(open_, "key").withColumn("mine", mine)
@@ -108,7 +113,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Jaccard similarity of at least ``percent`` / 100.  ``component_id`` is the
     smallest id reachable over links and ``kept`` marks its owner.  A text that
     is null or has no words has no shingles, is linked with nothing and is kept;
-    repeated rows are copies like any others.  Further columns are ignored.
+    repeated rows are copies like any others.  Ids tell texts apart: where different
+    texts may share one, number the rows first.  Further columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
