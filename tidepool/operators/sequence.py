@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -42,13 +44,13 @@ def match_rows(df: DataFrame, key: str, ts_ms: str, id_col: str, steps: list[Ste
     Steps follow each other without gaps and never give back a row.  All rows of a match come less than ``within_ms``
     after its first, and their column ``apart`` differs from the first row's; a final repeated step ends before a row
     that breaks this.  ``skip``: 'next_row' tries every row as a start, 'past_last' resumes after a match's last
-    row, 'to_last' resumes at it.  Rows without a key or time take no part; ids must be whole numbers.
+    row, 'to_last' resumes at it.  Rows without a key, time or id take no part; ids must be whole numbers.
     """
     if skip not in SKIPS:
         raise ValueError(f"skip must be one of {SKIPS}")
     rows = df.select(F.col(key).alias("k"), F.floor(F.col(ts_ms) / slice_ms).alias("s"), F.col(ts_ms).cast("long").alias("t"),
                      F.col(id_col).cast("long").alias("i"), F.struct(key, *([apart] if apart else [])).alias("like"),
-                     *[F.coalesce(step.cond, F.lit(False)).alias(f"c{n}") for n, step in enumerate(steps)]).where("k is not null and t is not null")
+                     *[F.coalesce(step.cond, F.lit(False)).alias(f"c{n}") for n, step in enumerate(steps)]).where("k is not null and t is not null and i is not null")
     upto = Window.partitionBy("k").orderBy("s").rowsBetween(Window.unboundedPreceding, 0)
     sizes = rows.groupBy("k", "s").agg(F.count("*").alias("n")).select("k", "s", F.sum("n").over(upto).alias("top"))
     back = Window.partitionBy("k", "s").orderBy(F.desc("t"), F.desc("i"))
@@ -102,21 +104,22 @@ def _across_slices(scanned: DataFrame, steps: int) -> DataFrame:
               for n in range(steps)]
     entries = [F.struct(F.lit(state).alias("state"), o.alias("o")) for state, o in enumerate([*[F.col(f"o{n}") for n in range(steps)], *inside])]
     maps = (scanned.where("before is null").select("k", "s", F.explode(F.array(*entries)).alias("e"))
-            .select("k", "s", "e.state", "e.o.goto", "e.o.begin", "e.o.last.*"))
+            .select("k", "s", "e.state", "e.o.goto", "e.o.begin", "e.o.last.*")
+            .fillna(-1))  # nulls would turn ids into floating numbers
     fields = ["begin", "pos", "t", "i"]
 
     def chain(group: pd.DataFrame) -> pd.DataFrame:
         """What comes of a run that leaves a slice in some state."""
-        out, ahead = [], {}
-        for s, entered in sorted(group.groupby("s"), key=lambda part: -part[0]):
-            out += [(group["k"].iloc[0], s, state, *found) for state, found in ahead.items()]
+        out, ahead, key = [], {}, group["k"].iloc[0]
+        rows = sorted(zip(*(group[c].tolist() for c in ["s", "state", "goto", *fields])), key=lambda row: -row[0])
+        for s, entered in groupby(rows, itemgetter(0)):
+            out += [(key, s, state, *found) for state, found in ahead.items()]
             here = {}
-            for state, goto, *own in entered[["state", "goto", *fields]].astype(object).where(entered.notna(), None).itertuples(index=False):
+            for _, state, goto, begin, *last in entered:
                 if goto in ahead:
-                    begin, *last = ahead[goto]
-                    here[state] = (begin if own[0] is None else own[0], *last)
-                elif own[1] is not None:
-                    here[state] = tuple(own)
+                    here[state] = (ahead[goto][0] if begin < 0 else begin, *ahead[goto][1:])
+                elif last[0] >= 0:
+                    here[state] = (begin, *last)
             ahead = here
         return pd.DataFrame(out, columns=["k", "s", "goto", *fields])
 
