@@ -2,26 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.text import pieces_of, words
-from tidepool.operators.running import running
+from tidepool.functions.text import NON_WORD, pieces_of, words
 from tidepool.sources.tables import read_table
 
-DOC_RANGE = 1 << 16
-
-
-def word_occurrences(docs: DataFrame) -> DataFrame:
-    """One row per word occurrence: doc id, 1-based position among the document's words, word.
-
-    Cutting at runs of separators leaves an empty piece only at the start or
-    the end of a text, so positions shift by one when the first piece is empty.
-    """
-    pieces = pieces_of(F.col("text"))
-    out = docs.select("doc_id", (F.get(pieces, 0) == "").alias("_lead"), F.posexplode(pieces).alias("_p", "word"))
-    return out.where(F.col("word") != "").select(
-        "doc_id", (F.col("_p") + 1 - F.col("_lead").cast("int")).cast("int").alias("position"), "word")
+#: Ids of the documents whose words are counted together.
+DOC_RANGE = 1 << 10
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -35,16 +28,61 @@ def word_count(spark: SparkSession, root: str) -> DataFrame:
     return count_words(read_table(spark, root, "documents"))
 
 
-def word_count_running(spark: SparkSession, root: str) -> DataFrame:
+def running_word_count(docs: DataFrame) -> tuple[DataFrame, Observation, Observation]:
     """Each word occurrence with the word's running count in (doc id, position) order.
 
-    The running count is a two-level scan over ranges of doc ids, so a very
-    common word is counted on as many tasks as there are ranges.
+    Documents are counted in ranges of ids.  Only the count of each word of a range is shuffled by word; it
+    tells where the next ranges begin, which then number their own occurrences.
+
+    Returns (result, input observation, output observation) as ``observed_word_count`` does.
     """
-    occ = word_occurrences(read_table(spark, root, "documents")).withColumn(
-        "_chunk", F.floor(F.col("doc_id") / DOC_RANGE))
-    out = running(occ, ["word"], ["doc_id", "position"], [("running_count", "count", F.lit(1))], chunk="_chunk")
-    return out.select("doc_id", "position", "word", "running_count")
+    docs_seen, words_seen = Observation("input_documents"), Observation("output_words")
+    texts = lambda d: d.select("doc_id", F.floor(F.col("doc_id") / DOC_RANGE).alias("_range"), F.lower("text").alias("text"))
+    totals = (texts(docs).mapInArrow(_words_of_ranges, "_range long, word string, _n long")
+              .groupBy("word", "_range").agg(F.sum("_n").alias("_n")))
+    earlier = Window.partitionBy("word").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select("word", "_range", F.sum("_n").over(earlier).alias("_before")).where("_before is not null")
+    counted = docs.observe(docs_seen, F.count(F.lit(1)).alias("documents"))
+    out = (texts(counted).groupBy("_range").cogroup(before.groupBy("_range"))
+           .applyInArrow(_count_range, "doc_id long, position int, word string, running_count long"))
+    return out.observe(words_seen, F.count(F.lit(1)).alias("words")), docs_seen, words_seen
+
+
+def _cut(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The words of lower-cased texts as ``functions.text.words`` has them, and the number of each one's text."""
+    pieces = pc.split_pattern_regex(texts, NON_WORD)
+    word = pc.list_flatten(pieces)
+    real = pc.not_equal(word, "")
+    return word.filter(real), pc.list_parent_indices(pieces).filter(real)
+
+
+def _words_of_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word stands in the documents of each range, batch by batch."""
+    for docs in batches:
+        word, doc = _cut(docs["text"])
+        found = pa.table({"_range": docs["_range"].take(doc), "word": word}).group_by(["_range", "word"]).aggregate([([], "count_all")])
+        yield from found.rename_columns({"count_all": "_n"}).select(["_range", "word", "_n"]).to_batches()
+
+
+def _count_range(docs: pa.Table, before: pa.Table) -> pa.Table:
+    """The occurrences in a range of documents, counted on from the words' totals ``before`` it."""
+    docs = docs.sort_by("doc_id").combine_chunks()
+    word, doc = _cut(docs["text"].combine_chunks())
+    doc = np.asarray(doc)
+    position = np.arange(len(doc)) - np.searchsorted(doc, doc) + 1
+    coded = word.dictionary_encode()
+    codes = np.asarray(coded.indices)
+    by_word = np.argsort(codes, kind="stable")
+    count, ordered = np.empty(len(codes), np.int64), codes[by_word]
+    count[by_word] = np.arange(len(codes)) - np.searchsorted(ordered, ordered) + 1
+    start = before["_before"].take(pc.index_in(coded.dictionary, before["word"])).fill_null(0)
+    return pa.table({"doc_id": docs["doc_id"].take(pa.array(doc)), "position": pa.array(position, pa.int32()), "word": word,
+                     "running_count": count + np.asarray(start, np.int64)[codes]})
+
+
+def word_count_running(spark: SparkSession, root: str) -> DataFrame:
+    """Each word occurrence with the word's running count in (doc id, position) order."""
+    return running_word_count(read_table(spark, root, "documents"))[0]
 
 
 def observed_word_count(docs: DataFrame):
