@@ -115,6 +115,25 @@ def pane_agg(df: DataFrame, ts, pane_us: int, keys, aggs) -> DataFrame:
     return df.groupBy(floor_to(ts_micros(ts), pane_us).alias("_pane"), *keys).agg(*[a.partial() for a in aggs])
 
 
+def _deal(df: DataFrame, *by: str) -> DataFrame:
+    """The rows dealt by ``by`` to as many tasks as the session shuffles to.
+
+    Where nearly every row is a group of its own, aggregates hold all rows of a task.  Adaptive execution
+    would merge small partitions into ever larger tasks; it keeps a number that is asked for.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
+def _hop_counts(df: DataFrame, ts, size_us: int, slide_us: int, keys, many: str, aggs) -> DataFrame:
+    """Aggregates per window start ``_ws``, ``keys`` and ``many``, a key of so many values that rows seldom share one in a window."""
+    pane_us = gcd(size_us, slide_us)
+    used = dict.fromkeys([*keys, many, *[a.col for a in aggs if a.col]])
+    rows = _deal(df.select(floor_to(ts_micros(ts), pane_us).alias("_pane"), *used), "_pane", *keys)
+    panes = rows.groupBy("_pane", *keys, many).agg(*[a.partial() for a in aggs])
+    fanned = panes.select(F.explode(_pane_starts(F.col("_pane"), pane_us, size_us, slide_us)).alias("_ws"), *keys, many, *[a.name for a in aggs])
+    return _merge_all(_deal(fanned, "_ws", *keys).groupBy("_ws", *keys, many), aggs, dict(panes.dtypes))
+
+
 def hop_agg(df: DataFrame, ts, size, slide, keys=(), aggs=()) -> DataFrame:
     """Decomposable aggregates per sliding window and keys, through panes."""
     size_us, slide_us = micros(size), micros(slide)
@@ -186,9 +205,9 @@ def hop_histogram(df: DataFrame, ts, size, slide, keys, value: str, name: str, m
     combined in any order.  With ``message_id`` repeated messages count once.
     """
     n = Agg("_n", "count") if message_id is None else Agg("_n", "distinct", message_id)
-    counted = hop_agg(df, ts, size, slide, [*keys, value], [n])
-    return (counted.groupBy("window_start", "window_end", *keys)
-            .agg(F.map_from_entries(F.collect_list(F.struct(value, "_n"))).alias(name)))
+    counted = _hop_counts(df, ts, micros(size), micros(slide), keys, value, [n])
+    out = counted.groupBy("_ws", *keys).agg(F.map_from_entries(F.collect_list(F.struct(value, "_n"))).alias(name))
+    return _with_bounds(out, F.col("_ws"), micros(size), time=False).select("window_start", "window_end", *keys, name)
 
 
 CHUNK_US = 86_400_000_000
