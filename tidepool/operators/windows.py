@@ -134,14 +134,20 @@ def _hop_counts(df: DataFrame, ts, size_us: int, slide_us: int, keys, many: str,
     return _merge_all(_deal(fanned, "_ws", *keys).groupBy("_ws", *keys, many), aggs, dict(panes.dtypes))
 
 
-def hop_agg(df: DataFrame, ts, size, slide, keys=(), aggs=()) -> DataFrame:
-    """Decomposable aggregates per sliding window and keys, through panes."""
+def hop_agg(df: DataFrame, ts, size, slide, keys=(), aggs=(), many: str | None = None) -> DataFrame:
+    """Decomposable aggregates per sliding window and keys, through panes.
+
+    ``many`` names a further key, such as a user, that rows of a window seldom share: partial
+    aggregates wouldn't make them fewer, so rows are dealt by window and the other keys instead.
+    """
     size_us, slide_us = micros(size), micros(slide)
-    pane_us = gcd(size_us, slide_us)
-    panes = pane_agg(df, ts, pane_us, keys, aggs)
-    dtypes = dict(panes.dtypes)
-    fanned = panes.withColumn("_ws", F.explode(_pane_starts(F.col("_pane"), pane_us, size_us, slide_us)))
-    out = _merge_all(fanned.groupBy("_ws", *keys), aggs, dtypes)
+    if many is not None:
+        out, keys = _hop_counts(df, ts, size_us, slide_us, keys, many, aggs), [*keys, many]
+    else:
+        pane_us = gcd(size_us, slide_us)
+        panes = pane_agg(df, ts, pane_us, keys, aggs)
+        fanned = panes.withColumn("_ws", F.explode(_pane_starts(F.col("_pane"), pane_us, size_us, slide_us)))
+        out = _merge_all(fanned.groupBy("_ws", *keys), aggs, dict(panes.dtypes))
     return _with_bounds(out, F.col("_ws"), size_us, time=False).select(
         "window_start", "window_end", *keys, *[a.name for a in aggs])
 

@@ -49,7 +49,7 @@ def top_users_per_behavior(spark: SparkSession, root: str, size="60 seconds", sl
     use_utc(spark)
     ev = behavior_events(spark, root, kinds=BEHAVIORS, need_user=True, dedupe=False).select(
         "log_id", "user_id", F.col("kind").alias("behavior"), "ts")
-    counts = hop_agg(ev, "ts", size, slide, ["behavior", "user_id"], [Agg("event_count", "distinct", "log_id")])
+    counts = hop_agg(ev, "ts", size, slide, ["behavior"], [Agg("event_count", "distinct", "log_id")], many="user_id")
     ranked = top_n(counts, ["window_end", "behavior"], [F.desc("event_count"), F.asc("user_id")], n)
     return ranked.select("window_start", "window_end", "behavior", F.col("rank").cast("int"), "user_id", "event_count")
 
