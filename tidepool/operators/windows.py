@@ -178,10 +178,10 @@ def hop_distinct(df: DataFrame, ts, size, slide, keys, value: str, name: str) ->
     """
     size_us, slide_us = micros(size), micros(slide)
     pane_us = gcd(size_us, slide_us)
-    panes = df.select(floor_to(ts_micros(ts), pane_us).alias("_pane"), *keys, value).distinct()
+    panes = _deal(df.select(floor_to(ts_micros(ts), pane_us).alias("_pane"), *keys, value), "_pane", *keys).distinct()
     starts = _pane_starts(F.col("_pane"), pane_us, size_us, slide_us)
-    out = (panes.withColumn("_ws", F.explode(starts))
-           .groupBy("_ws", *keys).agg(F.count_distinct(value).alias(name)))
+    fanned = panes.select(F.explode(starts).alias("_ws"), *keys, value)
+    out = _deal(fanned, "_ws", *keys).groupBy("_ws", *keys).agg(F.count_distinct(value).alias(name))
     return _with_bounds(out, F.col("_ws"), size_us, time=False).select("window_start", "window_end", *keys, name)
 
 
