@@ -74,3 +74,11 @@ def test_random_rows(spark, steps, options):
 def test_no_rows_and_rows_without_key_or_time(spark):
     df = spark.createDataFrame([(None, 1, 1), ("u", None, 2)], "who string, t long, id long")
     assert match_rows(df, "who", "t", "id", [Step(F.lit(True))], skip="past_last").count() == 0
+
+
+def test_many_small_groups_are_not_handed_over_one_by_one(spark):
+    rows = spark.range(4000).selectExpr("concat('k', id % 2000) who", "id div 2000 * 10 t", "id")
+    found = match_rows(rows, "who", "t", "id", [Step(F.lit(True)), Step(F.lit(True))], skip="past_last", slice_ms=10)
+    assert sorted((r.who, r.first_id, r.last_id) for r in found.collect()) == sorted((f"k{i}", i, i + 2000) for i in range(2000))
+    plan = found._jdf.queryExecution().toString()
+    assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan

@@ -11,14 +11,15 @@ says at which position it is left for each position at which it may be entered.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidepool.operators.sequential import carry_last, carry_next
 from tidepool.session import work_path
@@ -105,26 +106,24 @@ def _across_slices(scanned: DataFrame, steps: int) -> DataFrame:
     entries = [F.struct(F.lit(state).alias("state"), o.alias("o")) for state, o in enumerate([*[F.col(f"o{n}") for n in range(steps)], *inside])]
     maps = (scanned.where("before is null").select("k", "s", F.explode(F.array(*entries)).alias("e"))
             .select("k", "s", "e.state", "e.o.goto", "e.o.begin", "e.o.last.*")
+            .where("state = 0 or goto is not null or pos is not null")  # state 0 also stands for slices that lead nowhere
             .fillna(-1))  # nulls would turn ids into floating numbers
-    fields = ["begin", "pos", "t", "i"]
 
-    def chain(group: pd.DataFrame) -> pd.DataFrame:
+    def rests(rows: Iterator[tuple]) -> Iterator[tuple]:
         """What comes of a run that leaves a slice in some state."""
-        out, ahead, key = [], {}, group["k"].iloc[0]
-        rows = sorted(zip(*(group[c].tolist() for c in ["s", "state", "goto", *fields])), key=lambda row: -row[0])
-        for s, entered in groupby(rows, itemgetter(0)):
-            out += [(key, s, state, *found) for state, found in ahead.items()]
+        ahead = {}
+        for (key, s), entered in groupby(rows, itemgetter(0, 1)):
+            yield from ((key, s, state, *found) for state, found in ahead.items())
             here = {}
-            for _, state, goto, begin, *last in entered:
+            for _, _, state, goto, begin, *last in entered:
                 if goto in ahead:
                     here[state] = (ahead[goto][0] if begin < 0 else begin, *ahead[goto][1:])
                 elif last[0] >= 0:
                     here[state] = (begin, *last)
             ahead = here
-        return pd.DataFrame(out, columns=["k", "s", "goto", *fields])
 
     key_type = scanned.schema["k"].dataType.simpleString()
-    rest = maps.groupBy("k").applyInPandas(chain, f"k {key_type}, s long, goto int, begin long, pos long, t long, i long")
+    rest = _per_group(maps, ["k"], F.desc("s"), rests, f"k {key_type}, s long, goto int, begin long, pos long, t long, i long")
     rest = rest.select("k", "s", "goto", F.col("begin").alias("rest_begin"), F.struct("pos", "t", "i").alias("rest"))
     runs = scanned.where("o0 is not null").select("k", "s", F.col("row").alias("first"), "o0.*")
     return (runs.join(rest, ["k", "s", "goto"], "left")
@@ -157,36 +156,45 @@ def _in_turn(found: DataFrame, gap: int) -> DataFrame:
     found.write.parquet(path)
     found = spark.read.parquet(path)
 
-    def resume(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        first = group["first_pos"].to_numpy()
-        return first, np.maximum(group["last_pos"].to_numpy() + gap, first + 1)
-
-    def exits(group: pd.DataFrame) -> pd.DataFrame:
-        first, left = resume(group.sort_values("first_pos"))
-        for n, then in reversed(list(enumerate(np.searchsorted(first, left)))):
+    def exits(rows: Iterator[tuple]) -> Iterator[tuple]:
+        keys, slices, first, left = map(list, zip(*rows))
+        for n in reversed(range(len(left))):
+            then = bisect_left(first, left[n])
             left[n] = left[then] if then < len(left) else left[n]
         # Ways that have met stay together; one entry stands for all of them.
-        own = np.append(left[1:] != left[:-1], True)
-        return pd.DataFrame({"k": [group["k"].iloc[0]], "s": [group["s"].iloc[0]], "upto": [first[own]], "left": [left[own]]})
+        own = [n for n, at in enumerate(left) if left[n + 1:n + 2] != [at]]
+        yield keys[0], slices[0], [first[n] for n in own], [left[n] for n in own]
 
-    def entries(group: pd.DataFrame) -> pd.DataFrame:
-        group, at, out = group.sort_values("s"), 0, []
-        for upto, left in zip(group["upto"], group["left"]):
-            out.append(at)
+    def entries(rows: Iterator[tuple]) -> Iterator[tuple]:
+        at = 0
+        for key, s, upto, left in rows:
+            yield key, s, at
             n = bisect_left(upto, at)
             at = int(left[n]) if n < len(upto) else at
-        return group[["k", "s"]].assign(entry=out)
 
-    def chosen(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("first_pos")
-        first, left = resume(group)
-        n, keep = np.searchsorted(first, group["entry"].iloc[0]), []
-        while n < len(first):
-            keep.append(n)
-            n = np.searchsorted(first, left[n])
-        return group.iloc[keep].drop(columns="entry")
+    def chosen(rows: Iterator[tuple]) -> Iterator[tuple]:
+        at = 0
+        for *match, resume, entry in rows:
+            if match[2] >= max(at, entry):
+                yield tuple(match)
+                at = resume
 
     key_type = found.schema["k"].dataType.simpleString()
-    maps = found.groupBy("k", "s").applyInPandas(exits, f"k {key_type}, s long, upto array<long>, left array<long>")
-    entered = maps.groupBy("k").applyInPandas(entries, f"k {key_type}, s long, entry long")
-    return found.join(entered, ["k", "s"]).groupBy("k", "s").applyInPandas(chosen, found.schema)
+    resume = F.greatest(F.col("last_pos") + gap, F.col("first_pos") + 1).alias("resume")
+    maps = _per_group(found.select("k", "s", "first_pos", resume), ["k", "s"], "first_pos", exits, f"k {key_type}, s long, upto array<long>, left array<long>")
+    entered = _per_group(maps, ["k"], "s", entries, f"k {key_type}, s long, entry long")
+    return _per_group(found.select("*", resume).join(entered, ["k", "s"]), ["k", "s"], "first_pos", chosen, found.schema)
+
+
+def _per_group(df: DataFrame, by: list[str], order: Column | str, logic: Callable[[Iterator[tuple]], Iterator[tuple]], schema: StructType | str) -> DataFrame:
+    """The rows that ``logic`` makes of each group's rows in ``order``; ``by`` are the first columns of ``df``, which holds no nulls.
+
+    A task reads its groups as one stream, so that many small groups cost no more than their rows.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = chain.from_iterable(zip(*(batch[c].tolist() for c in batch)) for batch in batches)
+        made = chain.from_iterable(logic(group) for _, group in groupby(rows, itemgetter(*range(len(by)))))
+        while some := list(islice(made, 10_000)):
+            yield pd.DataFrame(some)
+
+    return df.repartition(*by).sortWithinPartitions(*by, order).mapInPandas(run, schema)
