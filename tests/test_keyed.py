@@ -2,8 +2,13 @@
 
 import os
 import tempfile
+from unittest.mock import MagicMock
+
+from pyspark.sql import Row
+from pyspark.sql.types import LongType, StringType, StructType
 
 from sqlcheck import odd_root
+from tidepool.operators import keyed
 from tidepool.operators.keyed import KeyedProcessor, process_keyed
 from tidepool.plans import visits
 from tidepool.streaming.jobs import run_to_sink
@@ -84,3 +89,24 @@ def test_a_restarted_stream_gives_the_reports_of_one_run(spark):
 def test_gate_stream_equals_the_range_join(spark):
     got, want = visits.process_keyed(spark, odd_root()), visits.visits_timed_gate(spark, odd_root())
     assert sorted(map(tuple, got.select(want.columns).collect())) == sorted(map(tuple, want.collect())) != []
+
+
+def test_waiting_rows_take_one_entry_per_block(monkeypatch):
+    class Echo(KeyedProcessor):
+        def process(self, ctx, row):
+            ctx.emit(row["k"], row["t"], row["id"])
+
+    monkeypatch.setattr(keyed, "BLOCK", 4)
+    schema = StructType().add("k", StringType()).add("t", LongType()).add("id", LongType())
+    logic = keyed._InOrder(Echo(), [], schema, "t", ["id"], schema.names, True)
+    handle = MagicMock()
+    handle.getValueState.return_value.get.return_value = None
+    logic.init(handle)
+    rows = [("a", t, None if t == 3 else 2**60 + t) for t in (5, 3, 9, 1, 5, 7)]
+    list(logic.handleInputRows(("a",), (Row("k", "t", "id", "at_")(*row, None) for row in rows), None))
+    entries = handle.getListState.return_value.appendList.call_args[0][0]
+    assert len(entries) == 2
+    handle.getListState.return_value.get.return_value = iter(entries)
+    out = logic.handleExpiredTimer(("a",), MagicMock(getCurrentWatermarkInMs=lambda: 7), None)
+    assert list(map(tuple, out)) == sorted({row for row in rows if row[1] <= 7}, key=lambda row: row[1])
+    assert handle.getListState.return_value.put.call_args[0][0] == [(["a"], [9], [2**60 + 9])]

@@ -15,10 +15,12 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 #: Rows at this time only move the watermark: they end a stream and reach no processor.
 END_MS = 253_370_764_800_000
+#: Waiting rows that are stored as one entry of a key's state, column by column: each entry costs a call.
+BLOCK = 10_000
 
 
 class Context:
@@ -65,51 +67,57 @@ class _InOrder(StatefulProcessor):
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.waiting = handle.getListState("waiting", self.schema)
+        self.waiting = handle.getListState("waiting", StructType([StructField(f.name, ArrayType(f.dataType)) for f in self.schema]))
         self.kept = handle.getValueState("kept", ", ".join(filter(None, [self.processor.fields, "timers_ array<long>"])))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        new = [tuple(row[c] for c in self.schema.names) for row in rows]
-        self.waiting.appendList(new)
-        at = self.schema.names.index(self.ts)
+        at, width = self.schema.names.index(self.ts), len(self.schema)
+        new = [row[:width] for row in rows]
+        self.waiting.appendList(_blocks(new))
         self.handle.registerTimer(min(row[at] for row in new))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         now = timerValues.getCurrentWatermarkInMs()
-        found = list(self.waiting.get()) if self.waiting.exists() else []
-        rows = [Row(**dict(zip(self.schema.names, row))) for row in (dict.fromkeys(map(tuple, found)) if self.distinct else found)]
-        due = sorted((r for r in rows if r[self.ts] <= now), key=lambda r: [(r[c] is not None, r[c]) for c in (self.ts, *self.order)])
-        stored = self.kept.get() if self.kept.exists() else (*[None] * len(self.fields), [])
+        names = self.schema.names
+        at, *order = [names.index(c) for c in (self.ts, *self.order)]
+        found = [row for block in self.waiting.get() for row in zip(*block)]
+        rows = list(dict.fromkeys(found)) if self.distinct else found
+        due = sorted((r for r in rows if r[at] <= now), key=lambda r: (r[at], *[(r[i] is not None, r[i]) for i in order]))
+        before = self.kept.get()
+        stored = before or (*[None] * len(self.fields), [])
+        named = Row(*names)
         ctx = Context(key[0], dict(zip(self.fields, stored)), stored[-1])
         for row in [*due, None]:
-            upto = now if row is None else row[self.ts]
+            upto = now if row is None else row[at]
             while ctx.timers and (t := min(ctx.timers)) <= upto:
                 ctx.timers.discard(t)
                 self.processor.on_timer(ctx, t)
             if row is not None:
-                self.processor.process(ctx, row)
-        self._store(ctx, [tuple(r) for r in rows if r[self.ts] > now])
-        return iter([Row(**dict(zip(self.output, values))) for values in ctx.out])
-
-    def _store(self, ctx: Context, rows: list[tuple]) -> None:
-        if rows:
-            self.waiting.put(rows)
-        else:
+                self.processor.process(ctx, named(*row))
+        later = [r for r in rows if r[at] > now]
+        if later and len(later) < len(found):
+            self.waiting.put(_blocks(later))
+        elif found and not later:
             self.waiting.clear()
         values = tuple(ctx.state.get(f) for f in self.fields)
         if ctx.timers or any(v is not None for v in values):
             self.kept.update((*values, sorted(ctx.timers)))
-        else:
+        elif before:
             self.kept.clear()
-        at = self.schema.names.index(self.ts)
-        if rows or ctx.timers:
-            self.handle.registerTimer(min([row[at] for row in rows] + list(ctx.timers)))
+        if later or ctx.timers:
+            self.handle.registerTimer(min([row[at] for row in later] + list(ctx.timers)))
+        return map(Row(*self.output), *zip(*ctx.out)) if ctx.out else iter(())
 
     def close(self) -> None:
         pass
 
 
+def _blocks(rows: list[tuple]) -> list[tuple]:
+    """The columns of every ``BLOCK`` rows."""
+    return [tuple(map(list, zip(*rows[i:i + BLOCK]))) for i in range(0, len(rows), BLOCK)]
+
+
 def process_keyed(stream: DataFrame, key: str, ts_ms: str, order: list[str], processor: KeyedProcessor, schema: str, delay: str,
                   distinct: bool = False) -> DataFrame:
     """Run a processor over the rows of a stream, per key in (``ts_ms``, *order) order; its outputs match ``schema``.
