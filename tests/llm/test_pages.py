@@ -109,3 +109,37 @@ def test_loser_tree_merges_any_runs():
     for _ in range(300):
         runs = [sorted(rng.choices(range(30), k=rng.randint(0, 9))) for _ in range(rng.randint(0, 7))]
         assert list(web_archive.merge(runs)) == sorted(x for run in runs for x in run)
+
+
+def test_longest_shared_passages_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(7)
+    rows = [(i, i, 0, "\0".join([rng.choice(["a.b", "a.c"]), *rng.choices("xyz", k=rng.randint(1, 9))]), rng.randint(0, 5)) for i in range(200)]
+    rows += [(i, i, 0, "a.d\0x\0y", 1 if i < 260 else i) for i in range(200, 263)]  # many suffixes of one owner lie between two others
+    got = page_text.longest_shared(spark.createDataFrame(rows, "page long, id long, at int, key string, owner long"), 9, work_path(spark, "test"))
+
+    def same(a, b):
+        return max(next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b))) - 1, 0)
+
+    want = {}
+    for page, _, _, key, owner in rows:
+        best = {}
+        for *_, other, by in rows:
+            if by != owner:
+                best[by] = max(best.get(by, 0), same(key.split("\0"), other.split("\0")))
+        want[page] = tuple(sorted(best.values(), reverse=True)[:2])
+    assert {r.page: (r.length, r.common) for r in got.collect()} == want
+
+
+def test_words_that_other_pages_repeat_are_counted_in_marked_articles_too(spark):
+    story = " ".join(f"w{i}" for i in range(120))
+    pages = {1: f"<nav>Home</nav><article><p>{story}<p>printed</article>", 2: f"<article><p>{story}<p>on screen</article>", 3: "<article><p>a text that no other page has"}
+    df = spark.createDataFrame([(i, "http://h.c/", h) for i, h in pages.items()], "page_id long, url string, html string")
+    assert {r.page_id: (r.text, r.shared_words) for r in page_text.main_text(df).collect()} == {
+        1: (f"{story}\nprinted", 120), 2: (f"{story}\non screen", 120), 3: ("a text that no other page has", 0)}
+
+
+def test_a_notice_is_known_from_pages_that_mark_their_article(spark):
+    notice = "we use cookies to make this site better"
+    pages = {1: f"<aside>{notice}</aside><article><p>one story of its own</article>", 2: f"<div>{notice}</div><p>another story of its own"}
+    df = spark.createDataFrame([(i, "http://h.c/", h) for i, h in pages.items()], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_text.main_text(df).collect()} == {1: "one story of its own", 2: "another story of its own"}
