@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import html
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -178,7 +179,7 @@ def _words(host: str, blocks: Iterable[str]) -> tuple[str, list[str]]:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    """The rows, read back from files; of these Spark knows the size, so it doesn't move texts to join a small table."""
+    """The rows, read back from files, so that they are worked out once."""
     rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.parquet(path)
 
@@ -306,8 +307,12 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
             yield batch.drop(columns="html").assign(blocks=[b for b, _ in both], roles=[r for _, r in both])
 
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
-    stored = _written(rows.mapInPandas(read, "id long, url string, host string, blocks array<string>, roles array<string>")
-                      .withColumn("page", F.xxhash64("host", "blocks", "roles")), f"{path}/blocks")
+    # In buckets by page, texts stay where they are when passages are joined to them.
+    table = f"page_blocks_{uuid.uuid4().hex[:12]}"
+    (rows.mapInPandas(read, "id long, url string, host string, blocks array<string>, roles array<string>")
+     .withColumn("page", F.xxhash64("host", "blocks", "roles"))
+     .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "page").option("compression", "zstd").saveAsTable(table, format="parquet", path=f"{path}/blocks"))
+    stored = spark.table(table)
     suffixes = _suffixes(stored, path)
     slices = suffixes.count() // SLICE + 1
 
@@ -321,8 +326,8 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     # Hosts where every page marks its article need no verdict on boilerplate.
     unmarked = stored.where(~F.array_contains("roles", "main") & F.array_contains("roles", "")).select("host").distinct()
-    outlines = (stored.join(unmarked, "host", "left_semi")
-                .select("page", F.transform("blocks", lambda b: F.xxhash64(b)).alias("blocks"), F.transform("blocks", lambda b: F.size(F.split(b, " "))).alias("sizes")))
+    outlines = stored.select("host", "page", F.transform("blocks", lambda b: F.xxhash64(b)).alias("blocks"),
+                             F.transform("blocks", lambda b: F.size(F.split(b, " "))).alias("sizes")).join(unmarked, "host", "left_semi")
     # What a page has besides its repeated blocks tells pages of one design from copies of one article.
     rests = (outlines.join(repeated, "page").mapInPandas(rest, "page long, rest array<long>")
              .select("page", F.xxhash64("rest").alias("owner")).distinct())
