@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import re
 
 from tidepool.llm import page_text, url_rules, web_archive
 from tidepool.session import work_path
@@ -143,3 +144,24 @@ def test_a_notice_is_known_from_pages_that_mark_their_article(spark):
     pages = {1: f"<aside>{notice}</aside><article><p>one story of its own</article>", 2: f"<div>{notice}</div><p>another story of its own"}
     df = spark.createDataFrame([(i, "http://h.c/", h) for i, h in pages.items()], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in page_text.main_text(df).collect()} == {1: "one story of its own", 2: "another story of its own"}
+
+
+def test_joins_move_no_texts(spark, monkeypatch, capsys):
+    written = page_text._written
+
+    def explained(rows, path):
+        rows.explain("formatted")
+        return written(rows, path)
+
+    monkeypatch.setattr(page_text, "_written", explained)
+    df = spark.createDataFrame([(i, "http://h.c/", f"<p>all of these words stand on every page<p>{i}") for i in range(9)], "page_id long, url string, html string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        texts = page_text.main_text(df)
+        texts.explain("formatted")
+        assert sorted(r.text for r in texts.collect()) == [str(i) for i in range(9)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert moved and not [columns for columns in moved if re.search(r"\b(blocks|html)#", columns)]

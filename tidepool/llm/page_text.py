@@ -23,9 +23,11 @@ import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.url_rules import host_of
@@ -38,6 +40,8 @@ RUN = 6
 LONG = 50
 #: Suffixes in a slice of the sorted array.
 SLICE = 50_000
+#: Starts that a task gathers before it passes them on.
+PLACES = 1_000_000
 #: Elements whose text is never read; without an end tag, only ``CODE`` reaches to the end of the page.
 CODE, SILENT, FOREIGN = "script|style", "noscript|template|textarea|select|iframe|object|title", "svg|math"
 #: Elements around the main text.
@@ -184,23 +188,44 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def _by_page(rows: DataFrame, path: str) -> DataFrame:
+    """The rows, read back from buckets by page: they stay where they are when other rows are joined to them by page."""
+    spark, table = rows.sparkSession, f"page_text_{uuid.uuid4().hex[:12]}"
+    (rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "page").option("compression", "zstd")
+     .saveAsTable(table, format="parquet", path=path))
+    return spark.table(table)
+
+
 def _suffixes(stored: DataFrame, path: str) -> DataFrame:
     """(page, id, at, marked, key) of the suffixes whose first ``RUN`` words another page of the host has at a start, too.
 
     A key is the host and the suffix's words.  It ends in the first longer block that no other page begins alike.
     """
     def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def grouped() -> pd.DataFrame:
+            rows = pd.DataFrame(places, columns=["start", "page", "at"]).drop_duplicates().sort_values("start")
+            starts, first = np.unique(rows["start"].to_numpy(), return_index=True)
+            pages, at = (np.split(rows[c].to_numpy(), first[1:]) for c in ("page", "at"))
+            return pd.DataFrame({"start": starts, "pages": pages, "at": at})
+
+        places: list[tuple[int, int, int]] = []
         for batch in batches:
-            rows = []
-            for page, first, host, blocks, roles in zip(batch["page"], batch["id"], batch["host"], batch["blocks"], batch["roles"]):
+            for page, host, blocks, roles in zip(batch["page"], batch["host"], batch["blocks"], batch["roles"]):
                 host, words = _words(host, blocks)
-                rows += [(page, first, at, "\0".join((host, *words[at:at + RUN]))) for at, _, end, _ in _starts(blocks, roles) if end - at >= RUN]
-            yield pd.DataFrame(rows, columns=["page", "id", "at", "key"])
+                places += [(xxhash.xxh64_intdigest("\0".join((host, *words[at:at + RUN])).encode("utf-8", "surrogatepass")) >> 24, page, at)
+                           for at, _, end, _ in _starts(blocks, roles) if end - at >= RUN]
+            if len(places) >= PLACES:
+                yield grouped()
+                places.clear()
+        if places:
+            yield grouped()
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for page, first, host, blocks, roles, known in zip(*(batch[c] for c in ("page", "id", "host", "blocks", "roles", "known"))):
+                if known is None:
+                    continue
                 host, words = _words(host, blocks)
                 known, stop = set(known), len(words)
                 for at, n, end, marked in reversed(_starts(blocks, roles)):
@@ -210,10 +235,17 @@ def _suffixes(stored: DataFrame, path: str) -> DataFrame:
                         stop = at + RUN - 1
             yield pd.DataFrame(rows, columns=["page", "id", "at", "marked", "key"])
 
-    starts = stored.mapInPandas(begin, "page long, id long, at int, key string").select("page", "id", "at", F.xxhash64("key").alias("start"))
-    shared = starts.groupBy("start").agg(F.min("page").alias("a"), F.max("page").alias("b")).where("a < b").select("start")
-    known = starts.join(shared, "start").groupBy("page").agg(F.min("id").alias("first"), F.collect_set("at").alias("known"))
-    extended = (stored.join(_written(known, f"{path}/known"), "page").where(F.col("id").eqNullSafe(F.col("first"))).select("page", "id", "host", "blocks", "roles", "known")
+    # A task tells of each start once, with all its pages, so a menu of a large host is few rows.  Starts are short
+    # hashes: two that clash only let a suffix into the array that shares nothing there.
+    starts = stored.select("page", "host", "blocks", "roles").mapInPandas(begin, "start long, pages array<long>, at array<int>")
+    same = Window.partitionBy("start")
+    shared = (starts.withColumn("a", F.min(F.array_min("pages")).over(same)).withColumn("b", F.max(F.array_max("pages")).over(same))
+              .where("a < b").select(F.explode(F.arrays_zip("pages", "at")).alias("place")))
+    known = shared.groupBy(F.col("place.pages").alias("page")).agg(F.collect_set("place.at").alias("known"))
+    firsts = stored.groupBy("page").agg(F.min("id").alias("first"))
+    # Of equal pages only the first is read.  As a filter, this would become a second join key, for which Spark moves all texts.
+    chosen = F.when(F.col("id").eqNullSafe(F.col("first")), F.col("known")).alias("known")
+    extended = (stored.join(_written(known, f"{path}/known"), "page").join(firsts, "page").select("page", "id", "host", "blocks", "roles", chosen)
                 .mapInPandas(extend, "page long, id long, at int, marked boolean, key string"))
     return _written(extended, f"{path}/suffixes")
 
@@ -307,30 +339,26 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
             yield batch.drop(columns="html").assign(blocks=[b for b, _ in both], roles=[r for _, r in both])
 
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
-    # In buckets by page, texts stay where they are when passages are joined to them.
-    table = f"page_blocks_{uuid.uuid4().hex[:12]}"
-    (rows.mapInPandas(read, "id long, url string, host string, blocks array<string>, roles array<string>")
-     .withColumn("page", F.xxhash64("host", "blocks", "roles"))
-     .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "page").option("compression", "zstd").saveAsTable(table, format="parquet", path=f"{path}/blocks"))
-    stored = spark.table(table)
+    stored = _by_page(rows.mapInPandas(read, "id long, url string, host string, blocks array<string>, roles array<string>")
+                      .withColumn("page", F.xxhash64("host", "blocks", "roles")), f"{path}/blocks")
     suffixes = _suffixes(stored, path)
     slices = suffixes.count() // SLICE + 1
 
-    repeated = (longest_shared(suffixes.withColumn("owner", F.col("page")), slices, f"{path}/shared")
-                .groupBy("page").agg(F.collect_set(F.array("at", "length")).alias("repeated")))
+    repeated = _by_page(longest_shared(suffixes.withColumn("owner", F.col("page")), slices, f"{path}/shared")
+                        .groupBy("page").agg(F.collect_set(F.array("at", "length")).alias("repeated")), f"{path}/repeated")
 
     def rest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"page": batch["page"], "rest": [[b for b, c in zip(blocks, _covered(sizes, runs)) if not c]
-                                                                for blocks, sizes, runs in zip(batch["blocks"], batch["sizes"], batch["repeated"])]})
+                                                                for blocks, sizes, runs in zip(batch["hashes"], batch["sizes"], batch["repeated"])]})
 
     # Hosts where every page marks its article need no verdict on boilerplate.
-    unmarked = stored.where(~F.array_contains("roles", "main") & F.array_contains("roles", "")).select("host").distinct()
-    outlines = stored.select("host", "page", F.transform("blocks", lambda b: F.xxhash64(b)).alias("blocks"),
+    unmarked = _written(stored.where(~F.array_contains("roles", "main") & F.array_contains("roles", "")).select("host").distinct(), f"{path}/unmarked")
+    outlines = stored.select("host", "page", F.transform("blocks", lambda b: F.xxhash64(b)).alias("hashes"),
                              F.transform("blocks", lambda b: F.size(F.split(b, " "))).alias("sizes")).join(unmarked, "host", "left_semi")
     # What a page has besides its repeated blocks tells pages of one design from copies of one article.
-    rests = (outlines.join(repeated, "page").mapInPandas(rest, "page long, rest array<long>")
-             .select("page", F.xxhash64("rest").alias("owner")).distinct())
+    rests = _written(outlines.join(repeated, "page").mapInPandas(rest, "page long, rest array<long>")
+                     .select("page", F.xxhash64("rest").alias("owner")).distinct(), f"{path}/rests")
     # What stands in a marked article is no sign of boilerplate elsewhere.
     design = longest_shared(suffixes.where("not marked").join(rests, "page"), slices, f"{path}/design").where(F.col("length") >= RUN)
     first = design.where(F.col("common") >= RUN).groupBy("passage").agg(F.min("id").alias("first"))
@@ -351,8 +379,8 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
                 counts.append(sum(sizes[i] for i in kept if shared[i]))
             yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "text": texts, "shared_words": counts})
 
-    told = _written(repeated.join(boilerplate, "page", "left"), f"{path}/told")
-    return (stored.join(told, "page", "left").mapInPandas(own, "id long, url string, text string, shared_words long")
+    told = _written(boilerplate, f"{path}/told")
+    return (stored.join(repeated, "page", "left").join(told, "page", "left").mapInPandas(own, "id long, url string, text string, shared_words long")
             .select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", "shared_words"))
 
 
