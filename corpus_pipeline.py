@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm import near_duplicates, packing, quality_rules, surrogates, toxicity
 from tidepool.session import work_path
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import in_buckets, read_table
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -30,9 +30,9 @@ def not_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document of smallest id of every group of near duplicates; one without an id only if none has any."""
     # Rows get numbers, since they may lack an id or share one.  Written out: Spark may number a row anew each time it reads it.
-    path = work_path(spark, "numbered")
-    docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")).write.parquet(path)
-    rows = spark.read.parquet(path)
+    # In buckets by number, they move once and not for each join.
+    numbered = docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row"))
+    rows = in_buckets(numbered.repartition("number"), "number", work_path(spark, "numbered"))
     groups = near_duplicates.near_duplicates(rows.select("number", "row.text"), "number").select("number", "component_id")
     order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "number")
     first = groups.join(rows.select("number", order.alias("order")), "number").groupBy("component_id").agg(F.min("order").alias("first"))

@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on made-up documents without ids or with shared ones."""
 
 import random
+import re
 
 import corpus_pipeline
 
@@ -18,3 +19,17 @@ def test_rejections_reach_rows_without_an_id_and_rows_that_share_one(spark, tmp_
     assert left(corpus_pipeline.good_quality) == want("too short", "short")
     assert left(corpus_pipeline.not_toxic) == want(toxic)
     assert left(corpus_pipeline.one_of_each_group) == sorted([*want(copy), (5, copy)])
+
+
+def test_documents_stay_where_they_are_when_copies_go(spark, capsys):
+    docs = spark.createDataFrame([(i, f"one text of {i // 2} words or more") for i in range(8)], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        left = corpus_pipeline.one_of_each_group(spark, docs, "")
+        left.explain("formatted")
+        assert sorted(r.doc_id for r in left.collect()) == [0, 2, 4, 6]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert moved and not [columns for columns in moved if re.search(r"\brow#", columns)]

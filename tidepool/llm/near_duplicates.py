@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tidepool.llm.components import component_ids
 from tidepool.llm.shingles import Sketcher, WordHashes, shingle_set
 from tidepool.session import work_path
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import in_buckets, read_table
 
 #: Shingles and texts that one side of a block comparison holds on average (a single larger set fills a block of its own).
 BLOCK_SHINGLES, BLOCK_TEXTS = 300_000, 3_000
@@ -129,8 +129,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keyed.join(buckets.drop("last"), "key").write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
 
-    full_sets(texts.join(members.select("id").distinct(), "id", "left_semi"), width).dropDuplicates(["id"]).write.parquet(f"{path}/sets")
-    sets = spark.read.parquet(f"{path}/sets")
+    # Sets are larger than texts and joined three times; in buckets they don't move.
+    compared = texts.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    sets = in_buckets(full_sets(compared, width), "id", f"{path}/sets")
     stars = members.where("id <> centre").select("id", "centre").distinct()
     links = (stars.join(sets, "id").join(sets.select(F.col("id").alias("centre"), F.col("shingles").alias("others")), "centre")
              .where(_alike(F.col("shingles"), F.col("others"), percent))

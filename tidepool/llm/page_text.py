@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import html
 import re
-import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 
@@ -32,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.url_rules import host_of
 from tidepool.session import work_path
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import in_buckets, read_table
 
 #: Words that a repeated run has at least.
 RUN = 6
@@ -188,14 +187,6 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _by_page(rows: DataFrame, path: str) -> DataFrame:
-    """The rows, read back from buckets by page: they stay where they are when other rows are joined to them by page."""
-    spark, table = rows.sparkSession, f"page_text_{uuid.uuid4().hex[:12]}"
-    (rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "page").option("compression", "zstd")
-     .saveAsTable(table, format="parquet", path=path))
-    return spark.table(table)
-
-
 def _suffixes(stored: DataFrame, path: str) -> DataFrame:
     """(page, id, at, marked, key) of the suffixes whose first ``RUN`` words another page of the host has at a start, too.
 
@@ -339,13 +330,13 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
             yield batch.drop(columns="html").assign(blocks=[b for b, _ in both], roles=[r for _, r in both])
 
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
-    stored = _by_page(rows.mapInPandas(read, "id long, url string, host string, blocks array<string>, roles array<string>")
-                      .withColumn("page", F.xxhash64("host", "blocks", "roles")), f"{path}/blocks")
+    stored = in_buckets(rows.mapInPandas(read, "id long, url string, host string, blocks array<string>, roles array<string>")
+                        .withColumn("page", F.xxhash64("host", "blocks", "roles")), "page", f"{path}/blocks")
     suffixes = _suffixes(stored, path)
     slices = suffixes.count() // SLICE + 1
 
-    repeated = _by_page(longest_shared(suffixes.withColumn("owner", F.col("page")), slices, f"{path}/shared")
-                        .groupBy("page").agg(F.collect_set(F.array("at", "length")).alias("repeated")), f"{path}/repeated")
+    repeated = in_buckets(longest_shared(suffixes.withColumn("owner", F.col("page")), slices, f"{path}/shared")
+                          .groupBy("page").agg(F.collect_set(F.array("at", "length")).alias("repeated")), "page", f"{path}/repeated")
 
     def rest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
