write_topic_upsert: item counts are merged where panes are copied to their windows

Symptom: ranking items over sliding windows spilled to disk on larger logs.
Evidence: panes were read in a few merged tasks, then copied to 12 windows each, so every task held and shuffled ten times what it had read. Spark's event log, 3 million log rows, 2 GB heap: 2,559 MB spilled from memory (171 MB on disk), largest task 217 MB.
Fix: hop_agg deals panes by key to as many tasks as the session shuffles to before it copies them; the copies are then summed in place and not shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1354 -> 716 s, shuffle 2.70 -> 0.86 GB, spill 1.50 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 67 -> 8 s, peak JVM execution memory of a task 1242 -> 436 MB; at 6 GB of input CPU 7839 -> 4398 s, shuffle 16.73 -> 5.12 GB, spill 10.17 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 259 -> 28 s, peak JVM execution memory of a task 3523 -> 2047 MB; with hot keys, at 1 GB of input CPU 1153 -> 671 s, shuffle 2.32 -> 0.77 GB, spill 1.26 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 53 -> 8 s, peak JVM execution memory of a task 1309 -> 369 MB.

@@ -146,7 +146,9 @@ def hop_agg(df: DataFrame, ts, size, slide, keys=(), aggs=(), many: str | None =
     else:
         pane_us = gcd(size_us, slide_us)
         panes = pane_agg(df, ts, pane_us, keys, aggs)
-        fanned = panes.withColumn("_ws", F.explode(_pane_starts(F.col("_pane"), pane_us, size_us, slide_us)))
+        # A key's panes meet before they are copied to its windows, so the copies are merged where they are made.
+        dealt = _deal(panes, *keys) if keys else panes
+        fanned = dealt.withColumn("_ws", F.explode(_pane_starts(F.col("_pane"), pane_us, size_us, slide_us)))
         out = _merge_all(fanned.groupBy("_ws", *keys), aggs, dict(panes.dtypes))
     return _with_bounds(out, F.col("_ws"), size_us, time=False).select(
         "window_start", "window_end", *keys, *[a.name for a in aggs])
