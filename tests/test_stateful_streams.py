@@ -96,3 +96,13 @@ def test_a_product_whose_last_order_is_deleted_has_no_row(spark):
         df.select("msg_partition", "msg_offset", "msg_key", "msg_value", F.col("t").cast("timestamp_ntz").alias("msg_time")).write.mode("append").parquet(f"{root}/order_changes.parquet")
         left.append(changes.product_order_totals(spark, root, base).count())
     assert left == [1, 0]
+
+
+def test_new_keys_are_looked_up_once(spark, tmp_path):
+    """The state store must not read a key again only to count its rows."""
+    root, schema = str(tmp_path / "in"), "id long, ts timestamp"
+    spark.range(1, 101).selectExpr("id", "timestamp_seconds(id) as ts").write.parquet(root)
+    out, query = jobs.run_to_sink(lambda: spark.readStream.schema(schema).parquet(root),
+                                  lambda rows: rows.withWatermark("ts", "1 hour").dropDuplicatesWithinWatermark(["id"]), "ts", str(tmp_path / "base"), False)
+    assert out.count() == 100
+    assert sum(op["customMetrics"]["rocksdbGetCount"] for p in query.recentProgress for op in p["stateOperators"]) == 100

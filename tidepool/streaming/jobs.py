item_view_counts_parquet: stored keys are no longer looked up only to be counted

Symptom: counting views in a stream took much CPU for each row kept in state.
Evidence: the state store read every key once more before writing or removing it, to keep a total of its rows that nothing uses; new keys took 200 reads for 100 rows. The three stages with most state work took 49 of 70 CPU seconds.
Fix: streams that run to a sink turn that total off (trackTotalNumberOfRows), a setting of Spark's RocksDB store.
Effect: at 1 GB of input CPU 3528 -> 2700 s, shuffle 2.03 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 6140 -> 4515 s, shuffle 4.71 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 3061 -> 2447 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -20,6 +20,13 @@ from tidepool.functions.time import clean_label
 from tidepool.operators.keyed import END_MS
 from tidepool.session import work_path
 
+STATE_SETTINGS = {
+    # State on local disk, not on the heap; keyed processors work with this store only.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Counting the stored rows would look up every key before it is written or removed.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def file_stream(spark: SparkSession, folder: str, table: str, max_files: int = 64) -> DataFrame:
     """Stream a Parquet table of ``folder``, one file or a folder of files, ``max_files`` new files per batch."""
@@ -86,16 +93,16 @@ def run_to_sink(stream: Callable[[], DataFrame], logic: Callable[[DataFrame], Da
     spark.createDataFrame([], first.schema).write.mode("ignore").parquet(ends)
 
     def start() -> StreamingQuery:
-        setting = "spark.sql.streaming.stateStore.providerClass"
-        before = spark.conf.get(setting)
-        # State on local disk, not on the heap; keyed processors work with this store only.
-        spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+        for name, value in STATE_SETTINGS.items():
+            spark.conf.set(name, value)
         try:
             both = stream().unionByName(spark.readStream.schema(first.schema).parquet(ends))
             return (logic(both).writeStream.option("checkpointLocation", f"{base}/checkpoint").format("parquet").option("path", f"{base}/sink")
                     .trigger(availableNow=True).start())
         finally:
-            spark.conf.set(setting, before)
+            for name, value in before.items():
+                spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
     query = run_with_retry(start, retries)
     if close:
